@@ -11,6 +11,8 @@ rounding because the division is exact.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ def round_ratio(numerator: Column, denominator: Column, places: int, precision:
     b = F.abs(denominator)
     units = floor_div(a * F.lit(2 * multiplier * 10 ** places) + b, b * F.lit(2))
     negative = (numerator < 0) != (denominator < 0)
-    signed = F.when(negative, -units).otherwise(units)
-    value = signed / F.lit(10 ** places)
+    # Units beyond decimal(precision, 0) cannot fit the result and become null; narrowing
+    # first keeps the scaling multiplication exact (no precision-loss rescaling).
+    signed = F.when(negative, -units).otherwise(units).try_cast(f"decimal({precision},0)")
+    value = signed * F.lit(Decimal(1).scaleb(-places))
     return F.when(b != 0, value.try_cast(f"decimal({precision},{places})"))
 
 

@@ -18,8 +18,8 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return source.join(existing, list(keys), "left_anti")
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order_by: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the row with the highest ``order_by`` value.
+def last_per_key(df: DataFrame, keys: Sequence[str], order_by, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row with the highest ``order_by`` value (a column name or expression).
 
     Expressed as an aggregation of ``max_by`` so that Spark combines rows
     map-side before the shuffle: a key holding a large share of the rows is
@@ -29,7 +29,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: str, columns: Seq
     columns = [c for c in (columns or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c) for c in columns])
     winner = (df.groupBy(*keys)
-              .agg(F.max_by(packed, F.col(order_by)).alias("_w")))
+              .agg(F.max_by(packed, F.col(order_by) if isinstance(order_by, str) else order_by).alias("_w")))
     return winner.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
