@@ -9,8 +9,9 @@ Parquet has no MERGE or UPDATE, so every table that is rewritten is
 partitioned and rewritten one touched partition at a time with dynamic
 partition overwrite: silver and gold by snapshot date, bronze by a hash
 bucket of ``coin_id``, cursors by stage and runs by start date. Append-only
-tables (landing by batch, staging, rejects, quality metrics) are written once
-per key and pruned by their id range when a write checks for existing keys.
+tables (staging, rejects, quality metrics) are written once per key and
+pruned by their id range when a write checks for existing keys; landing is
+written per batch, so a replayed batch replaces itself.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ LAYERS = ("landing", "staging", "rejected", "bronze", "silver", "gold", "audit")
 
 TABLES = {
     "landing.raw": TableSpec("landing", "raw", INPUT_SCHEMAS["quote_log"], ("ingestion_id",),
-                             ("batch_id",), "append"),
+                             ("batch_id",)),
     "staging.valid": TableSpec("staging", "valid", schema(("ingestion_id", LONG), ("payload", STR),
                                                           ("created_at", TS)), ("ingestion_id",), (), "append"),
     "rejected.records": TableSpec("rejected", "records", schema(("ingestion_id", LONG), ("source_payload", STR),
