@@ -67,52 +67,66 @@ def _tcol(rule) -> str:
     return f"_t_{rule.key}"
 
 
-def text_value(rule: RequiredText) -> Column:
-    return P.as_text(F.col(_vcol(rule)), F.col(_tcol(rule)))
+def _scol(rule) -> str:
+    return f"_s_{rule.key}"
 
 
-def is_falsy(value: Column, vtype: Column, text: Column) -> Column:
-    """The feed's original emptiness test: missing, null, '', 0, false, [] or {}."""
-    return (value.isNull() | (vtype == "VOID")
-            | ((vtype == "STRING") & (text == ""))
-            | (P.is_number(vtype) & (P.as_double(value) == 0))
-            | ((vtype == "BOOLEAN") & (text == "false"))
-            | (vtype.startswith("ARRAY") & (text == "[]"))
-            | (vtype.startswith("OBJECT") & (text == "{}")))
+def _dcol(rule) -> str:
+    return f"_d_{rule.key}"
 
 
-def required_text_error(rule: RequiredText) -> Column:
-    value, vtype = F.col(_vcol(rule)), F.col(_tcol(rule))
-    text = text_value(rule)
-    return (F.when(is_falsy(value, vtype, text), F.lit(f"{rule.label} is null or empty"))
-            .when(F.char_length(text) > rule.max_length, F.lit(f"{rule.label} is too long")))
+def _ncol(rule) -> str:
+    return f"_n_{rule.key}"
 
 
-def number_value(rule: PositiveNumber) -> Column:
-    """The value rounded half away from zero into its typed column; null when it does not fit."""
-    value, vtype = F.col(_vcol(rule)), F.col(_tcol(rule))
-    rounded = P.as_decimal(value, rule.precision, rule.scale)
-    if rule.integer:
-        rounded = rounded.try_cast("int")
-    return F.when(P.is_number(vtype), rounded)
+def error_column(rule) -> str:
+    """Name of the per-rule error column added by :func:`inspect_quotes`."""
+    return f"{rule.key}_error"
 
 
-def positive_number_error(rule: PositiveNumber) -> Column:
-    value, vtype = F.col(_vcol(rule)), F.col(_tcol(rule))
-    shown = F.coalesce(F.when(vtype != "VOID", P.as_text(value, vtype)), F.lit("None"))
-    passes = P.is_number(vtype) & (P.as_double(value) > 0) & number_value(rule).isNotNull()
-    return F.when(~passes | passes.isNull(), F.concat(F.lit(f"invalid {rule.key}: "), shown))
+# The expressions below are Spark SQL text: a whole rule set becomes a few
+# projections built with one call each, instead of thousands of Column calls.
+_NUMBER = f"RLIKE '{P.NUMBER_TYPE_PATTERN}'"
 
 
-def rule_error(rule) -> Column:
-    if isinstance(rule, RequiredText):
-        return required_text_error(rule)
-    return positive_number_error(rule)
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def error_column(rule) -> str:
-    """Name of the per-rule error column added by :func:`inspect_quotes`."""
-    return f"{rule.key}_error"
+def _is_number(rule) -> str:
+    return f"{_tcol(rule)} {_NUMBER}"
+
+
+def _text_sql(rule) -> str:
+    v, t = _vcol(rule), _tcol(rule)
+    return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') ELSE to_json({v}) END"
+
+
+def _number_sql(rule: PositiveNumber) -> str:
+    rounded = f"try_variant_get({_vcol(rule)}, '$', 'decimal({rule.precision},{rule.scale})')"
+    if rule.integer:
+        rounded = f"try_cast({rounded} AS INT)"
+    return f"CASE WHEN {_is_number(rule)} THEN {rounded} END"
+
+
+def _falsy_sql(rule) -> str:
+    """The feed's original emptiness test: missing, null, '', 0, false, [] or {}."""
+    v, t, s, d = _vcol(rule), _tcol(rule), _scol(rule), _dcol(rule)
+    return (f"({v} IS NULL OR {t} = 'VOID' OR ({t} = 'STRING' AND {s} = '') OR ({_is_number(rule)} AND {d} = 0)"
+            f" OR ({t} = 'BOOLEAN' AND {s} = 'false') OR ({t} LIKE 'ARRAY%' AND {s} = '[]')"
+            f" OR ({t} LIKE 'OBJECT%' AND {s} = '{{}}'))")
+
+
+def rule_error_sql(rule) -> str:
+    """SQL text of one rule's message (null when the value passes)."""
+    if isinstance(rule, RequiredText):
+        return (f"CASE WHEN {_falsy_sql(rule)} THEN {_sql_str(rule.label + ' is null or empty')}"
+                f" WHEN char_length({_scol(rule)}) > {rule.max_length} THEN {_sql_str(rule.label + ' is too long')}"
+                f" END")
+    t, s = _tcol(rule), _scol(rule)
+    passes = f"coalesce({_is_number(rule)} AND {_dcol(rule)} > 0 AND {_ncol(rule)} IS NOT NULL, false)"
+    shown = f"coalesce(CASE WHEN {t} <> 'VOID' THEN {s} END, 'None')"
+    return f"CASE WHEN NOT {passes} THEN concat({_sql_str('invalid ' + rule.key + ': ')}, {shown}) END"
 
 
 def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULES,
@@ -124,26 +138,36 @@ def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULE
     ``coin_name``, ``current_price``, ``market_cap``, ``market_cap_rank``),
     which are meaningful on valid rows. With ``keep_rule_errors`` the
     per-rule messages stay as ``<key>_error`` columns.
+
+    The work is laid out as narrow projections (document, per-key value,
+    per-key type/text/number, per-rule error) so that every expression refers
+    to plain columns and each payload is parsed once.
     """
-    base_cols = df.columns
-    doc = P.parse_object(F.col(payload_col))
-    parsed = df.withColumn("_doc", doc)
-    parsed = parsed.select(*base_cols, *[P.field(F.col("_doc"), r.key).alias(_vcol(r)) for r in rules])
-    parsed = parsed.select(*base_cols, *[F.col(_vcol(r)) for r in rules],
-                           *[P.json_type(F.col(_vcol(r))).alias(_tcol(r)) for r in rules])
-    errs = [rule_error(r).alias(error_column(r)) for r in rules]
-    typed = [(text_value(r) if isinstance(r, RequiredText) else number_value(r)).alias(r.column) for r in rules]
-    checked = parsed.select(*base_cols, *errs, *typed)
-    err_cols = [F.col(error_column(r)) for r in rules]
-    out = checked.withColumn("errors", F.array_compact(F.array(*err_cols)))
-    out = out.withColumn("is_valid", F.size("errors") == 0)
-    if not keep_rule_errors:
-        out = out.drop(*[error_column(r) for r in rules])
+    base = [f"`{c}`" for c in df.columns]
+    keys = [_vcol(r) for r in rules]
+    types = [_tcol(r) for r in rules]
+    doc = f"CASE WHEN `{payload_col}` RLIKE '^\\\\s*\\\\{{' THEN try_parse_json(`{payload_col}`) END AS _doc"
+    step = df.selectExpr(*base, doc)
+    step = step.selectExpr(*base, *[f"try_variant_get(_doc, '$.{r.key}', 'variant') AS {_vcol(r)}" for r in rules])
+    step = step.selectExpr(*base, *keys, *[f"schema_of_variant({_vcol(r)}) AS {_tcol(r)}" for r in rules])
+    derived = []
+    for r in rules:
+        derived.append(f"{_text_sql(r)} AS {_scol(r)}")
+        derived.append(f"CASE WHEN {_is_number(r)} THEN try_variant_get({_vcol(r)}, '$', 'double') END AS {_dcol(r)}")
+        if isinstance(r, PositiveNumber):
+            derived.append(f"{_number_sql(r)} AS {_ncol(r)}")
+    step = step.selectExpr(*base, *keys, *types, *derived)
+    typed = [f"{_scol(r) if isinstance(r, RequiredText) else _ncol(r)} AS {r.column}" for r in rules]
+    errs = [f"{rule_error_sql(r)} AS {error_column(r)}" for r in rules]
+    step = step.selectExpr(*base, *errs, *typed)
+    err_list = ", ".join(error_column(r) for r in rules)
+    keep = [error_column(r) for r in rules] if keep_rule_errors else []
+    step = step.selectExpr(*base, *keep, *[r.column for r in rules], f"array_compact(array({err_list})) AS errors")
     # Emit each checked row through a one-element generator. A later filter on
     # the verdict then stays above the generator instead of being pushed into
     # the scan with the whole rule expression inlined once per reference, so
     # every payload is parsed exactly once.
-    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
+    return step.selectExpr("inline(array(struct(*, size(errors) = 0 AS is_valid)))")
 
 
 def rejection_reason(errors: Column) -> Column:

@@ -167,9 +167,10 @@ def silver_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     return StageResult("silver", True, cursor, hi, pending)
 
 
-def merge_snapshots(wh: Warehouse, incoming: DataFrame) -> list:
+def merge_snapshots(wh: Warehouse, incoming: DataFrame, dates: list | None = None) -> list:
     """Merge snapshot rows of any dates into the daily table; returns the dates rewritten."""
-    dates = _touched_values(incoming.select("snapshot_date"), "snapshot_date")
+    if dates is None:
+        dates = _touched_values(incoming.select("snapshot_date"), "snapshot_date")
     if not dates:
         return []
     target = wh.read("silver.daily").where(F.col("snapshot_date").isin(dates))
@@ -177,6 +178,16 @@ def merge_snapshots(wh: Warehouse, incoming: DataFrame) -> list:
     return dates
 
 
+def upsert_report_rows(wh: Warehouse, table: str, rows: DataFrame, keys, update) -> None:
+    """Upsert report rows, rewriting only the date partitions the rows fall in.
+
+    The partitions are found by a semi join on the date, which Spark prunes
+    at run time, so no list of dates passes through the driver.
+    """
+    target = wh.read(table).join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
+    wh.write(table, upsert(target, rows, keys, update))
+
+
 # ---------------------------------------------------------------------- gold
 def _upsert_report(wh: Warehouse, table: str, rows: DataFrame, dates: list, keys, update) -> None:
     target = wh.read(table).where(F.col("snapshot_date").isin(dates))

@@ -25,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Validation projects many aliased expressions per row; inferring constraints
+    # over them costs seconds per plan and buys nothing for these plans.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -49,7 +52,7 @@ def build_session(master: str | None = None, app_name: str = "marketlake",
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the SQL settings that can change on a running session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled", "spark.sql.constraintPropagation.enabled",
                 "spark.sql.sources.partitionOverwriteMode",
                 "spark.sql.parquet.outputTimestampType"):
         spark.conf.set(key, DEFAULT_CONF[key])
