@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from marketlake.plans import run as RUN
 from marketlake.session import work_dir
 from marketlake.sources.tables import Warehouse, read_input
+from marketlake.sources.tables import input_path
 from marketlake.streaming import landing as L
+from marketlake.streaming import pages as SP
 
 # Micro-batches the landing log is cut into when it is replayed as a stream.
 STREAM_CHUNKS = 3
@@ -65,3 +67,15 @@ def stream_restart_checkpoint(spark: SparkSession, folder: str, stop_at: str = "
     L.run_landing_stream_with_restart(wh, _source(spark, folder, root), f"{root}/checkpoint", stop_at)
     _closing_run(wh)
     return wh.read("bronze.latest").select(*LATEST_COLUMNS)
+
+
+def stream_page_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land feed responses from a stream of fetch files after the existing landing log; the landed rows."""
+    root = work_dir(spark, "stream_page_landing")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.attach("landing.raw", input_path(folder, "quote_log"))
+    source = f"{root}/source"
+    L.split_source(read_input(spark, folder, "feed_pages"), source, "page_key", STREAM_CHUNKS)
+    SP.page_landing_stream(wh, source, root)
+    own = Warehouse(spark, wh.root)
+    return own.read("landing.raw").select("ingestion_id", "source_name", "extraction_timestamp", "payload")
