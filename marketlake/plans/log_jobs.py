@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import run_window
 from marketlake.operators import layers, monitoring, quality
 from marketlake.operators.cursors import above
-from marketlake.sources.tables import read_input
+from marketlake.sources.tables import read_input, spread
 
 
 def validated_log(spark: SparkSession, folder: str, keep_rule_errors: bool = False) -> DataFrame:
-    return quality.validate(read_input(spark, folder, "quote_log"), keep_rule_errors=keep_rule_errors)
+    return quality.validate(spread(read_input(spark, folder, "quote_log")), keep_rule_errors=keep_rule_errors)
 
 
 def typed_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,19 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    JSON validation is CPU-bound per row; a log stored in a few large row
+    groups would otherwise be parsed by a few tasks. A scan that already has
+    enough splits, as any large log does, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 # ------------------------------------------------------------- warehouse tables
 @dataclass(frozen=True)
 class TableSpec:
