@@ -128,3 +128,10 @@ def rejected_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected quotes with their joined reasons, computed without writing."""
     return quality.rejected_rows(validated_log(spark, folder))
 
+
+
+def source_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid share per feed source (ranked pages or ticker) and landing day, to tell a bad feed from a bad coin."""
+    v = validated_log(spark, folder).withColumn("landing_date", F.to_date("created_at"))
+    return quality.quality_metrics(v, by=["source_name", "landing_date"]).select(
+        "source_name", "landing_date", "total_records", "valid_records", "invalid_records", "quality_score")
