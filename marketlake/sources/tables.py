@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.session import apply_runtime_conf
+
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
 NTZ, TS, DATE, BOOL = T.TimestampNTZType(), T.TimestampType(), T.DateType(), T.BooleanType()
 PRICE, CAP, PCT, SCORE = T.DecimalType(20, 8), T.DecimalType(30, 2), T.DecimalType(10, 4), T.DecimalType(5, 2)
@@ -63,7 +65,12 @@ def input_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the given Parquet tables with its declared schema."""
+    """Read one of the given Parquet tables with its declared schema.
+
+    Also applies the SQL settings every job relies on (UTC session clock,
+    ANSI arithmetic), so a job gives the same result in any session.
+    """
+    apply_runtime_conf(spark)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
