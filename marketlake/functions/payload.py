@@ -1,10 +1,10 @@
 """Typed access to the JSON text of a quote record.
 
 Payloads stay as JSON text at rest. They are parsed once per row into a
-VARIANT, and each of the six keys the jobs read is pulled out as a
-sub-variant whose JSON type decides how the rules treat it. A payload that
-does not parse, repeats a key, or is not a JSON object reads as six missing
-keys.
+VARIANT, and each key a job reads is pulled out as a sub-variant whose JSON
+type decides how it is treated. A payload that does not parse, repeats a
+key, or is not a JSON object reads as if every key were missing. The field
+rules build the same steps as SQL text (see ``functions/rules.py``).
 """
 
 from __future__ import annotations
@@ -40,19 +40,6 @@ def is_number(vtype: Column) -> Column:
     return vtype.rlike(NUMBER_TYPE_PATTERN)
 
 
-def as_text(value: Column, vtype: Column) -> Column:
-    """A string as given; any other JSON value as its JSON text."""
-    return F.when(vtype == "STRING", F.try_variant_get(value, "$", "string")).otherwise(F.to_json(value))
-
-
-def as_double(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "double")
-
-
-def as_decimal(value: Column, precision: int, scale: int) -> Column:
-    return F.try_variant_get(value, "$", f"decimal({precision},{scale})")
-
-
 def json_value_kind(vtype: Column) -> Column:
     """Map a variant type to the JSON kinds string, number, boolean, null, array, object."""
     return (F.when(vtype == "STRING", F.lit("string"))
