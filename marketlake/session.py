@@ -65,16 +65,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     which is then registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="marketlake-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 

@@ -81,8 +81,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     groups would otherwise be parsed by a few tasks. A scan that already has
     enough splits, as any large log does, is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
     return df.repartition(target)
 
@@ -160,10 +163,16 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{spec.layer}/{spec.name}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        try:
+            jvm = self.spark._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hpath)
+        except Exception:  # no JVM handle (Spark Connect): probe the path with a read instead
+            try:
+                self.spark.read.format("binaryFile").load(path).limit(0).collect()
+                return True
+            except Exception:
+                return False
 
     def empty(self, table: str) -> DataFrame:
         spec = TABLES[table]
