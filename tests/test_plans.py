@@ -37,3 +37,14 @@ def test_daily_totals_are_aggregated_not_windowed(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan(report_jobs.market_total(spark, sf001))
     assert "ReadSchema: struct<market_cap:decimal(30,2),snapshot_date:date>" in text
+
+
+def test_bronze_merge_reads_only_touched_buckets(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketlake.sources.tables import Warehouse
+
+    wh = Warehouse.from_tables(spark, str(tmp_path / "wh"), sf0001, tables=("bronze",))
+    text = plan(wh.read("bronze.latest").where(F.col("bucket").isin([1, 2])))
+    partition_filters = text.split("PartitionFilters: ")[1].split("]")[0]
+    assert "bucket#" in partition_filters and "IN (1,2)" in partition_filters
