@@ -32,3 +32,14 @@ def test_change_quantiles_within_rank_tolerance(spark, sf001):
             lo = vals[max(1, math.floor((q - 0.01) * n)) - 1]
             hi = vals[min(n, math.ceil((q + 0.01) * n)) - 1]
             assert lo <= got <= hi
+
+
+def test_source_quality_adds_up_to_daily_totals(spark, sf001):
+    per_source = log_jobs.source_quality_daily(spark, sf001)
+    totals = {r.landing_date: (r.t, r.v) for r in per_source.groupBy("landing_date").agg(
+        F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")).collect()}
+    validated = log_jobs.validated_log(spark, sf001).withColumn("landing_date", F.to_date("created_at"))
+    exact = {r.landing_date: (r.t, r.v) for r in validated.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("t"), F.count_if("is_valid").alias("v")).collect()}
+    assert totals == exact
+    assert per_source.where(F.col("valid_records") + F.col("invalid_records") != F.col("total_records")).count() == 0
