@@ -153,15 +153,22 @@ def window_metrics_stream(spark: SparkSession, source: str, checkpoint: str, tab
     _drain(query)
 
 
-def split_source(df: DataFrame, path: str, order_col: str, chunks: int) -> int:
-    """Write ``df`` as ``chunks`` files of consecutive ``order_col`` ranges, in order, for a file stream.
-
-    Range bounds come from approximate quantiles (``chunks - 1`` numbers on
-    the driver). Each range is written by its own job after the previous
-    one, so file modification times follow ``order_col`` and a stream with
-    ``maxFilesPerTrigger=1`` delivers the rows in order. Callers size
-    ``chunks`` so that one range fits one task comfortably.
+# Upper bound on the rows of one stream-source file, so that each range fits one task.
+ROWS_PER_CHUNK = 2_000_000
+
+
+def split_source(df: DataFrame, path: str, order_col: str, chunks: int,
+                 rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Write ``df`` as files of consecutive ``order_col`` ranges, in order, for a file stream.
+
+    At least ``chunks`` ranges are written, more when needed to keep each
+    range under ``rows_per_chunk`` rows. Range bounds come from approximate
+    quantiles (one number per range on the driver). Each range is written by
+    its own job after the previous one, so file modification times follow
+    ``order_col`` and a stream with ``maxFilesPerTrigger=1`` delivers the rows
+    in order.
     """
+    chunks = max(chunks, -(-df.count() // rows_per_chunk))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.0001))) if probs else []
     edges = [None, *bounds, None]
