@@ -48,3 +48,11 @@ def test_bronze_merge_reads_only_touched_buckets(spark, sf0001, tmp_path):
     text = plan(wh.read("bronze.latest").where(F.col("bucket").isin([1, 2])))
     partition_filters = text.split("PartitionFilters: ")[1].split("]")[0]
     assert "bucket#" in partition_filters and "IN (1,2)" in partition_filters
+
+
+def test_top_movers_limit_rows_before_the_shuffle(spark, sf001):
+    text = plan(report_jobs.top_movers_per_day(spark, sf001))
+    lines = text.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(snapshot_date" in line]
+    assert exchanges and any(i > exchanges[0] for i in limits) and any(i < exchanges[0] for i in limits)
