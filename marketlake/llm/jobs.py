@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.mixing import mix_plan
+from marketlake.llm.packing import packed_documents
+from marketlake.llm.quality import fit_quality, quality_score
 from marketlake.llm.secrets import BASE_RULES, find_secrets, span_text
 from marketlake.llm.sharding import balanced_shards
 
 SHARDS = 24
+# Documents that score below this are taken for bad.
+GOOD = 0.3
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +29,26 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def fold(id_: Column, folds: int) -> Column:
+    """A fixed fold for every id, from 0; fold 0 is held out of training."""
+    return F.crc32(id_.cast("string").cast("binary")) % folds
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packed_documents(documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from the labels outside fold 0 of 5."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_quality(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+                         quality_score(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= GOOD, 1).otherwise(0))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the newest copy of its text, which stays."""
     return exact_duplicates(documents(spark, folder), keep="largest")
