@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.mixing import mix_plan
+from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import packed_documents
 from marketlake.llm.quality import fit_quality, quality_score
 from marketlake.llm.secrets import BASE_RULES, find_secrets, span_text
 from marketlake.llm.sharding import balanced_shards
+from marketlake.llm.vector_search import top_products
 
 SHARDS = 24
 # Documents that score below this are taken for bad.
@@ -49,6 +51,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", F.when(F.col("score") >= GOOD, 1).otherwise(0))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector with all others.
+
+    Components are scaled by 256 and floored; vectors with a null or non-finite component take no part.
+    """
+    raw = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(finite)
+    scaled = F.transform(raw, lambda x: F.floor(x * 256).cast("long"))
+    return top_products(vectors.select(F.col("vec_id").alias("id"), scaled.alias("vector"),
+                                       (F.col("vec_id") % 50 == 0).alias("is_query")), 5)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word shingles."""
+    return near_duplicates(documents(spark, folder))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the newest copy of its text, which stays."""
     return exact_duplicates(documents(spark, folder), keep="largest")

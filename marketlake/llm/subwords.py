@@ -15,6 +15,8 @@ import re
 import numpy as np
 import pandas as pd
 
+from marketlake.llm.shingles import word_hashes
+
 END_OF_WORD = "</w>"
 # Bytes of text whose words are made distinct together; bounds the memory of a batch.
 BATCH_BYTES = 12 << 20
@@ -23,7 +25,6 @@ _OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]")
 # An apostrophe starts a contraction unless it continues a run of punctuation.
 _CONTRACTION = re.compile(rb"(?<![!-/:-@\[-`{-~])'(?:s|t|re|ve|m|ll|d)")
 _SPACE, _LETTER, _DIGIT, _PUNCTUATION = range(4)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _byte_classes() -> np.ndarray:
@@ -41,21 +42,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def _word_keys(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, taken eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray((len(data),), "<u8", padded.tobytes(), strides=(1,))
-    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-    keys = length.astype(np.uint64)
-    todo, at, left = np.arange(len(start)), start, length
-    while len(todo):
-        mixed = (keys[todo] ^ (eights[at] & masks[np.minimum(left, 8)])) * _MIX
-        keys[todo] = mixed ^ (mixed >> np.uint64(32))
-        more = left > 8
-        todo, at, left = todo[more], at[more] + 8, left[more] - 8
-    return keys
-
-
 class SubwordEncoder:
     """Encodes lists of texts with the file at ``path``; special tokens in a text are ordinary text."""
 
@@ -113,7 +99,7 @@ class SubwordEncoder:
         edges = np.flatnonzero(edge)
         word = np.flatnonzero(kind[edges[:-1]] != _SPACE)
         start, end = edges[word], edges[word + 1]
-        codes, _ = pd.factorize(_word_keys(data, start, end - start))
+        codes, _ = pd.factorize(word_hashes(data, start, end - start))
         first = np.zeros(codes.max() + 1 if len(codes) else 0, np.int64)
         first[codes[::-1]] = np.arange(len(codes))[::-1]
         distinct = b" ".join([joined[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]) + b" "
