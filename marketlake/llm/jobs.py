@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.licenses import find_licenses
+from marketlake.llm.lm_scoring import text_log_probabilities
 from marketlake.llm.mixing import mix_plan
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import packed_documents
@@ -64,6 +65,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
                                        (F.col("vec_id") % 50 == 0).alias("is_query")), 5)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a language model learnt outside fold 0 of 10, and a baseline."""
+    trained = fold(F.col("doc_id"), 10) != 0
+    scored = text_log_probabilities(documents(spark, folder), trained)
+    return scored.select("doc_id", (~trained).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share four fifths of their five-word shingles."""
     return near_duplicates(documents(spark, folder))

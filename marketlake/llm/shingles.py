@@ -27,9 +27,8 @@ def word_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
     return hashes
 
 
-def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts, the start and end of each word in them, and how many words come before each text."""
-    parts = [t.encode(errors="replace") for t in texts]
+def split_words(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts together, the start and end of each word in them, and how many words come before each text."""
     data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     space = np.concatenate([[True], _SPACE[data]])
     edges = np.flatnonzero(space[1:] != space[:-1])
@@ -44,7 +43,7 @@ def shingle_hashes(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np
     A shorter text is one shingle as a whole, so every text has at least one. Words are what ASCII white space
     separates.
     """
-    data, start, end, first = split_words(texts)
+    data, start, end, first = split_words([t.encode(errors="replace") for t in texts])
     hashes = word_hashes(data, start, end - start)
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
     rolled = np.zeros(len(hashes), np.uint64)
