@@ -23,7 +23,8 @@ RATE = 0.01
 # Words that make up at least one in so many tokens travel to all tasks, so there are at most so many of them.
 FREQUENT = 2_000_000
 SMOOTHING = 0.1
-TEXT_BATCH = 12 << 20
+# Characters encoded together; bounds the memory of a task.
+TEXT_BATCH = 3 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
