@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ FREQUENT = 2_000_000
 SMOOTHING = 0.1
 # Characters encoded together; bounds the memory of a task.
 TEXT_BATCH = 3 << 20
+ID_BATCH = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +66,16 @@ def word_keys(ids: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(31))).view(np.int64)
 
 
+def _parts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows whose ids are few enough to work on at once, and these ids."""
+    for frame in frames:
+        ids = [np.frombuffer(x, np.uint16) for x in frame["ids"]]
+        part = np.cumsum([len(x) for x in ids]) // ID_BATCH
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(ids)]):
+            if stop > start:
+                yield frame.iloc[start:stop], ids[start:stop]
+
+
 def _count(keys: np.ndarray, kind: int) -> pd.DataFrame:
     values, n = np.unique(keys, return_counts=True)
     return pd.DataFrame({"kind": kind, "key": values.astype(np.int64), "n": n})
@@ -88,8 +100,7 @@ def _learn(encoded: DataFrame, counts: DataFrame, ids: int, end: int) -> Languag
     shared = spark.sparkContext.broadcast(model)
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [np.frombuffer(x, np.uint16) for x in frame["ids"]]
+        for frame, texts in _parts(frames):
             windows, targets, number = shared.value.windows(texts, end)
             draw = (np.repeat(frame["row_id"].to_numpy(), number) * 31 + np.arange(len(windows))).astype(np.uint64) * _MIX
             draw >>= np.uint64(40)
@@ -154,12 +165,16 @@ def text_log_probabilities(docs: DataFrame, train_on: Column, vocabulary: str |
     ).mapInPandas(encode, f"row_id long, doc_id {kind}, train boolean, ids binary"), "subwords")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [np.frombuffer(x, np.uint16) for x in frame["ids"]]
-            ids = np.concatenate(texts)
-            yield _count(word_keys(ids, ends_word), 0)
+        found = []
+        for _, texts in _parts(frames):
+            found.append(_count(word_keys(np.concatenate(texts), ends_word), 0))
             row = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
-            yield _count((np.concatenate([[end], row[:-1]]) << 16) + row, 1)
+            found.append(_count((np.concatenate([[end], row[:-1]]) << 16) + row, 1))
+            if sum(map(len, found)) > 2 * ID_BATCH:
+                found = [pd.concat(found).groupby(["kind", "key"], as_index=False, sort=False).sum()]
+                if len(found[0]) > ID_BATCH:
+                    yield found.pop()
+        yield from found
 
     learnt = encoded.where("train")
     counts = fixed(learnt.select("ids").mapInPandas(count, "kind int, key long, n long").groupBy("kind", "key")
@@ -177,8 +192,7 @@ def text_log_probabilities(docs: DataFrame, train_on: Column, vocabulary: str |
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, number = known.value
-        for frame in frames:
-            texts = [np.frombuffer(x, np.uint16) for x in frame["ids"]]
+        for frame, texts in _parts(frames):
             rows = []
             for text in texts:
                 word = word_keys(text, ends_word)
