@@ -146,8 +146,13 @@ def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULE
     base = [f"`{c}`" for c in df.columns]
     keys = [_vcol(r) for r in rules]
     types = [_tcol(r) for r in rules]
-    doc = f"CASE WHEN `{payload_col}` RLIKE '^\\\\s*\\\\{{' THEN try_parse_json(`{payload_col}`) END AS _doc"
-    step = df.selectExpr(*base, doc)
+    # The parser stops after the first value and ignores what follows it. As the only element of an array, an object
+    # with more text behind it either fails to parse or is not the only element.
+    listed = (f"CASE WHEN `{payload_col}` RLIKE '^\\\\s*[{{]' AND `{payload_col}` RLIKE '[}}]\\\\s*$'"
+              f" THEN try_parse_json(concat('[', `{payload_col}`, ']')) END AS _listed")
+    step = df.selectExpr(*base, listed)
+    step = step.selectExpr(*base, "CASE WHEN try_variant_get(_listed, '$[1]', 'variant') IS NULL"
+                                  " THEN try_variant_get(_listed, '$[0]', 'variant') END AS _doc")
     step = step.selectExpr(*base, *[f"try_variant_get(_doc, '$.{r.key}', 'variant') AS {_vcol(r)}" for r in rules])
     step = step.selectExpr(*base, *keys, *[f"schema_of_variant({_vcol(r)}) AS {_tcol(r)}" for r in rules])
     derived = []

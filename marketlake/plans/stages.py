@@ -97,7 +97,7 @@ def quality_stage(wh: Warehouse, now, min_score: float = quality.DEFAULT_MIN_SCO
         metrics_row = metrics.first()
         row_df = wh.spark.createDataFrame([metrics_row], metrics.schema)
         wh.write("audit.quality", insert_missing(wh.read("audit.quality").where(F.col("from_id") == F.lit(cursor)),
-                                                 row_df, ["from_id"]))
+                                                 row_df, ["from_id", "total_records"]))
         _checkpoint(stop_hook, "quality:metrics")
     finally:
         validated.unpersist()

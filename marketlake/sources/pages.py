@@ -40,7 +40,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
     with the JSON reader instead, so that element keeps its repeated key and
     is quarantined downstream rather than dropped with its page.
     """
-    is_array = F.col("body").rlike(r"^\s*\[")
+    # An array ends with a bracket; the variant parser alone would ignore what follows it.
+    is_array = F.col("body").rlike(r"(?s)^\s*\[.*\]\s*$")
     as_variant = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
     as_text = F.from_json(F.col("body"), "array<string>")
     elements = (F.when(as_variant.isNotNull(), F.transform(as_variant, lambda e: F.to_json(e)))

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.operators.merge import last_per_key
 from marketlake.session import apply_runtime_conf
 
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
@@ -98,7 +99,7 @@ class TableSpec:
     schema: T.StructType
     keys: tuple
     partition_by: tuple = ()
-    mode: str = "merge"  # "merge": rewritten by partition; "append": written once per key
+    mode: str = "merge"  # "merge": rewritten by partition; "append": once per key; "latest": the last row per key counts
 
     @property
     def qualified(self) -> str:
@@ -134,7 +135,7 @@ TABLES = {
         ("generated_at", TS)), ("coin_id", "snapshot_date"), ("snapshot_date",)),
     "audit.cursors": TableSpec("audit", "cursors", INPUT_SCHEMAS["stage_cursors"], ("pipeline_name",),
                                ("pipeline_name",)),
-    "audit.quality": TableSpec("audit", "quality", INPUT_SCHEMAS["quality_log"], ("from_id",), (), "append"),
+    "audit.quality": TableSpec("audit", "quality", INPUT_SCHEMAS["quality_log"], ("from_id",), (), "latest"),
     "audit.runs": TableSpec("audit", "runs", INPUT_SCHEMAS["run_log"], ("run_id",), ("start_date",)),
 }
 
@@ -191,20 +192,25 @@ class Warehouse:
         out = parts[0]
         for extra in parts[1:]:
             out = out.unionByName(extra)
+        if spec.mode == "latest":
+            out = last_per_key(out, spec.keys, F.struct("created_at", "total_records"), cols).select(*cols)
         return out
 
     def write(self, table: str, df: DataFrame) -> None:
-        """Append (append tables) or replace the partitions present in ``df`` (merge tables)."""
-        spec = TABLES[table]
-        cols = [f.name for f in spec.schema.fields]
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        writer = df.select(*cols).write
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        if spec.mode == "append":
-            writer.mode("append").parquet(self.path(table))
+        """Append (append and latest tables) or replace the partitions present in ``df`` (merge tables)."""
+        if TABLES[table].mode == "merge":
+            self._writer(table, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
         else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+            self.append(table, df)
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to any table and leave those that it holds as they are."""
+        self._writer(table, df).mode("append").parquet(self.path(table))
+
+    def _writer(self, table: str, df: DataFrame) -> DataFrameWriter:
+        spec = TABLES[table]
+        writer = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).write
+        return writer.partitionBy(*spec.partition_by) if spec.partition_by else writer
 
     def attach(self, table: str, path: str) -> None:
         self.extra_reads.setdefault(table, []).append(path)

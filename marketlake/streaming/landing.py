@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQueryException
 
 from marketlake.functions.clock import run_window
 from marketlake.operators import layers, quality
-from marketlake.operators.merge import upsert
+from marketlake.operators.merge import insert_missing, upsert
 from marketlake.plans import run as RUN
 from marketlake.plans.stages import StageStop
 from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse, bronze_bucket
@@ -50,8 +50,7 @@ def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.
                        stop_hook=None, max_files: int = 1) -> list:
     """Land and fully process every micro-batch of the landing stream until it is drained.
 
-    Each micro-batch is written to the landing table (its batches replace
-    themselves on replay), then one audited run consumes it with ``now`` =
+    The rows of each micro-batch that the landing table lacks are added to it, then one audited run consumes it with ``now`` =
     the batch's latest landing time. A failed quality gate is recorded by
     the run and does not stop the stream; the held-back rows are merged by
     the next run. ``stop_hook(step)`` may raise to simulate a stop.
@@ -59,10 +58,12 @@ def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.
     results = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.max("created_at")).first()[0]
+        now, low, high = batch.agg(F.max("created_at"), F.min("ingestion_id"), F.max("ingestion_id")).first()
         if now is None:
             return
-        wh.write("landing.raw", batch)
+        # A landing batch can span two micro-batches, so rows are added by id and no partition is replaced.
+        landed = wh.read("landing.raw").where(F.col("ingestion_id").between(low, high))
+        wh.append("landing.raw", insert_missing(landed, batch, ["ingestion_id"]))
         if stop_hook is not None:
             stop_hook(f"batch{batch_id}:landed")
         results.append(RUN.run_increment(wh, now, config, stop_hook=stop_hook))

@@ -179,6 +179,23 @@ def test_stop_between_writes_then_rerun_equals_clean_run(spark, four_runs, stop_
         assert got == want, table
 
 
+def test_metrics_cover_rows_that_land_between_a_stop_and_the_rerun(spark):
+    wh = fresh_warehouse(spark)
+    (now, quotes), (later, more) = RUNS[:2]
+    wh.write("landing.raw", landing_rows(spark, 1, now, quotes, 1))
+
+    def stop(step):
+        if step == "quality:metrics":
+            raise S.StageStop(step)
+
+    with pytest.raises(S.StageStop):
+        RUN.run_increment(wh, now, stop_hook=stop)
+    wh.write("landing.raw", landing_rows(spark, 2, later, more, len(quotes) + 1))
+    RUN.run_increment(wh, later)
+    metrics = wh.read("audit.quality").collect()
+    assert [m.total_records for m in metrics] == [len(quotes) + len(more)]
+
+
 def test_gate_failure_holds_rows_for_the_next_run_and_replay_matches(spark):
     # Made-up log: the second window has one bad quote in two and fails the 95% gate.
     windows = [

@@ -7,10 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketlake.operators import layers
+from marketlake.operators import cursors, layers
 from marketlake.plans import feed_jobs, log_jobs
-from marketlake.sources.tables import read_input
+from marketlake.sources.tables import Warehouse, read_input
 from marketlake.streaming import jobs as stream_jobs
+from marketlake.streaming.landing import run_landing_stream
 
 LATEST = ["coin_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "ingestion_id"]
 
@@ -53,6 +54,19 @@ def test_restarted_stream_equals_uninterrupted(spark, sf001):
     assert rows(plain) == rows(expected_latest(spark, sf001))
 
 
+def test_batch_split_across_micro_batches_lands_whole(spark, sf0001, tmp_path):
+    log = read_input(spark, sf0001, "quote_log")
+    batch = log.groupBy("batch_id").agg(F.count("*").alias("n"), F.min("ingestion_id").alias("first")).orderBy(F.desc("n")).first()
+    few = log.where(F.col("ingestion_id").between(batch["first"] - 3, batch["first"] + batch["n"] + 3)).cache()
+    cut = batch["first"] + batch["n"] // 2
+    for part in (F.col("ingestion_id") <= cut, F.col("ingestion_id") > cut):
+        few.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), "2025-01-01 00:00:00"))
+    run_landing_stream(wh, str(tmp_path / "log"), str(tmp_path / "state"))
+    assert rows(wh.read("landing.raw"), ["ingestion_id"]) == rows(few, ["ingestion_id"])
+
+
 def test_history_rebuild_keys_are_unique(spark, sf001):
     snaps = log_jobs.history_snapshots(spark, sf001)
     assert snaps.count() == snaps.select("coin_id", "snapshot_date").distinct().count()
