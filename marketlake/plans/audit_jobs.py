@@ -33,31 +33,6 @@ def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stuck_runs(read_input(spark, folder, "run_log"), read_input(spark, folder, "run_events"), AUDIT_NOW)
 
 
-def open_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Running audit rows for started runs the audit table lacks."""
-    return audit.open_runs(read_input(spark, folder, "run_log"), read_input(spark, folder, "run_events"))
-
-
-def _closings(spark: SparkSession, folder: str) -> DataFrame:
-    runs = read_input(spark, folder, "run_log")
-    events = read_input(spark, folder, "run_events")
-    full = audit.with_opened(runs, events)
-    return audit.closings(full, events, read_input(spark, folder, "quality_log"))
-
-
-def close_runs_success(spark: SparkSession, folder: str) -> DataFrame:
-    """Closing values of the runs whose latest end notice is a success."""
-    return _closings(spark, folder).where(F.col("status") == "success").select(
-        "run_id", "end_time", "duration_seconds", "records_extracted", "records_valid", "records_invalid", "status")
-
-
-def close_runs_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """Closing values of the runs whose latest end notice is a failure."""
-    return _closings(spark, folder).where(F.col("status") == "failed").select(
-        "run_id", "end_time", "duration_seconds", "records_extracted", "records_valid", "records_invalid", "status",
-        "error_message")
-
-
 def read_stage_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """The four stage cursors; fails when a stage has no row."""
     return cursors.read_cursors(read_input(spark, folder, "stage_cursors"), cursors.STAGES)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.plans.landing import land_feed
 from marketlake.session import work_dir
 from marketlake.sources import feed, pages
 from marketlake.sources.tables import Warehouse, input_path, read_input
 
-log = logging.getLogger(__name__)
-
 # Clock of the landing jobs: when the pending pages are landed.
 LAND_NOW = "2025-03-08 00:00:00"
 
@@ -33,27 +30,6 @@ def assign_ingestion_ids(spark: SparkSession, folder: str) -> DataFrame:
                                                                               "ingestion_id")
 
 
-def land_feed(wh: Warehouse, fetched: DataFrame, now) -> tuple[DataFrame, DataFrame]:
-    """Land the usable page groups into the landing table; returns (landed rows, groups that landed nothing).
-
-    Ids continue after the landing table's highest id and batch. A replay of
-    the same fetches rewrites its own batches with the same ids: rows the
-    same fetches landed before are left out when the offsets are taken.
-    """
-    chosen = pages.chosen_fetches(fetched).select("source_name", F.col("requested_at").alias("extraction_timestamp"))
-    existing = wh.read("landing.raw").select("ingestion_id", "batch_id", "source_name", "extraction_timestamp")
-    others = existing.join(chosen, ["source_name", "extraction_timestamp"], "left_anti")
-    top = others.agg(F.max("ingestion_id").alias("i"), F.max("batch_id").alias("b")).first()
-    id_offset, batch_offset = top.i or 0, top.b or 0
-    rows = pages.land(fetched, id_offset, batch_offset, now)
-    wh.write("landing.raw", rows)
-    failed = pages.extract_guard(fetched).where(F.col("fails"))
-    for row in failed.select("window_start", "page_no").collect():
-        log.warning("page %s of the window starting %s landed nothing", row.page_no, row.window_start)
-    landed = wh.read("landing.raw").where(F.col("batch_id") > F.lit(batch_offset))
-    return landed, failed
-
-
 def land_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the not-yet-landed feed responses after the existing landing log."""
     wh = Warehouse(spark, work_dir(spark, "land_feed_pages"))
@@ -66,8 +42,8 @@ def read_feed_source(spark: SparkSession, folder: str) -> DataFrame:
     """Read pages through the feed source, one partition per page, from files of the latest responses.
 
     The latest successful response of each page is written as a page file
-    under the work folder; the source then reads ``file://`` pages exactly as
-    it reads the live HTTP feed.
+    under the work folder; the source then reads these files exactly as it
+    reads the live HTTP feed.
     """
     fetched = read_input(spark, folder, "feed_pages").where((F.col("http_status") == 200) & F.col("body").isNotNull())
     latest = Window.partitionBy("page_no").orderBy(F.col("requested_at").desc(), F.col("page_key").desc())
@@ -77,9 +53,8 @@ def read_feed_source(spark: SparkSession, folder: str) -> DataFrame:
     page_numbers = [r.page_no for r in spark.read.text(f"{root}/pages").select("page_no").distinct().collect()]
     feed.register(spark)
     source = (spark.read.format("marketfeed")
-              .option("url", f"file://{root}/pages/page_no={{page}}")
+              .option("url", f"{root if ':' in root else 'file://' + root}/pages/page_no={{page}}")
               .option("pages", ",".join(str(p) for p in sorted(page_numbers)))
               .option("per_page", "250").load())
-    with_records = pages.page_elements(source.withColumn("page_key", F.col("page_no").cast("bigint")))
-    return with_records.select("page_no", "per_page", "http_status",
-                               F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("records"), "body")
+    return pages.page_elements(source).select("page_no", "per_page", "http_status",
+                                              F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("records"), "body")

@@ -21,7 +21,7 @@ from marketlake.plans import run as RUN
 from marketlake.plans import stages as S
 from marketlake.plans.log_jobs import history_snapshots
 from marketlake.session import work_dir
-from marketlake.sources.tables import Warehouse, read_input, spread
+from marketlake.sources.tables import Warehouse, read_input
 
 # Clock of the history jobs: when the rebuild runs.
 HISTORY_NOW = "2025-03-01 00:00:00"
@@ -123,6 +123,5 @@ def replayed_snapshots(landing: DataFrame, min_score: float = 95.0) -> DataFrame
 def replay_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the landing log above the quality cursor as its six-hourly runs; the 2025 snapshots."""
     cursor = S.C.get_cursor(read_input(spark, folder, "stage_cursors"), "quality")
-    landing = spread(S.C.above(read_input(spark, folder, "quote_log"), cursor))
-    snaps = replayed_snapshots(landing)
+    snaps = replayed_snapshots(S.C.above(read_input(spark, folder, "quote_log"), cursor))
     return snaps.where(F.col("snapshot_date") >= F.lit(YEAR_START).cast("date"))

@@ -6,23 +6,30 @@ a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import run_window
 from marketlake.operators import layers, monitoring, quality
 from marketlake.operators.cursors import above
-from marketlake.sources.tables import read_input, spread
+from marketlake.sources.tables import read_input
 
 
-def validated_log(spark: SparkSession, folder: str, keep_rule_errors: bool = False) -> DataFrame:
-    return quality.validate(spread(read_input(spark, folder, "quote_log")), keep_rule_errors=keep_rule_errors)
+def validated_log(spark: SparkSession, folder: str, *extra: str, where: Column | None = None,
+                  keep_rule_errors: bool = False) -> DataFrame:
+    """The landing log with its verdicts and typed columns, and the landing columns named in ``extra``.
 
+    Columns and rows are chosen before the payloads are parsed, so that both choices reach the scan.
+    """
+    quotes = read_input(spark, folder, "quote_log")
+    if where is not None:
+        quotes = quotes.where(where)
+    return quality.validate(quotes.select("ingestion_id", "payload", *extra), keep_rule_errors=keep_rule_errors)
 
-def typed_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed columns of every valid landed quote, with its landing columns."""
-    return layers.project_quotes(validated_log(spark, folder),
-                                 extra=("batch_id", "extraction_timestamp", "created_at"))
+
+def typed_quotes(spark: SparkSession, folder: str, *extra: str, where: Column | None = None) -> DataFrame:
+    """Typed columns of every valid landed quote, with the landing columns named in ``extra``."""
+    return layers.project_quotes(validated_log(spark, folder, *extra, where=where), extra=extra)
 
 
 def validate_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,39 +57,39 @@ def project_quote_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str, min_score: float = quality.DEFAULT_MIN_SCORE) -> DataFrame:
     """Score and gate outcome per landing batch."""
-    m = quality.quality_metrics(validated_log(spark, folder), by=["batch_id"])
+    m = quality.quality_metrics(validated_log(spark, folder, "batch_id"), by=["batch_id"])
     return quality.gate(m, min_score).select("batch_id", "total_records", "valid_records", "invalid_records",
                                              "quality_score", "passed")
 
 
 def batch_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Validation metrics per six-hour landing window (the unit one scheduled run consumes)."""
-    v = validated_log(spark, folder).withColumn("window_start", run_window(F.col("created_at")))
+    v = validated_log(spark, folder, "created_at").withColumn("window_start", run_window(F.col("created_at")))
     return quality.quality_metrics(v, by=["window_start"]).select(
         "window_start", "total_records", "valid_records", "invalid_records", "quality_score")
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected quotes per landing day and kind of error."""
-    out = quality.reject_reason_counts(validated_log(spark, folder), F.to_date("created_at"))
+    out = quality.reject_reason_counts(validated_log(spark, folder, "created_at"), F.to_date("created_at"))
     return out.select(F.col("_group").alias("landing_date"), "error", "records")
 
 
 def last_quote_per_coin_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per coin and extraction day: the valid quote applied last and how many valid quotes there were."""
-    return layers.last_quote_per_day(typed_quotes(spark, folder))
+    return layers.last_quote_per_day(typed_quotes(spark, folder, "extraction_timestamp"))
 
 
 def latest_state_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Latest typed quote per coin over the whole landing log."""
-    latest = layers.latest_quotes(typed_quotes(spark, folder), extra=("extraction_timestamp",))
+    latest = layers.latest_quotes(typed_quotes(spark, folder, "extraction_timestamp"), extra=("extraction_timestamp",))
     return latest.select("coin_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank",
                          "ingestion_id", "extraction_timestamp")
 
 
 def history_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Daily snapshots rebuilt from the landing log by extraction day."""
-    snaps = layers.snapshots_from_log(typed_quotes(spark, folder))
+    snaps = layers.snapshots_from_log(typed_quotes(spark, folder, "extraction_timestamp"))
     return snaps.select("coin_id", "snapshot_date", "symbol", "coin_name", "current_price", "market_cap",
                         "market_cap_rank", "ingestion_id")
 
@@ -121,17 +128,11 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_coins_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct coins with a valid quote per extraction day."""
-    return monitoring.approx_coins_per_day(typed_quotes(spark, folder))
-
-
-def rejected_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected quotes with their joined reasons, computed without writing."""
-    return quality.rejected_rows(validated_log(spark, folder))
-
+    return monitoring.approx_coins_per_day(typed_quotes(spark, folder, "extraction_timestamp"))
 
 
 def source_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Valid share per feed source (ranked pages or ticker) and landing day, to tell a bad feed from a bad coin."""
-    v = validated_log(spark, folder).withColumn("landing_date", F.to_date("created_at"))
+    v = validated_log(spark, folder, "source_name", "created_at").withColumn("landing_date", F.to_date("created_at"))
     return quality.quality_metrics(v, by=["source_name", "landing_date"]).select(
         "source_name", "landing_date", "total_records", "valid_records", "invalid_records", "quality_score")

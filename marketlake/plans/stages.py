@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cursors as C
 from marketlake.operators import layers, quality, reports
 from marketlake.operators.merge import insert_missing, upsert
-from marketlake.sources.tables import Warehouse, bronze_bucket, spread
+from marketlake.sources.tables import Warehouse, bronze_bucket
 
 REFRESH_MODES = ("touched_dates", "new_rows")
 
@@ -77,7 +77,7 @@ def quality_stage(wh: Warehouse, now, min_score: float = quality.DEFAULT_MIN_SCO
     pending, hi = _extent(landing)
     if not pending:
         return StageResult("quality", False, cursor, cursor)
-    increment = spread(landing.where(F.col("ingestion_id") <= F.lit(hi)).select("ingestion_id", "payload"))
+    increment = landing.where(F.col("ingestion_id") <= F.lit(hi)).select("ingestion_id", "payload")
     validated = quality.validate(increment).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         in_range = (F.col("ingestion_id") > F.lit(cursor)) & (F.col("ingestion_id") <= F.lit(hi))
@@ -131,8 +131,8 @@ def bronze_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     pending, hi = _extent(staged)
     if not pending:
         return StageResult("bronze", False, cursor, cursor)
-    typed = layers.project_quotes(quality.validate(spread(staged.where(F.col("ingestion_id") <= F.lit(hi))
-                                                          .select("ingestion_id", "payload"))))
+    typed = layers.project_quotes(quality.validate(
+        staged.where(F.col("ingestion_id") <= F.lit(hi)).select("ingestion_id", "payload")))
     incoming = layers.latest_quotes(typed)
     buckets = _touched_values(incoming.select(bronze_bucket(F.col("coin_id"), wh.bronze_buckets).alias("b")), "b")
     target = wh.read("bronze.latest").where(F.col("bucket").isin(buckets))

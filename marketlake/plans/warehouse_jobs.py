@@ -112,10 +112,9 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the February 2025 quotes (latest per coin) into the latest-state table."""
     wh = new_warehouse(spark, folder, "bronze_latest_merge", tables=("bronze",))
-    quotes = typed_quotes(spark, folder)
-    feb = quotes.where((F.col("created_at") >= F.lit("2025-02-01").cast("timestamp_ntz"))
-                       & (F.col("created_at") < F.lit("2025-03-01").cast("timestamp_ntz")))
-    incoming = layers.latest_quotes(feb)
+    february = ((F.col("created_at") >= F.lit("2025-02-01").cast("timestamp_ntz"))
+                & (F.col("created_at") < F.lit("2025-03-01").cast("timestamp_ntz")))
+    incoming = layers.latest_quotes(typed_quotes(spark, folder, where=february))
     merged = layers.merge_latest(wh.read("bronze.latest").drop("bucket"), incoming, RUN_NOW)
     wh.write("bronze.latest", merged.withColumn("bucket", bronze_bucket(F.col("coin_id"), wh.bronze_buckets)))
     return wh.read("bronze.latest").select(*BRONZE_COLUMNS)
@@ -176,6 +175,40 @@ def dominance_refresh_new_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- run audit
+def open_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Add a running row to the run table for every started run it lacks; the added rows."""
+    wh = new_warehouse(spark, folder, "open_runs", tables=("runs",))
+    before = read_input(spark, folder, "run_log")
+    full = audit.with_opened(wh.read("audit.runs"), read_input(spark, folder, "run_events"))
+    wh.write("audit.runs", full)
+    return wh.read("audit.runs").join(before.select("run_id"), "run_id", "left_anti").select(
+        "run_id", "pipeline_name", "start_time", "status", "created_at", "start_date")
+
+
+def _close_runs(spark: SparkSession, folder: str, name: str, outcome: str) -> DataFrame:
+    """Close the runs with this outcome in the run table; their rows as stored."""
+    wh = new_warehouse(spark, folder, name, tables=("runs", "quality"))
+    events = read_input(spark, folder, "run_events")
+    full = audit.with_opened(wh.read("audit.runs"), events)
+    closes = audit.closings(full, events, wh.read("audit.quality")).where(F.col("status") == outcome)
+    wh.write("audit.runs", audit.close_runs(full, closes))
+    ended = audit.latest_end_notices(events).where(F.col("outcome") == outcome)
+    return wh.read("audit.runs").join(ended.select("run_id"), "run_id", "left_semi")
+
+
+def close_runs_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the runs whose latest end notice is a success; their closing values in the run table."""
+    return _close_runs(spark, folder, "close_runs_success", "success").select(
+        "run_id", "end_time", "duration_seconds", "records_extracted", "records_valid", "records_invalid", "status")
+
+
+def close_runs_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the runs whose latest end notice is a failure; their closing values in the run table."""
+    return _close_runs(spark, folder, "close_runs_failure", "failed").select(
+        "run_id", "end_time", "duration_seconds", "records_extracted", "records_valid", "records_invalid", "status",
+        "error_message")
+
+
 def run_audit_close(spark: SparkSession, folder: str) -> DataFrame:
     """Apply start and end notices to the run audit table; the whole rewritten table."""
     wh = new_warehouse(spark, folder, "run_audit_close", tables=("runs", "quality"))

@@ -5,9 +5,9 @@ array. Fetches are grouped by page number and six-hour run window; each group
 lands the elements of its latest usable fetch, and a group without one lands
 nothing and is reported.
 
-Landing ids increase in (window, page, position) order and are stable on
-replay: they are computed from per-group element counts (one row per page
-group) with a prefix sum, never from a global window over the records.
+Landing ids increase in (window, page, position) order. They are computed from
+the number of elements of each page group with a prefix sum, never from a
+global window over the records.
 """
 
 from __future__ import annotations
@@ -79,38 +79,50 @@ def extract_guard(pages: DataFrame) -> DataFrame:
 
 
 def chosen_fetches(pages: DataFrame) -> DataFrame:
-    """The latest usable fetch of every page group, with its group's position among landed groups."""
-    groups = fetch_groups(pages).where(F.col("usable_fetches") > 0)
-    chosen = groups.select("window_start", "page_no", F.col("_latest.page_key").alias("page_key"),
-                           F.col("_latest.source_name").alias("source_name"),
-                           F.col("_latest.requested_at").alias("requested_at"), F.col("_latest.n").alias("n"))
-    # One row per landed page group: a prefix sum over this small table gives each group's id offset.
-    order = Window.orderBy("window_start", "page_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (chosen.withColumn("group_no", F.row_number().over(Window.orderBy("window_start", "page_no")))
-            .withColumn("records_before", F.coalesce(F.sum("n").over(order), F.lit(0)).cast("bigint")))
-
-
-def assign_ids(pages: DataFrame, id_offset: int = 0, batch_offset: int | None = None) -> DataFrame:
-    """Landed records with ``ingestion_id = id_offset + position`` in (window, page, element) order.
-
-    Columns: page_key, element_no, ingestion_id, batch_id (``batch_offset`` +
-    group number, when given), source_name, extraction_timestamp, payload.
+    """The latest usable fetch of every page group, with its number of records ``n``."""
+    return fetch_groups(pages).where(F.col("usable_fetches") > 0).select("window_start", "page_no", "_latest.*")
+
+
+def place_groups(chosen: DataFrame) -> DataFrame:
+    """Add ``group_no`` (from 1) and ``records_before``, counted in (window, page) order.
+
+    Groups are counted within their run window. Only the windows' totals, four rows a day, pass through one task.
     """
-    chosen = chosen_fetches(pages)
-    records = split_records(pages).join(chosen, "page_key")
-    out = records.select(
-        "page_key", "element_no",
-        (F.lit(id_offset).cast("bigint") + F.col("records_before") + F.col("element_no")).alias("ingestion_id"),
-        (F.lit(batch_offset).cast("bigint") + F.col("group_no")).alias("batch_id"),
+    pages = Window.partitionBy("window_start").orderBy("page_no")
+    earlier = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    totals = chosen.groupBy("window_start").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("records"))
+    offsets = totals.select(F.col("window_start").alias("_window"),
+                            F.coalesce(F.sum("groups").over(earlier), F.lit(0)).alias("_groups"),
+                            F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("_records"))
+    placed = (chosen.withColumn("_no", F.row_number().over(pages))
+              .withColumn("_upto", F.sum("n").over(pages.rowsBetween(Window.unboundedPreceding, 0))))
+    return placed.join(offsets, F.col("window_start").eqNullSafe(F.col("_window"))).select(
+        *chosen.columns, (F.col("_groups") + F.col("_no")).alias("group_no"),
+        (F.col("_records") + F.col("_upto") - F.col("n")).alias("records_before"))
+
+
+def fetched_records(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The records of the listed fetches, numbered from each fetch's ``first_id`` in array order.
+
+    ``fetches`` holds page_key, batch_id, first_id, source_name and requested_at; only their bodies are parsed.
+    """
+    listed = fetches.select("page_key", "batch_id", "first_id", "source_name", "requested_at")
+    bodies = pages.join(listed.select("page_key"), "page_key", "left_semi")
+    return split_records(bodies).join(listed, "page_key").select(
+        "page_key", "element_no", (F.col("first_id") + F.col("element_no") - 1).alias("ingestion_id"), "batch_id",
         "source_name", F.col("requested_at").alias("extraction_timestamp"), F.col("record").alias("payload"))
-    return out
 
 
-def land(pages: DataFrame, id_offset: int, batch_offset: int, now) -> DataFrame:
-    """Landing rows for the usable page groups (landing schema, created_at = now)."""
-    rows = assign_ids(pages, id_offset, batch_offset)
-    return rows.select("ingestion_id", "batch_id", "source_name", "extraction_timestamp", "payload",
-                       F.lit(now).cast("timestamp_ntz").alias("created_at"))
+def with_ids(chosen: DataFrame, id_offset: int = 0, batch_offset: int = 0) -> DataFrame:
+    """Give each fetch its batch id and the id of its first record, counted on from the offsets."""
+    placed = place_groups(chosen)
+    return placed.select(*chosen.columns, (F.lit(batch_offset) + F.col("group_no")).cast("bigint").alias("batch_id"),
+                         (F.lit(id_offset) + F.col("records_before") + 1).cast("bigint").alias("first_id"))
+
+
+def assign_ids(pages: DataFrame, id_offset: int = 0, batch_offset: int = 0) -> DataFrame:
+    """Records with ``ingestion_id = id_offset + position`` in (window, page, element) order."""
+    return fetched_records(pages, with_ids(chosen_fetches(pages), id_offset, batch_offset))
 
 
 def require_rows(df: DataFrame, what: str = "the feed read") -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas, the input tables and the layered warehouse.
 
 The warehouse keeps seven layers (landing, staging, rejected, bronze, silver,
-gold, audit) and eleven typed Parquet tables under one root folder. Nothing is
+gold, audit) and twelve typed Parquet tables under one root folder. Nothing is
 inferred: every read applies the declared schema, and a table that has not
 been written yet reads as an empty DataFrame of that schema.
 
@@ -10,8 +10,9 @@ partitioned and rewritten one touched partition at a time with dynamic
 partition overwrite: silver and gold by snapshot date, bronze by a hash
 bucket of ``coin_id``, cursors by stage and runs by start date. Append-only
 tables (staging, rejects, quality metrics) are written once per key and
-pruned by their id range when a write checks for existing keys; landing is
-written per batch, so a replayed batch replaces itself.
+pruned by their id range when a write checks for existing keys. Landing is
+append-only too, with one folder per extraction day; the table of landed
+fetches says which ids belong to which fetch.
 """
 
 from __future__ import annotations
@@ -75,22 +76,6 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    JSON validation is CPU-bound per row; a log stored in a few large row
-    groups would otherwise be parsed by a few tasks. A scan that already has
-    enough splits, as any large log does, is returned unchanged.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= target:
-            return df
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(target)
-
-
 # ------------------------------------------------------------- warehouse tables
 @dataclass(frozen=True)
 class TableSpec:
@@ -100,6 +85,8 @@ class TableSpec:
     keys: tuple
     partition_by: tuple = ()
     mode: str = "merge"  # "merge": rewritten by partition; "append": once per key; "latest": the last row per key counts
+    latest_by: tuple = ()  # the columns whose highest values mark the last row of a key
+    day_of: str | None = None  # a timestamp whose day names the row's folder, in place of partition_by
 
     @property
     def qualified(self) -> str:
@@ -110,7 +97,10 @@ LAYERS = ("landing", "staging", "rejected", "bronze", "silver", "gold", "audit")
 
 TABLES = {
     "landing.raw": TableSpec("landing", "raw", INPUT_SCHEMAS["quote_log"], ("ingestion_id",),
-                             ("batch_id",)),
+                             (), "append", day_of="extraction_timestamp"),
+    "landing.fetches": TableSpec("landing", "fetches", schema(
+        ("window_start", NTZ), ("page_no", INT), ("page_key", LONG), ("source_name", STR), ("requested_at", NTZ),
+        ("n", LONG), ("batch_id", LONG), ("first_id", LONG)), ("window_start", "page_no"), (), "latest", ("batch_id",)),
     "staging.valid": TableSpec("staging", "valid", schema(("ingestion_id", LONG), ("payload", STR),
                                                           ("created_at", TS)), ("ingestion_id",), (), "append"),
     "rejected.records": TableSpec("rejected", "records", schema(("ingestion_id", LONG), ("source_payload", STR),
@@ -135,10 +125,14 @@ TABLES = {
         ("generated_at", TS)), ("coin_id", "snapshot_date"), ("snapshot_date",)),
     "audit.cursors": TableSpec("audit", "cursors", INPUT_SCHEMAS["stage_cursors"], ("pipeline_name",),
                                ("pipeline_name",)),
-    "audit.quality": TableSpec("audit", "quality", INPUT_SCHEMAS["quality_log"], ("from_id",), (), "latest"),
+    "audit.quality": TableSpec("audit", "quality", INPUT_SCHEMAS["quality_log"], ("from_id",), (), "latest",
+                               ("created_at", "total_records")),
     "audit.runs": TableSpec("audit", "runs", INPUT_SCHEMAS["run_log"], ("run_id",), ("start_date",)),
 }
 
+# Folder column of the tables that keep one folder per day.
+DAY = "day"
+
 # Hash buckets of the latest-state table; a merge rewrites only the buckets it touches.
 DEFAULT_BRONZE_BUCKETS = 64
 
@@ -193,24 +187,42 @@ class Warehouse:
         for extra in parts[1:]:
             out = out.unionByName(extra)
         if spec.mode == "latest":
-            out = last_per_key(out, spec.keys, F.struct("created_at", "total_records"), cols).select(*cols)
+            out = last_per_key(out, spec.keys, F.struct(*spec.latest_by), cols).select(*cols)
         return out
 
+    def stored(self, table: str) -> DataFrame:
+        """Every row the warehouse itself wrote to a table, earlier versions and the folder's day included."""
+        spec = TABLES[table]
+        fields = [*spec.schema.fields, *([T.StructField(DAY, DATE)] if spec.day_of else [])]
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame([], T.StructType(fields))
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(table))
+
     def write(self, table: str, df: DataFrame) -> None:
         """Append (append and latest tables) or replace the partitions present in ``df`` (merge tables)."""
         if TABLES[table].mode == "merge":
-            self._writer(table, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+            self.replace(table, df)
         else:
             self.append(table, df)
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for and leave the others."""
+        self._writer(table, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to any table and leave those that it holds as they are."""
         self._writer(table, df).mode("append").parquet(self.path(table))
 
     def _writer(self, table: str, df: DataFrame) -> DataFrameWriter:
         spec = TABLES[table]
-        writer = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).write
-        return writer.partitionBy(*spec.partition_by) if spec.partition_by else writer
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        folders = spec.partition_by
+        if spec.day_of:
+            rows, folders = rows.withColumn(DAY, F.to_date(spec.day_of)), (DAY,)
+        if not folders:
+            return rows.write
+        # Gathers each folder's rows first, so that files follow the data's size; large folders stay split.
+        return rows.hint("rebalance", *folders).write.partitionBy(*folders)
 
     def attach(self, table: str, path: str) -> None:
         self.extra_reads.setdefault(table, []).append(path)
@@ -259,7 +271,7 @@ class Warehouse:
         for name, spec in TABLES.items():
             rows.append((spec.layer, spec.name, ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                                           for f in spec.schema.fields),
-                         ", ".join(spec.keys), ", ".join(spec.partition_by) or None, spec.mode))
+                         ", ".join(spec.keys), ", ".join(spec.partition_by) or (DAY if spec.day_of else None), spec.mode))
             if not self._exists(self.path(name)):
                 self.write(name, self.empty(name))
         out = self.spark.createDataFrame(rows, "layer string, table_name string, columns string, "

@@ -1,4 +1,4 @@
-"""Streaming jobs over the given tables: the landing log is replayed into a file stream source."""
+"""Streaming jobs over the given tables, which are read as file streams."""
 
 from __future__ import annotations
 
@@ -7,27 +7,18 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import run as RUN
 from marketlake.session import work_dir
-from marketlake.sources.tables import Warehouse, read_input
-from marketlake.sources.tables import input_path
+from marketlake.sources.tables import Warehouse, input_path
 from marketlake.streaming import landing as L
 from marketlake.streaming import pages as SP
 
-# Micro-batches the landing log is cut into when it is replayed as a stream.
-STREAM_CHUNKS = 3
 LATEST_COLUMNS = ("coin_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "ingestion_id")
 
 
-def _source(spark: SparkSession, folder: str, root: str, chunks: int = STREAM_CHUNKS) -> str:
-    path = f"{root}/source"
-    L.split_source(read_input(spark, folder, "quote_log"), path, "ingestion_id", chunks)
-    return path
-
-
 def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-state table kept current from the landing stream, started from the given latest state."""
     root = work_dir(spark, "stream_latest_state")
     wh = Warehouse.from_tables(spark, f"{root}/warehouse", folder, tables=("bronze",))
-    L.latest_state_stream(wh, _source(spark, folder, root), f"{root}/checkpoint")
+    L.latest_state_stream(wh, L.table_files(folder, "quote_log"), f"{root}/checkpoint")
     return wh.read("bronze.latest").select(*LATEST_COLUMNS)
 
 
@@ -35,7 +26,7 @@ def stream_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-window validation metrics kept current from the landing stream."""
     root = work_dir(spark, "stream_quality_metrics")
     table = f"{root}/window_metrics"
-    L.window_metrics_stream(spark, _source(spark, folder, root), f"{root}/checkpoint", table)
+    L.window_metrics_stream(spark, L.table_files(folder, "quote_log"), f"{root}/checkpoint", table)
     return spark.read.parquet(table).select(*L.METRICS_COLUMNS)
 
 
@@ -55,7 +46,7 @@ def stream_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every stage per micro-batch of the landing stream; the latest-state table after draining."""
     root = work_dir(spark, "stream_landing_runs")
     wh = _stream_warehouse(spark, folder, root)
-    L.run_landing_stream(wh, _source(spark, folder, root), f"{root}/checkpoint")
+    L.run_landing_stream(wh, L.table_files(folder, "quote_log"), f"{root}/checkpoint")
     _closing_run(wh)
     return wh.read("bronze.latest").select(*LATEST_COLUMNS)
 
@@ -64,7 +55,7 @@ def stream_restart_checkpoint(spark: SparkSession, folder: str, stop_at: str = "
     """Stop the landing stream between a write and the next, restart from its checkpoint, drain."""
     root = work_dir(spark, "stream_restart_checkpoint")
     wh = _stream_warehouse(spark, folder, root)
-    L.run_landing_stream_with_restart(wh, _source(spark, folder, root), f"{root}/checkpoint", stop_at)
+    L.run_landing_stream_with_restart(wh, L.table_files(folder, "quote_log"), f"{root}/checkpoint", stop_at)
     _closing_run(wh)
     return wh.read("bronze.latest").select(*LATEST_COLUMNS)
 
@@ -74,8 +65,5 @@ def stream_page_landing(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "stream_page_landing")
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.attach("landing.raw", input_path(folder, "quote_log"))
-    source = f"{root}/source"
-    L.split_source(read_input(spark, folder, "feed_pages"), source, "page_key", STREAM_CHUNKS)
-    SP.page_landing_stream(wh, source, root)
-    own = Warehouse(spark, wh.root)
-    return own.read("landing.raw").select("ingestion_id", "source_name", "extraction_timestamp", "payload")
+    SP.page_landing_stream(wh, L.table_files(folder, "feed_pages"), f"{root}/checkpoint")
+    return wh.stored("landing.raw").select("ingestion_id", "source_name", "extraction_timestamp", "payload")

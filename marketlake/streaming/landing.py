@@ -9,8 +9,8 @@
 
 State lives in the warehouse tables and in the query checkpoint, so
 ``foreachBatch`` needs no state store of its own. Micro-batches are
-delivered at least once; every write they make is idempotent (landing per
-batch partition, staging and rejects per id, metrics per key, cursors
+delivered at least once; every write they make is idempotent (landing,
+staging and rejects per id, metrics per key, cursors
 forward only), so a batch replayed after a stop changes nothing twice. No
 event-time watermark is used: a late record is processed in the run that
 consumes it, as in the batch runs.
@@ -22,7 +22,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 
 from marketlake.functions.clock import run_window
 from marketlake.operators import layers, quality
@@ -34,24 +34,35 @@ from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse, bronze_bucket
 log = logging.getLogger(__name__)
 
 
-def landing_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """The landing log as a file stream with its declared schema, oldest files first."""
-    return (spark.readStream.schema(INPUT_SCHEMAS["quote_log"])
-            .option("maxFilesPerTrigger", max_files).parquet(source))
+def table_files(folder: str, name: str) -> str:
+    """The path of a Parquet table for a file stream, whether the table is one file or a folder of files."""
+    # A stream takes a single file only through a pattern; this one matches the table's own name and no other.
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def _drain(query) -> None:
+def file_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Files of an input table as a stream with the declared schema, oldest files first.
+
+    Each micro-batch takes ``max_files`` files, by default all that have arrived.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
+
+
+def drain(query: StreamingQuery) -> None:
+    """Wait until a stream has taken in everything that was there, and raise what stopped it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.RunConfig | None = None,
-                       stop_hook=None, max_files: int = 1) -> list:
+                       stop_hook=None, max_files: int | None = None) -> list:
     """Land and fully process every micro-batch of the landing stream until it is drained.
 
-    The rows of each micro-batch that the landing table lacks are added to it, then one audited run consumes it with ``now`` =
-    the batch's latest landing time. A failed quality gate is recorded by
+    The rows of each micro-batch that the landing table lacks are added to it, then one audited run consumes it with
+    ``now`` = the batch's latest landing time. Stages read above their cursors, so files must arrive in id order;
+    files of one micro-batch may hold ids in any order. A failed quality gate is recorded by
     the run and does not stop the stream; the held-back rows are merged by
     the next run. ``stop_hook(step)`` may raise to simulate a stop.
     """
@@ -68,24 +79,24 @@ def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.
             stop_hook(f"batch{batch_id}:landed")
         results.append(RUN.run_increment(wh, now, config, stop_hook=stop_hook))
 
-    query = (landing_stream(wh.spark, source, max_files).writeStream.foreachBatch(per_batch)
+    query = (file_stream(wh.spark, source, "quote_log", max_files).writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(query)
+    drain(query)
     return results
 
 
 def run_landing_stream_with_restart(wh: Warehouse, source: str, checkpoint: str, stop_at: str,
-                                    config: RUN.RunConfig | None = None) -> list:
+                                    config: RUN.RunConfig | None = None, max_files: int | None = None) -> list:
     """Run the stream, stop it at ``stop_at``, then restart it from the same checkpoint and drain."""
     def stop(step: str) -> None:
         if step == stop_at:
             raise StageStop(step)
 
     try:
-        run_landing_stream(wh, source, checkpoint, config, stop_hook=stop)
+        run_landing_stream(wh, source, checkpoint, config, stop_hook=stop, max_files=max_files)
     except (StreamingQueryException, StageStop) as exc:
         log.info("landing stream stopped: %s", str(exc).splitlines()[0])
-    return run_landing_stream(wh, source, checkpoint, config)
+    return run_landing_stream(wh, source, checkpoint, config, max_files=max_files)
 
 
 def merge_latest_forward(bronze: DataFrame, incoming: DataFrame, now) -> DataFrame:
@@ -99,7 +110,7 @@ def merge_latest_forward(bronze: DataFrame, incoming: DataFrame, now) -> DataFra
     return layers.merge_latest(bronze, guarded.drop("_old"), now)
 
 
-def latest_state_stream(wh: Warehouse, source: str, checkpoint: str, max_files: int = 1) -> None:
+def latest_state_stream(wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None) -> None:
     """Validate each micro-batch and upsert its latest valid quote per coin into the latest-state table."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         now = batch.agg(F.max("created_at")).first()[0]
@@ -113,23 +124,23 @@ def latest_state_stream(wh: Warehouse, source: str, checkpoint: str, max_files:
         merged = merge_latest_forward(target, incoming, now)
         wh.write("bronze.latest", merged.withColumn("bucket", bronze_bucket(F.col("coin_id"), wh.bronze_buckets)))
 
-    query = (landing_stream(wh.spark, source, max_files).writeStream.foreachBatch(per_batch)
+    query = (file_stream(wh.spark, source, "quote_log", max_files).writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(query)
+    drain(query)
 
 
 METRICS_COLUMNS = ("window_start", "total_records", "valid_records", "invalid_records", "quality_score")
 
 
 def window_metrics_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
-                          max_files: int = 1) -> None:
+                          max_files: int | None = None) -> None:
     """Per six-hour landing window: running validation counts, upserted into ``table`` per micro-batch.
 
     The counts are a stateful streaming aggregation (update mode), so a
     window split across micro-batches accumulates in the checkpointed state
     and each batch rewrites only the windows it changed.
     """
-    v = quality.validate(landing_stream(spark, source, max_files).select("ingestion_id", "payload", "created_at"))
+    v = quality.validate(file_stream(spark, source, "quote_log", max_files).select("ingestion_id", "payload", "created_at"))
     counts = (v.withColumn("window_start", run_window(F.col("created_at")))
               .groupBy("window_start")
               .agg(F.count(F.lit(1)).alias("total_records"), F.count_if("is_valid").alias("valid_records")))
@@ -151,35 +162,4 @@ def window_metrics_stream(spark: SparkSession, source: str, checkpoint: str, tab
 
     query = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(query)
-
-
-# Upper bound on the rows of one stream-source file, so that each range fits one task.
-ROWS_PER_CHUNK = 2_000_000
-
-
-def split_source(df: DataFrame, path: str, order_col: str, chunks: int,
-                 rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
-    """Write ``df`` as files of consecutive ``order_col`` ranges, in order, for a file stream.
-
-    At least ``chunks`` ranges are written, more when needed to keep each
-    range under ``rows_per_chunk`` rows. Range bounds come from approximate
-    quantiles (one number per range on the driver). Each range is written by
-    its own job after the previous one, so file modification times follow
-    ``order_col`` and a stream with ``maxFilesPerTrigger=1`` delivers the rows
-    in order.
-    """
-    chunks = max(chunks, -(-df.count() // rows_per_chunk))
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.0001))) if probs else []
-    edges = [None, *bounds, None]
-    written = 0
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col(order_col) <= F.lit(hi))
-        part.coalesce(1).sortWithinPartitions(order_col).write.mode("append").parquet(path)
-        written += 1
-    return written
+    drain(query)

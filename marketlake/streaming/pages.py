@@ -1,92 +1,27 @@
 """Landing feed responses continuously as they arrive as files.
 
-Fetches of one page group (page number and six-hour window) may arrive in
-different micro-batches, and a later fetch can replace the one landed
-before. Each micro-batch therefore:
-
-1. adds its fetches to a fetched-pages table (once per ``page_key``);
-2. picks, for every page group it touched, the latest usable fetch among
-   all fetches seen so far;
-3. (re)lands the groups whose chosen fetch changed under the group's own
-   batch id, so the new rows replace the old ones in the landing table;
-4. records each group's chosen fetch and batch id in a group registry.
-
-A replayed micro-batch finds its groups already registered with the same
-fetch and writes nothing new. The landing table is partitioned by batch.
+Fetches of one page group may arrive in different micro-batches. Each
+micro-batch is landed like a batch of pages (:mod:`marketlake.plans.landing`):
+a later fetch replaces the one landed before, an older one changes nothing, and
+a micro-batch delivered again after a stop finds its ids and adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import run_window
-from marketlake.sources import pages as P
-from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse
-
-REGISTRY_SCHEMA = "window_start timestamp_ntz, page_no int, page_key bigint, batch_id bigint"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # not written yet
-        return spark.createDataFrame([], schema)
-
-
-def land_page_batch(wh: Warehouse, batch: DataFrame, fetched_path: str, registry_path: str, now) -> None:
-    spark = wh.spark
-    fetched = _read_or_empty(spark, fetched_path, INPUT_SCHEMAS["feed_pages"])
-    new = batch.join(fetched.select("page_key"), "page_key", "left_anti")
-    new.write.mode("append").parquet(fetched_path)
-    fetched = spark.read.schema(INPUT_SCHEMAS["feed_pages"]).parquet(fetched_path)
-
-    touched = batch.select(run_window(F.col("requested_at")).alias("window_start"), "page_no").distinct()
-    group_pages = fetched.withColumn("window_start", run_window(F.col("requested_at"))).join(
-        touched, ["window_start", "page_no"], "left_semi").drop("window_start")
-    chosen = P.chosen_fetches(group_pages).select("window_start", "page_no", "page_key")
-    registry = _read_or_empty(spark, registry_path, REGISTRY_SCHEMA)
-    changed = chosen.join(registry.select("window_start", "page_no", F.col("page_key").alias("_landed"),
-                                          "batch_id"), ["window_start", "page_no"], "left") \
-        .where(F.col("_landed").isNull() | (F.col("_landed") != F.col("page_key")))
-
-    top = wh.read("landing.raw").agg(F.max("ingestion_id").alias("i"), F.max("batch_id").alias("b")).first()
-    reg_top = registry.agg(F.max("batch_id")).first()[0]
-    id_offset = top.i or 0
-    batch_offset = max(top.b or 0, reg_top or 0)
-    assigned = changed.withColumn("batch_id", F.coalesce(
-        F.col("batch_id"), F.lit(batch_offset) + F.row_number().over(
-            Window.partitionBy(F.col("batch_id").isNull()).orderBy("window_start", "page_no")))).cache()
-    if assigned.isEmpty():
-        assigned.unpersist()
-        return
-    to_land = group_pages.join(assigned.select("page_key"), "page_key", "left_semi")
-    rows = P.assign_ids(to_land, id_offset).drop("batch_id").join(
-        assigned.select("page_key", "batch_id"), "page_key")
-    landed = rows.select("ingestion_id", "batch_id", "source_name", "extraction_timestamp", "payload",
-                         F.lit(now).cast("timestamp_ntz").alias("created_at"))
-    wh.write("landing.raw", landed)
-    kept = registry.join(assigned.select("window_start", "page_no"), ["window_start", "page_no"], "left_anti")
-    updated = kept.unionByName(assigned.select("window_start", "page_no", "page_key", "batch_id"))
-    # The registry is read by the plan that rewrites it, so the new version is staged first.
-    updated.write.mode("overwrite").parquet(registry_path + "_next")
-    spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path + "_next").write.mode("overwrite").parquet(registry_path)
-    assigned.unpersist()
-
+from marketlake.plans.landing import land_feed
+from marketlake.sources.tables import Warehouse
+from marketlake.streaming.landing import drain, file_stream
 
-def page_landing_stream(wh: Warehouse, source: str, root: str, max_files: int = 1) -> None:
-    """Land feed responses from a file stream of fetches until the stream is drained."""
-    spark = wh.spark
-    fetched_path, registry_path = f"{root}/fetched", f"{root}/landed_groups"
 
+def page_landing_stream(wh: Warehouse, source: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Land the feed responses of ``source`` until the stream is drained."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         now = batch.agg(F.max("requested_at")).first()[0]
         if now is not None:
-            land_page_batch(wh, batch, fetched_path, registry_path, now)
+            land_feed(wh, batch, now)
 
-    query = (spark.readStream.schema(INPUT_SCHEMAS["feed_pages"]).option("maxFilesPerTrigger", max_files)
-             .parquet(source).writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    drain(file_stream(wh.spark, source, "feed_pages", max_files).writeStream.foreachBatch(per_batch)
+          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

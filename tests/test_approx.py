@@ -11,7 +11,7 @@ from marketlake.plans import log_jobs, report_jobs
 
 def test_coins_per_day_within_three_percent(spark, sf001):
     approx = {r.quote_date: r.coins_estimate for r in log_jobs.approx_coins_per_day(spark, sf001).collect()}
-    exact = {r.quote_date: r.n for r in log_jobs.typed_quotes(spark, sf001)
+    exact = {r.quote_date: r.n for r in log_jobs.typed_quotes(spark, sf001, "extraction_timestamp")
              .groupBy(F.to_date("extraction_timestamp").alias("quote_date"))
              .agg(F.count_distinct("coin_id").alias("n")).collect()}
     assert approx.keys() == exact.keys()
@@ -38,7 +38,7 @@ def test_source_quality_adds_up_to_daily_totals(spark, sf001):
     per_source = log_jobs.source_quality_daily(spark, sf001)
     totals = {r.landing_date: (r.t, r.v) for r in per_source.groupBy("landing_date").agg(
         F.sum("total_records").alias("t"), F.sum("valid_records").alias("v")).collect()}
-    validated = log_jobs.validated_log(spark, sf001).withColumn("landing_date", F.to_date("created_at"))
+    validated = log_jobs.validated_log(spark, sf001, "created_at").withColumn("landing_date", F.to_date("created_at"))
     exact = {r.landing_date: (r.t, r.v) for r in validated.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("t"), F.count_if("is_valid").alias("v")).collect()}
     assert totals == exact

@@ -12,9 +12,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import quality
+from marketlake.operators import cursors, quality
+from marketlake.plans.landing import land_feed, register_fetches, run_feed
+from marketlake.sources import feed
 from marketlake.sources import pages as P
-from marketlake.sources.tables import INPUT_SCHEMAS
+from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse
 
 
 def quote(coin, rank=1):
@@ -70,7 +72,7 @@ def test_ids_follow_window_page_position_and_ignore_partitioning(pages):
 
 
 def test_landing_rows_and_batches(pages):
-    rows = P.land(pages, 100, 9, "2025-03-01 07:00:00").collect()
+    rows = P.assign_ids(pages, 100, 9).collect()
     assert {r.batch_id for r in rows} == {10, 11}
     assert all(r.extraction_timestamp in (T1, T2) for r in rows)
 
@@ -92,14 +94,85 @@ def test_empty_batch_gives_no_metrics_row(spark):
     assert quality.quality_metrics(df.withColumn("k", F.lit(1)), by=["k"]).count() == 0
 
 
-def test_landing_replay_rewrites_its_own_batches(spark, pages, tmp_path):
-    from marketlake.plans.feed_jobs import land_feed
-    from marketlake.sources.tables import Warehouse
+LANDED = ["ingestion_id", "batch_id", "source_name", "extraction_timestamp", "payload"]
 
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+@pytest.fixture()
+def wh(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "wh"))
+
+
+def fetches(spark, *rows):
+    """Successful fetches given as (page_key, requested_at, page_no, coins)."""
+    return spark.createDataFrame([(key, "markets", at, page, 250, 200, 10, json.dumps([quote(c) for c in coins]))
+                                  for key, at, page, coins in rows], INPUT_SCHEMAS["feed_pages"])
+
+
+def landed(wh):
+    return sorted(map(tuple, wh.read("landing.raw").select(*LANDED).collect()))
+
+
+def coins(wh):
+    return {r.ingestion_id: json.loads(r.payload)["id"] for r in wh.read("landing.raw").collect()}
+
+
+def test_landing_the_same_pages_again_changes_nothing(wh, pages):
     first, _ = land_feed(wh, pages, "2025-03-01 07:00:00")
-    once = sorted(map(tuple, first.select("ingestion_id", "batch_id", "payload").collect()))
-    second, failed = land_feed(wh, pages, "2025-03-01 07:05:00")
-    twice = sorted(map(tuple, wh.read("landing.raw").select("ingestion_id", "batch_id", "payload").collect()))
-    assert once == twice
+    once = sorted(map(tuple, first.select(*LANDED).collect()))
+    _, failed = land_feed(wh, pages, "2025-03-01 07:05:00")
+    assert len(once) == 8 and landed(wh) == once
     assert failed.count() == 4
+
+
+def test_pages_fetched_at_one_time_all_land(spark, wh):
+    land_feed(wh, fetches(spark, (1, T0, 1, "ab")), T0)
+    land_feed(wh, fetches(spark, (2, T0, 2, "c")), T0)
+    assert coins(wh) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_an_old_window_landed_again_keeps_its_ids(spark, wh):
+    old, new = fetches(spark, (1, T0, 1, "ab")), fetches(spark, (2, T2, 1, "cd"))
+    for pages in (old, new, old):
+        land_feed(wh, pages, T2)
+    assert coins(wh) == {1: "a", 2: "b", 3: "c", 4: "d"}
+
+
+def test_a_later_fetch_replaces_the_landed_one_and_an_older_does_not(spark, wh):
+    first, later = fetches(spark, (1, T0, 1, "ab"), (2, T0, 2, "x")), fetches(spark, (3, T1, 1, "abc"))
+    for pages in (first, later, first):
+        land_feed(wh, pages, T1)
+    assert coins(wh) == {3: "x", 4: "a", 5: "b", 6: "c"}
+
+
+def test_a_stop_before_the_records_land_is_repaired_by_landing_again(spark, wh):
+    pages = fetches(spark, (1, T0, 1, "ab"))
+    register_fetches(wh, P.chosen_fetches(pages))
+    assert coins(wh) == {}
+    land_feed(wh, fetches(spark, (2, T2, 1, "c")), T2)
+    land_feed(wh, pages, T2)
+    assert coins(wh) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_landing_keeps_one_folder_per_day(spark, wh, tmp_path):
+    day = dt.timedelta(days=1)
+    land_feed(wh, fetches(spark, *[(n, T0 + day * (n % 2), n, "ab") for n in range(20)]), T0)
+    assert len(list((tmp_path / "wh" / "landing" / "raw").glob("day=*"))) == 2
+
+
+def test_a_run_starts_with_the_pages_of_the_feed(spark, wh, tmp_path):
+    wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), T0))
+    for page, names in enumerate(("ab", "c"), start=1):
+        (tmp_path / f"page-{page}.json").write_text(json.dumps([quote(c) for c in names]))
+    feed.register(spark)
+    fetched = spark.read.format("marketfeed").option("url", f"file://{tmp_path}/page-{{page}}.json")
+    now = dt.datetime(2025, 3, 1, 12)
+    # The source stamps every read with its own time, so the pages are fixed before they are landed.
+    fetched.option("pages", "1,2").load().write.parquet(str(tmp_path / "fetched"))
+    result = run_feed(wh, spark.read.parquet(str(tmp_path / "fetched")), now)
+    assert result.status == "success"
+    assert {r.coin_id for r in wh.read("bronze.latest").collect()} == {"a", "b", "c"}
+
+
+def test_a_run_fails_when_no_page_is_usable(wh, pages):
+    with pytest.raises(RuntimeError, match="no usable records"):
+        run_feed(wh, pages.where("page_no > 1"), "2025-03-01 12:00:00")

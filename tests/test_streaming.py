@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cursors, layers
 from marketlake.plans import feed_jobs, log_jobs
+from marketlake.plans.landing import land_feed
 from marketlake.sources.tables import Warehouse, read_input
 from marketlake.streaming import jobs as stream_jobs
 from marketlake.streaming.landing import run_landing_stream
+from marketlake.streaming.pages import page_landing_stream
 
 LATEST = ["coin_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "ingestion_id"]
 
@@ -47,6 +49,17 @@ def test_stream_page_landing_equals_batch_landing(spark, sf001):
     assert len({r.ingestion_id for r in stream}) == len(stream)
 
 
+def test_page_landing_does_not_depend_on_the_micro_batches(spark, sf001, tmp_path):
+    fetched = read_input(spark, sf001, "feed_pages")
+    for part in range(3):
+        fetched.where(F.col("page_key") % 3 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "pages"))
+    cut, whole = Warehouse(spark, str(tmp_path / "cut")), Warehouse(spark, str(tmp_path / "whole"))
+    page_landing_stream(cut, str(tmp_path / "pages"), str(tmp_path / "state"), max_files=1)
+    land_feed(whole, fetched, "2025-03-08 00:00:00")
+    columns = ["source_name", "extraction_timestamp", "payload"]
+    assert rows(cut.read("landing.raw"), columns) == rows(whole.read("landing.raw"), columns)
+
+
 def test_restarted_stream_equals_uninterrupted(spark, sf001):
     plain = stream_jobs.stream_landing_runs(spark, sf001)
     restarted = stream_jobs.stream_restart_checkpoint(spark, sf001)
@@ -63,7 +76,7 @@ def test_batch_split_across_micro_batches_lands_whole(spark, sf0001, tmp_path):
         few.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), "2025-01-01 00:00:00"))
-    run_landing_stream(wh, str(tmp_path / "log"), str(tmp_path / "state"))
+    run_landing_stream(wh, str(tmp_path / "log"), str(tmp_path / "state"), max_files=1)
     assert rows(wh.read("landing.raw"), ["ingestion_id"]) == rows(few, ["ingestion_id"])
 
 
