@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import run_window
@@ -21,6 +21,11 @@ def project_quotes(validated: DataFrame, extra: tuple = ()) -> DataFrame:
     return validated.where(F.col("is_valid")).select("ingestion_id", *QUOTE_COLUMNS, *extra)
 
 
+def staged_quotes(validated: DataFrame, created_at: Column) -> DataFrame:
+    """Rows for the staging table: each valid payload with its typed columns, so that no later stage parses it."""
+    return project_quotes(validated, extra=("payload", created_at.cast("timestamp").alias("created_at")))
+
+
 def latest_quotes(quotes: DataFrame, extra: tuple = ()) -> DataFrame:
     """Per coin, the quote with the highest ingestion id (the one applied last)."""
     cols = ["ingestion_id", *QUOTE_COLUMNS[1:], *extra]

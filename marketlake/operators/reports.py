@@ -96,14 +96,14 @@ def movement_label(current: Column, previous: Column) -> Column:
             .otherwise("neutral"))
 
 
-def performers(silver: DataFrame) -> DataFrame:
-    """The performers report: every snapshot, unsorted and unlimited."""
+def performers(silver: DataFrame, extra: tuple = ()) -> DataFrame:
+    """The performers report: every snapshot, unsorted and unlimited, with the columns named in ``extra``."""
     prev = with_previous_price(silver)
     cur, pp = F.col("current_price"), F.col("previous_price")
     return prev.select(
         "snapshot_date", "coin_id", "symbol", "coin_name", "current_price", "previous_price",
         price_change(cur, pp).alias("price_change"), price_change_pct(cur, pp).alias("price_change_pct"),
-        "market_cap_rank", movement_label(cur, pp).alias("performance_label"))
+        "market_cap_rank", movement_label(cur, pp).alias("performance_label"), *extra)
 
 
 def with_market_total(silver: DataFrame, totals_from: DataFrame | None = None) -> DataFrame:

@@ -82,8 +82,7 @@ def quality_stage(wh: Warehouse, now, min_score: float = quality.DEFAULT_MIN_SCO
     try:
         in_range = (F.col("ingestion_id") > F.lit(cursor)) & (F.col("ingestion_id") <= F.lit(hi))
         now_ts = F.lit(now).cast("timestamp_ntz")
-        staged = validated.where(F.col("is_valid")).select(
-            "ingestion_id", "payload", now_ts.cast("timestamp").alias("created_at"))
+        staged = layers.staged_quotes(validated, now_ts)
         wh.write("staging.valid", insert_missing(wh.read("staging.valid").where(in_range), staged, ["ingestion_id"]))
         _checkpoint(stop_hook, "quality:staging")
         rejects = quality.rejected_rows(validated, now)
@@ -131,9 +130,7 @@ def bronze_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     pending, hi = _extent(staged)
     if not pending:
         return StageResult("bronze", False, cursor, cursor)
-    typed = layers.project_quotes(quality.validate(
-        staged.where(F.col("ingestion_id") <= F.lit(hi)).select("ingestion_id", "payload")))
-    incoming = layers.latest_quotes(typed)
+    incoming = layers.latest_quotes(staged.where(F.col("ingestion_id") <= F.lit(hi)))
     buckets = _touched_values(incoming.select(bronze_bucket(F.col("coin_id"), wh.bronze_buckets).alias("b")), "b")
     target = wh.read("bronze.latest").where(F.col("bucket").isin(buckets))
     merged = layers.merge_latest(target.drop("bucket"), incoming, now)
@@ -189,12 +186,7 @@ def upsert_report_rows(wh: Warehouse, table: str, rows: DataFrame, keys, update)
 
 
 # ---------------------------------------------------------------------- gold
-def _upsert_report(wh: Warehouse, table: str, rows: DataFrame, dates: list, keys, update) -> None:
-    target = wh.read(table).where(F.col("snapshot_date").isin(dates))
-    wh.write(table, upsert(target, rows, keys, update))
-
-
-def refresh_summary(wh: Warehouse, silver: DataFrame, dates: list, now, rows: DataFrame | None = None) -> DataFrame:
+def refresh_summary(silver: DataFrame, dates: list, now, rows: DataFrame | None = None) -> DataFrame:
     """Summary rows for ``dates``; measures over ``rows`` (default all of the day), leader over all of silver."""
     day_rows = silver.where(F.col("snapshot_date").isin(dates))
     basis = rows if rows is not None else day_rows
@@ -215,20 +207,27 @@ def refresh_performers(silver: DataFrame, touched: DataFrame, now, include_next:
     coins (a semi join restricts the window input to those coins).
     """
     keys = touched.select("coin_id", "snapshot_date").distinct().withColumn("_touched", F.lit(True))
-    coins = touched.select("coin_id").distinct()
-    history = silver.join(coins, "coin_id", "left_semi")
-    marked = history.join(keys, ["coin_id", "snapshot_date"], "left")
-    perf = reports.performers(history)
-    w = Window.partitionBy("coin_id").orderBy("snapshot_date")
-    marks = (marked.select("coin_id", "snapshot_date", F.coalesce(F.col("_touched"), F.lit(False)).alias("_t"))
-             .withColumn("_prev_t", F.coalesce(F.lag("_t").over(w), F.lit(False))))
-    chosen = marks.where(F.col("_t") | (F.col("_prev_t") if include_next else F.lit(False)))
-    out = perf.join(chosen.select("coin_id", "snapshot_date"), ["coin_id", "snapshot_date"], "left_semi")
+    history = silver.join(touched.select("coin_id").distinct(), "coin_id", "left_semi")
+    days = Window.partitionBy("coin_id").orderBy("snapshot_date")
+    marked = history.join(keys, ["coin_id", "snapshot_date"], "left").withColumn(
+        "_refresh", F.col("_touched").isNotNull() | (F.lag("_touched").over(days).isNotNull() & F.lit(include_next)))
+    out = reports.performers(marked, extra=("_refresh",)).where("_refresh").drop("_refresh")
     return out.withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
 
 
-def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=None) -> StageResult:
-    """Refresh the three reports for the snapshot days touched since the gold cursor."""
+@dataclass
+class GoldIncrement:
+    """The snapshots changed since the gold cursor: their days and, where only new rows count, these rows."""
+    silver: DataFrame
+    from_id: int
+    to_id: int | None = None
+    pending: int = 0
+    dates: list = field(default_factory=list)
+    new_rows: DataFrame | None = None
+
+
+def gold_increment(wh: Warehouse, refresh: str = "touched_dates") -> GoldIncrement:
+    """Find what the reports have to take in."""
     if refresh not in REFRESH_MODES:
         raise ValueError(f"refresh must be one of {REFRESH_MODES}")
     cursor = C.get_cursor(wh.read("audit.cursors"), "gold")
@@ -237,35 +236,44 @@ def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=Non
     new = C.above(silver, cursor, id_col)
     pending, hi = _extent(new, id_col)
     if not pending:
-        return StageResult("gold", False, cursor, cursor)
+        return GoldIncrement(silver, cursor)
     new = new.where(F.col(id_col) <= F.lit(hi))
     dates = _touched_values(new.select("snapshot_date"), "snapshot_date")
-    written = {}
-    if refresh == "touched_dates":
-        summary = refresh_summary(wh, silver, dates, now)
-        dominance = refresh_dominance(silver, dates, now)
-        touched_rows = silver.where(F.col("snapshot_date").isin(dates))
-        perf = refresh_performers(silver, touched_rows, now)
+    return GoldIncrement(silver, cursor, hi, pending, dates, new if refresh == "new_rows" else None)
+
+
+def refresh_report(wh: Warehouse, report: str, increment: GoldIncrement, now) -> None:
+    """Bring one of the three reports up to date with an increment."""
+    silver, dates, new = increment.silver, increment.dates, increment.new_rows
+    if report == "summary":
+        rows = refresh_summary(silver, dates, now, rows=new)
+        keys, update = ["snapshot_date"], [c for c in rows.columns if c != "snapshot_date"]
+    elif report == "dominance":
+        rows = refresh_dominance(silver, dates, now, rows=new)
+        keys, update = ["coin_id", "snapshot_date"], DOMINANCE_UPDATE
     else:
-        summary = refresh_summary(wh, silver, dates, now, rows=new)
-        dominance = refresh_dominance(silver, dates, now, rows=new)
-        perf = reports.performers(silver).join(new.select("coin_id", "snapshot_date"),
-                                               ["coin_id", "snapshot_date"], "left_semi")
-        perf = perf.withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
-    _upsert_report(wh, "gold.summary", summary, dates, ["snapshot_date"],
-                   [c for c in summary.columns if c != "snapshot_date"])
-    written["summary"] = summary
-    _checkpoint(stop_hook, "gold:summary")
-    perf_dates = _touched_values(perf.select("snapshot_date"), "snapshot_date")
-    _upsert_report(wh, "gold.performers", perf, perf_dates, ["coin_id", "snapshot_date"], PERFORMERS_UPDATE)
-    written["performers"] = perf
-    _checkpoint(stop_hook, "gold:performers")
-    _upsert_report(wh, "gold.dominance", dominance, dates, ["coin_id", "snapshot_date"], DOMINANCE_UPDATE)
-    written["dominance"] = dominance
-    _checkpoint(stop_hook, "gold:dominance")
-    _advance(wh, "gold", hi, now)
+        touched = silver.where(F.col("snapshot_date").isin(dates)) if new is None else new
+        rows = refresh_performers(silver, touched, now, include_next=new is None)
+        keys, update = ["coin_id", "snapshot_date"], PERFORMERS_UPDATE
+    # The rows are used twice, to find the days that they fall in and to merge them.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upsert_report_rows(wh, f"gold.{report}", rows, keys, update)
+    finally:
+        rows.unpersist()
+
+
+def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=None) -> StageResult:
+    """Refresh the three reports for the snapshot days touched since the gold cursor."""
+    increment = gold_increment(wh, refresh)
+    if not increment.pending:
+        return StageResult("gold", False, increment.from_id, increment.from_id)
+    for report in ("summary", "performers", "dominance"):
+        refresh_report(wh, report, increment, now)
+        _checkpoint(stop_hook, f"gold:{report}")
+    _advance(wh, "gold", increment.to_id, now)
     _checkpoint(stop_hook, "gold:cursor")
-    return StageResult("gold", True, cursor, hi, pending, {"dates": dates, "perf_dates": perf_dates})
+    return StageResult("gold", True, increment.from_id, increment.to_id, increment.pending, {"dates": increment.dates})
 
 
 def gold_written(wh: Warehouse, result: StageResult, now) -> DataFrame:

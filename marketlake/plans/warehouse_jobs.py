@@ -15,9 +15,9 @@ from marketlake.operators import audit, cursors as C, layers, quality, reports
 from marketlake.operators.merge import insert_missing
 from marketlake.plans import run as RUN
 from marketlake.plans import stages as S
-from marketlake.plans.log_jobs import history_snapshots, typed_quotes
+from marketlake.plans.log_jobs import history_snapshots, typed_quotes, validated_log
 from marketlake.session import work_dir
-from marketlake.sources.tables import Warehouse, bronze_bucket, read_input
+from marketlake.sources.tables import Warehouse, bronze_bucket, input_path, read_input
 
 # Clock of the warehouse jobs: the first scheduled run after the landed history.
 RUN_NOW = "2025-03-01 00:00:00"
@@ -83,17 +83,15 @@ def caught_up_stages(spark: SparkSession, folder: str) -> DataFrame:
 def valid_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the valid landed quotes to staging keyed by ingestion id; the staged rows."""
     wh = Warehouse.create(spark, work_dir(spark, "valid_records"))
-    staged = quality.valid_rows(quality.validate(read_input(spark, folder, "quote_log")))
-    wh.write("staging.valid", insert_missing(wh.read("staging.valid"), staged.select(
-        "ingestion_id", "payload", F.col("created_at").cast("timestamp").alias("created_at")), ["ingestion_id"]))
+    staged = layers.staged_quotes(validated_log(spark, folder, "created_at"), F.col("created_at"))
+    wh.write("staging.valid", insert_missing(wh.read("staging.valid"), staged, ["ingestion_id"]))
     return wh.read("staging.valid").select("ingestion_id", "payload")
 
 
 def staging_insert_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the valid quotes into an empty staging table twice; each id is stored once."""
     wh = Warehouse.create(spark, work_dir(spark, "staging_insert_missing"))
-    staged = quality.valid_rows(quality.validate(read_input(spark, folder, "quote_log"))).select(
-        "ingestion_id", "payload", F.col("created_at").cast("timestamp").alias("created_at"))
+    staged = layers.staged_quotes(validated_log(spark, folder, "created_at"), F.col("created_at"))
     for _ in range(2):
         wh.write("staging.valid", insert_missing(wh.read("staging.valid"), staged, ["ingestion_id"]))
     return wh.read("staging.valid").select("ingestion_id", "payload")
@@ -135,43 +133,45 @@ def silver_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- gold refresh
-def _gold_refresh(spark: SparkSession, folder: str, name: str, refresh: str):
-    wh = new_warehouse(spark, folder, name, tables=("silver", "cursors"))
-    result = S.gold_stage(wh, RUN_NOW, refresh)
-    return wh, result
+def _refreshed(spark: SparkSession, folder: str, report: str, refresh: str = "touched_dates") -> DataFrame:
+    """Refresh one report for the days touched since the gold cursor; the report table."""
+    wh = new_warehouse(spark, folder, f"{report}_refresh", tables=("cursors",))
+    wh.attach("silver.daily", input_path(folder, "coin_daily"))
+    increment = S.gold_increment(wh, refresh)
+    if increment.pending:
+        S.refresh_report(wh, report, increment, RUN_NOW)
+    return wh.read(f"gold.{report}")
 
 
 def summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows of every day touched since the gold cursor, each day recomputed in full."""
-    wh, _ = _gold_refresh(spark, folder, "summary_refresh", "touched_dates")
-    return wh.read("gold.summary").select(*reports.SUMMARY_COLUMNS)
+    return _refreshed(spark, folder, "summary").select(*reports.SUMMARY_COLUMNS)
 
 
 def performers_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Performers rows of the touched days and each touched coin's next snapshot."""
-    wh, _ = _gold_refresh(spark, folder, "performers_refresh", "touched_dates")
-    return wh.read("gold.performers").select("snapshot_date", "coin_id", "current_price", "previous_price",
-                                             "price_change", "price_change_pct", "performance_label")
+    return _refreshed(spark, folder, "performers").select(
+        "snapshot_date", "coin_id", "current_price", "previous_price",
+        "price_change", "price_change_pct", "performance_label")
 
 
 def dominance_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Dominance rows of the touched days, with totals over all of each day's coins."""
-    wh, _ = _gold_refresh(spark, folder, "dominance_refresh", "touched_dates")
-    return wh.read("gold.dominance").select("snapshot_date", "coin_id", "market_cap", "total_market_cap",
-                                            "dominance_pct", "market_cap_rank", "market_cap_tier")
+    return _refreshed(spark, folder, "dominance").select(
+        "snapshot_date", "coin_id", "market_cap", "total_market_cap",
+        "dominance_pct", "market_cap_rank", "market_cap_tier")
 
 
 def summary_refresh_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The original refresh mode: summaries over only the rows first inserted after the gold cursor."""
-    wh, _ = _gold_refresh(spark, folder, "summary_refresh_new_rows", "new_rows")
-    return wh.read("gold.summary").select(*reports.SUMMARY_COLUMNS)
+    return _refreshed(spark, folder, "summary", "new_rows").select(*reports.SUMMARY_COLUMNS)
 
 
 def dominance_refresh_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The original dominance refresh: shares among the new snapshot rows of each day alone."""
-    wh, _ = _gold_refresh(spark, folder, "dominance_refresh_new_rows", "new_rows")
-    return wh.read("gold.dominance").select("snapshot_date", "coin_id", "market_cap", "total_market_cap",
-                                            "dominance_pct", "market_cap_tier")
+    return _refreshed(spark, folder, "dominance", "new_rows").select(
+        "snapshot_date", "coin_id", "market_cap", "total_market_cap",
+        "dominance_pct", "market_cap_tier")
 
 
 # ---------------------------------------------------------------- run audit

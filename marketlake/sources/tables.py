@@ -101,8 +101,10 @@ TABLES = {
     "landing.fetches": TableSpec("landing", "fetches", schema(
         ("window_start", NTZ), ("page_no", INT), ("page_key", LONG), ("source_name", STR), ("requested_at", NTZ),
         ("n", LONG), ("batch_id", LONG), ("first_id", LONG)), ("window_start", "page_no"), (), "latest", ("batch_id",)),
-    "staging.valid": TableSpec("staging", "valid", schema(("ingestion_id", LONG), ("payload", STR),
-                                                          ("created_at", TS)), ("ingestion_id",), (), "append"),
+    "staging.valid": TableSpec("staging", "valid", schema(
+        ("ingestion_id", LONG), ("payload", STR), ("coin_id", STR), ("symbol", STR), ("coin_name", STR),
+        ("current_price", PRICE), ("market_cap", CAP), ("market_cap_rank", INT), ("created_at", TS)),
+                               ("ingestion_id",), (), "append"),
     "rejected.records": TableSpec("rejected", "records", schema(("ingestion_id", LONG), ("source_payload", STR),
                                                                 ("rejection_reason", STR), ("rejected_at", NTZ)),
                                   ("ingestion_id",), (), "append"),
