@@ -1,8 +1,8 @@
 """A small causal self-attention model over subword ids, in numpy.
 
-Each id has a cell: the most frequent ones have their own, the others share the last. Counts over the whole training
-corpus say how often each cell follows each other one. The cells fall into classes; attention over the preceding ids,
-whose weights are trained, corrects how likely each class comes next, and the counts tell the ids of a class apart.
+Every id has its own embedding and its own output weights. Attention over the preceding ids gives a hidden state, from
+which a softmax in two steps predicts the next id: first its class, then the id within this class. Ids are numbered by
+falling frequency (their rank), and classes are runs of ranks.
 """
 
 from __future__ import annotations
@@ -14,164 +14,197 @@ import numpy as np
 # Ids scored per window, and ids in it: the first ones only give context.
 STEP = 32
 WINDOW = 48
-CELLS = 2048
-CLASSES = 32
-SHARED = 8
 WIDTH = 16
-HEAD = 16
-# Windows multiplied out at once.
+# Windows multiplied out at once, in scoring and in a step of training.
 BATCH = 128
 
 
-def cell_classes(counts: np.ndarray) -> np.ndarray:
-    """The class of each cell, most frequent first: the first ones alone, the rest in bands of even mass."""
-    alone = CLASSES - SHARED
-    mass = np.cumsum(counts[alone:] + 1e-3)
-    bands = np.minimum(mass / mass[-1] * SHARED, SHARED - 1).astype(int)
-    return np.concatenate([np.arange(alone), alone + bands])
+def class_bounds(counts: np.ndarray) -> np.ndarray:
+    """The first rank of each class, and the number of ranks.
+
+    A class around an id of probability p has about p ** -0.5 members, which makes the expected number of outputs per
+    prediction, classes and members of one class, as small as it can be.
+    """
+    classes = np.cumsum(np.sqrt(counts / counts.sum())).astype(int)
+    return np.append(np.flatnonzero(np.diff(classes, prepend=-1)), len(counts))
 
 
 @dataclass
 class Weights:
-    """Everything that training changes."""
+    """The bounds of the classes and everything that training changes; rows of ``embed`` and ``inner`` are ranks, those of ``outer`` classes."""
 
+    bounds: np.ndarray
     embed: np.ndarray
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
+    own: np.ndarray
     distance: np.ndarray
-    out: np.ndarray
+    outer: np.ndarray
+    inner: np.ndarray
 
     @classmethod
-    def start(cls) -> Weights:
+    def start(cls, counts: np.ndarray) -> Weights:
+        """Weights that predict every id by its frequency alone; ``counts`` are sorted by rank."""
         draw = np.random.default_rng(8)
 
         def normal(*shape: int) -> np.ndarray:
             return draw.standard_normal(shape).astype(np.float32)
 
-        distance = np.zeros(WINDOW, np.float32)
-        distance[1] = 3  # attention starts at the id before the last, which the counts don't see
-        return cls(normal(CELLS + 1, WIDTH) / 2, *(normal(WIDTH, HEAD) / 4 for _ in range(3)), distance,
-                   np.zeros((HEAD, CLASSES), np.float32))
+        bounds = class_bounds(counts)
+        mass = np.add.reduceat(counts, bounds[:-1])
+        # The last weight of each output is added whatever the hidden state.
+        outer, inner = normal(len(mass), WIDTH + 1) / 50, normal(len(counts), WIDTH + 1) / 50
+        outer[:, -1] = np.log(mass / mass.sum())
+        inner[:, -1] = np.log(counts / np.repeat(mass, np.diff(bounds)))
+        # The last embedding stands for what comes before a text.
+        return cls(bounds, normal(len(counts) + 1, WIDTH) / 2, *(normal(WIDTH, WIDTH) / 6 for _ in range(4)),
+                   np.zeros(WINDOW, np.float32), outer, inner)
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.embed, self.query, self.key, self.value, self.distance, self.out]
+        return [self.embed, self.query, self.key, self.value, self.own, self.distance, self.outer, self.inner]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([a.ravel() for a in self.arrays()])
 
-    @classmethod
-    def of(cls, values: np.ndarray) -> Weights:
-        shapes = [a.shape for a in cls.start().arrays()]
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*(v.reshape(s).astype(np.float32) for v, s in zip(np.split(values, cuts), shapes)))
+    def filled(self, values: np.ndarray) -> Weights:
+        """Weights of the same shapes with these values."""
+        cuts = np.cumsum([a.size for a in self.arrays()])[:-1]
+        return Weights(self.bounds, *(v.reshape(a.shape).astype(np.float32) for v, a in zip(np.split(values, cuts), self.arrays())))
 
 
 _BACK = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
 _FUTURE = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
 
 
-def _forward(w: Weights, follow: np.ndarray, windows: np.ndarray) -> tuple:
-    """Unscaled class probabilities' logarithms after each of the last STEP cells, and what the gradient needs."""
+def _attend(w: Weights, windows: np.ndarray) -> tuple:
+    """The hidden state after each of the last STEP ids, and what the gradient needs."""
     x = np.take(w.embed, windows, axis=0)
-    flat = x.reshape(-1, WIDTH)
-    q = (x[:, -STEP:].reshape(-1, WIDTH) @ (w.query * np.float32(HEAD**-0.5))).reshape(len(x), STEP, HEAD)
-    k, v = ((flat @ m).reshape(len(x), WINDOW, HEAD) for m in (w.key, w.value))
-    scores = q @ k.transpose(0, 2, 1)
-    scores += w.distance[np.maximum(_BACK, 0)] + _FUTURE
-    np.minimum(scores, 60, out=scores)
-    np.exp(scores, out=scores)
-    total = scores @ np.ones((WINDOW, 1), np.float32)
-    mixed = ((scores @ v) / total).reshape(-1, HEAD)
-    logits = mixed @ w.out
-    np.clip(logits, -40, 40, out=logits)
-    logits += np.take(follow, windows[:, -STEP:].ravel(), axis=0)
-    return x, q, k, v, scores, total, mixed, logits
-
-
-def log_probabilities(w: Weights, follow: np.ndarray, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each class that comes next."""
-    logits = _forward(w, follow, windows)[-1]
-    picked = logits[np.arange(len(logits)), classes.ravel()]
-    return picked - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
-
-
-def gradient(w: Weights, follow: np.ndarray, windows: np.ndarray, classes: np.ndarray) -> tuple[float, list]:
-    """The mean loss of a batch and its gradient; for the embeddings, only the rows that the batch touches."""
-    x, q, k, v, scores, total, mixed, logits = _forward(w, follow, windows)
-    rows = np.arange(len(logits))
-    p = np.exp(logits)
-    sums = p.sum(axis=1)
-    loss = float((np.log(sums) - logits[rows, classes.ravel()]).mean())
-    p /= sums[:, None]
-    p[rows, classes.ravel()] -= 1
-    p /= np.float32(len(rows))
-    attention = scores / total
-    d_mixed = (p @ w.out.T).reshape(len(x), STEP, HEAD)
+    flat, late = x.reshape(-1, WIDTH), x[:, -STEP:].reshape(-1, WIDTH)
+    q = (late @ (w.query * np.float32(WIDTH**-0.5))).reshape(len(x), STEP, WIDTH)
+    k, v = ((flat @ m).reshape(len(x), WINDOW, WIDTH) for m in (w.key, w.value))
+    attention = q @ k.transpose(0, 2, 1)
+    attention += w.distance[np.maximum(_BACK, 0)] + _FUTURE
+    np.minimum(attention, 60, out=attention)
+    np.exp(attention, out=attention)
+    attention /= attention @ np.ones((WINDOW, 1), np.float32)
+    hidden = np.ones((len(late), WIDTH + 1), np.float32)
+    np.tanh((attention @ v).reshape(-1, WIDTH) + late @ w.own, out=hidden[:, :-1])
+    return x, late, q, k, v, attention, hidden
+
+
+def _softmax(hidden: np.ndarray, outputs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of the wanted outputs' probabilities, and all probabilities."""
+    p = hidden @ outputs.T
+    np.minimum(p, 60, out=p)
+    rows = np.arange(len(p))
+    picked = p[rows, wanted]
+    np.exp(p, out=p)
+    total = p @ np.ones(p.shape[1], np.float32)
+    p /= total[:, None]
+    return picked - np.log(total), p
+
+
+def _predict(w: Weights, hidden: np.ndarray, ranks: np.ndarray, learn: bool = False) -> tuple:
+    """The natural logarithm of each rank's probability; to learn, also the loss's gradient by hidden, outer and inner."""
+    kind = np.searchsorted(w.bounds, ranks, "right") - 1
+    found, p = _softmax(hidden, w.outer, kind)
+    if learn:
+        p[np.arange(len(p)), kind] -= 1
+        d_hidden, d_outer = p @ w.outer, p.T @ hidden
+        d_inner = np.zeros((w.bounds[kind.max() + 1], WIDTH + 1), np.float32)
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    cuts = np.searchsorted(kind[order], np.arange(len(w.bounds)))
+    for c in np.flatnonzero(np.diff(cuts)):
+        rows, members = order[cuts[c]:cuts[c + 1]], slice(w.bounds[c], w.bounds[c + 1])
+        state, wanted = hidden[rows], ranks[rows] - w.bounds[c]
+        more, p = _softmax(state, w.inner[members], wanted)
+        found[rows] += more
+        if learn:
+            p[np.arange(len(p)), wanted] -= 1
+            d_hidden[rows] += p @ w.inner[members]
+            d_inner[members] = p.T @ state
+    return (found, d_hidden, d_outer, d_inner) if learn else (found,)
+
+
+def log_probabilities(w: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each target's probability, 0 for those below 0."""
+    asked = np.flatnonzero(targets.ravel() >= 0)
+    found = np.zeros(targets.size)
+    found[asked] = _predict(w, _attend(w, windows)[-1][asked], targets.ravel()[asked])[0]
+    return found.reshape(targets.shape)
+
+
+def gradient(w: Weights, windows: np.ndarray, targets: np.ndarray) -> tuple[float, list]:
+    """The mean loss over the targets that aren't below 0 and its gradient, each with the rows that it is for."""
+    x, late, q, k, v, attention, hidden = _attend(w, windows)
+    asked = np.flatnonzero(targets.ravel() >= 0)
+    found, d_asked, d_outer, d_inner = _predict(w, hidden[asked], targets.ravel()[asked], learn=True)
+    share = np.float32(1 / len(asked))
+    d_state = np.zeros_like(late)
+    d_state[asked] = d_asked[:, :-1] * share
+    d_state *= 1 - hidden[:, :-1] ** 2
+    d_mixed = d_state.reshape(len(x), STEP, WIDTH)
     d_scores = d_mixed @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_scores - (d_scores * attention).sum(axis=-1, keepdims=True))
+    d_scores -= (d_scores * attention) @ np.ones((WINDOW, 1), np.float32)
+    d_scores *= attention
     d_distance = np.bincount(np.maximum(_BACK, 0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
-    d_q = (d_scores @ k).reshape(-1, HEAD) * np.float32(HEAD**-0.5)
-    d_k = (d_scores.transpose(0, 2, 1) @ q).reshape(-1, HEAD)
-    d_v = (attention.transpose(0, 2, 1) @ d_mixed).reshape(-1, HEAD)
-    late, all_ = x[:, -STEP:].reshape(-1, WIDTH), x.reshape(-1, WIDTH)
+    d_q = (d_scores @ k).reshape(-1, WIDTH) * np.float32(WIDTH**-0.5)
+    d_k = (d_scores.transpose(0, 2, 1) @ q).reshape(-1, WIDTH)
+    d_v = (attention.transpose(0, 2, 1) @ d_mixed).reshape(-1, WIDTH)
     d_x = (d_k @ w.key.T + d_v @ w.value.T).reshape(x.shape)
-    d_x[:, -STEP:] += (d_q @ w.query.T).reshape(len(x), STEP, WIDTH)
-    order = np.argsort(windows.ravel(), kind="stable")
-    cells, first = np.unique(windows.ravel()[order], return_index=True)
-    d_embed = cells, np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
-    return loss, [d_embed, late.T @ d_q, all_.T @ d_k, all_.T @ d_v, d_distance, mixed.T @ p]
-
-
-def train(w: Weights, follow: np.ndarray, windows: np.ndarray, classes: np.ndarray, rate: float, size: int = 64) -> float:
-    """One pass of Adam over the windows, in place; returns the mean loss."""
-    moments = [(np.zeros_like(a), np.zeros_like(a)) for a in w.arrays()]
-    losses = []
-    for step, start in enumerate(range(0, len(windows), size), 1):
-        loss, gradients = gradient(w, follow, windows[start:start + size], classes[start:start + size])
-        losses.append(loss)
-        for a, (m, s), g in zip(w.arrays(), moments, gradients):
-            at, g = g if isinstance(g, tuple) else (slice(None), g)
-            m[at] = 0.9 * m[at] + 0.1 * g
-            s[at] = 0.98 * s[at] + 0.02 * g * g
-            a[at] -= rate * (m[at] / (1 - 0.9**step)) / (np.sqrt(s[at] / (1 - 0.98**step)) + 1e-8)
-    return float(np.mean(losses)) if losses else 0.0
+    d_x[:, -STEP:] += (d_q @ w.query.T + d_state @ w.own.T).reshape(len(x), STEP, WIDTH)
+    order = np.argsort(windows.ravel().astype(np.uint16), kind="stable")
+    ranks, first = np.unique(windows.ravel()[order], return_index=True)
+    d_embed = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
+    flat, all_ = x.reshape(-1, WIDTH), slice(None)
+    return -float(found.mean()), [
+        (ranks, d_embed), (all_, late.T @ d_q), (all_, flat.T @ d_k), (all_, flat.T @ d_v), (all_, late.T @ d_state),
+        (all_, d_distance), (all_, d_outer * share), (slice(len(d_inner)), d_inner * share)]
+
+
+class Trainer:
+    """Adam over batches of windows; changes the weights in place."""
+
+    def __init__(self, weights: Weights, rate: float):
+        self.weights, self.rate, self.step = weights, rate, 0
+        self.moments = [(np.zeros_like(a), np.zeros_like(a)) for a in weights.arrays()]
+
+    def train(self, windows: np.ndarray, targets: np.ndarray, size: int = BATCH) -> float:
+        """One pass over the windows; returns the mean loss."""
+        losses = []
+        for start in range(0, len(windows), size):
+            self.step += 1
+            loss, gradients = gradient(self.weights, windows[start:start + size], targets[start:start + size])
+            losses.append(loss)
+            rate = self.rate * (1 - 0.98**self.step) ** 0.5 / (1 - 0.9**self.step)
+            for a, (m, s), (at, g) in zip(self.weights.arrays(), self.moments, gradients):
+                m[at] = mean = 0.9 * m[at] + 0.1 * g
+                s[at] = square = 0.98 * s[at] + 0.02 * g * g
+                a[at] -= rate * mean / (np.sqrt(square) + 1e-8)
+        return float(np.mean(losses)) if losses else 0.0
 
 
 class LanguageModel:
-    """Cells, counts and weights together; ``pairs`` holds how often one cell follows another."""
-
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, cell: np.ndarray):
-        self.cell = cell
-        single = np.bincount(cell, counts + 0.01, CELLS)
-        self.within = np.log((counts + 0.01) / single[cell])
-        kinds, seen = (pairs > 0).sum(axis=1, keepdims=True) + 1.0, pairs.sum(axis=1, keepdims=True)
-        likely = (pairs + kinds * single / single.sum()) / (seen + kinds)
-        self.classes = cell_classes(single)
-        follow = np.stack([likely[:, self.classes == c].sum(axis=1) for c in range(CLASSES)], axis=1)
-        # The last row stands for what comes before a text.
-        self.follow = np.log(np.vstack([follow, np.ones(CLASSES)])).astype(np.float32)
-        self.next = (np.log(likely) - self.follow[:-1][:, self.classes]).astype(np.float32)
-        self.weights = Weights.start()
-
-    @staticmethod
-    def cells(counts: np.ndarray) -> np.ndarray:
-        """The cell of each id."""
-        cell = np.full(len(counts), CELLS - 1)
-        cell[np.argsort(-counts, kind="stable")[:CELLS - 1]] = np.arange(CELLS - 1)
-        return cell
+    """Ranks and weights together; ``counts`` holds how often each id occurs in the training texts."""
+
+    def __init__(self, counts: np.ndarray):
+        order = np.argsort(-counts, kind="stable")
+        self.rank = np.empty(len(counts), np.int64)
+        self.rank[order] = np.arange(len(counts))
+        self.weights = Weights.start(counts[order] + 0.01)
 
     def windows(self, texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cells in overlapping windows, the ids to predict in them, -1 beyond a text's end, and windows per text."""
+        """Ranks in overlapping windows, the ranks to predict in them, -1 beyond a text's end, and windows per text."""
         before, parts, wanted, number = WINDOW - STEP, [], [], []
         for ids in texts:
             n = -(-(len(ids) + 1) // STEP)
-            cells = np.full(before + n * STEP, CELLS)
-            cells[before] = self.cell[end]
-            cells[before + 1:before + 1 + len(ids)] = self.cell[ids]
+            ranks = np.full(before + n * STEP, len(self.rank))
+            ranks[before] = self.rank[end]
             targets = np.full(n * STEP, -1)
-            targets[:len(ids)], targets[len(ids)] = ids, end
-            parts.append(np.lib.stride_tricks.sliding_window_view(cells, WINDOW)[::STEP])
+            targets[:len(ids)], targets[len(ids)] = self.rank[ids], self.rank[end]
+            ranks[before + 1:before + 1 + len(ids)] = targets[:len(ids)]
+            parts.append(np.lib.stride_tricks.sliding_window_view(ranks, WINDOW)[::STEP])
             wanted.append(targets.reshape(n, STEP))
             number.append(n)
         return np.concatenate(parts), np.concatenate(wanted), np.array(number)
@@ -179,13 +212,6 @@ class LanguageModel:
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """log10 of each text's probability, its end included."""
         windows, targets, number = self.windows(texts, end)
-        sums = np.empty(len(windows))
-        for start in range(0, len(windows), BATCH):
-            part, wanted = windows[start:start + BATCH], targets[start:start + BATCH]
-            ids = np.maximum(wanted, 0).ravel()
-            cells = self.cell[ids]
-            found = log_probabilities(self.weights, self.follow, part, self.classes[cells])
-            # The row before a text is never the last cell of a window with an id to predict.
-            found = found + self.next[np.minimum(part[:, -STEP:].ravel(), CELLS - 1), cells] + self.within[ids]
-            sums[start:start + BATCH] = np.where(wanted >= 0, found.reshape(wanted.shape), 0).sum(axis=1)
+        sums = np.concatenate([log_probabilities(self.weights, windows[n:n + BATCH], targets[n:n + BATCH]).sum(axis=1)
+                               for n in range(0, len(windows), BATCH)])
         return np.add.reduceat(sums, np.cumsum(number) - number) / np.log(10)

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.attention import CELLS, STEP, LanguageModel, Weights, train
+from marketlake.llm.attention import BATCH, STEP, LanguageModel, Trainer
 from marketlake.llm.frames import fixed
 from marketlake.llm.shingles import split_words, word_hashes
 from marketlake.llm.subwords import SubwordEncoder, encoder
 
-# One window in this many is trained on, in as many rounds; a task trains on up to so many windows in a round.
+# One window in this many is trained on.
 TRAIN_SHARE = 16
+# A task trains on about so many windows in a round, and takes so many steps if its batches don't get too small for it.
 ROUNDS = 3
-TASK_WINDOWS = 16_384
+TASK_WINDOWS = 131_072
+TASK_STEPS = 1000
+LEAST_BATCH = 8
 RATE = 0.01
+# Weights averaged together.
+BLOCK = 4096
 # Words that make up at least one in so many tokens travel to all tasks, so there are at most so many of them.
 FREQUENT = 2_000_000
 SMOOTHING = 0.1
@@ -81,56 +87,55 @@ def _count(keys: np.ndarray, kind: int) -> pd.DataFrame:
     return pd.DataFrame({"kind": kind, "key": values.astype(np.int64), "n": n})
 
 
+def _averaging(start: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Joins the tasks' values of one block of weights, which were all trained from ``start``."""
+    def average(frame: pd.DataFrame) -> pd.DataFrame:
+        place = int(frame["place"].iloc[0])
+        old = start.value[place:place + BLOCK]
+        change = np.stack([np.frombuffer(v, np.float32) for v in frame["value"]]) - old
+        # Embeddings of rare subwords change in few tasks, and only these count.
+        mean = old + change.sum(axis=0) / np.maximum((change != 0).sum(axis=0), 1)
+        return pd.DataFrame({"place": [place], "value": [mean.astype(np.float32).tobytes()]})
+
+    return average
+
+
 def _learn(encoded: DataFrame, counts: DataFrame, ids: int, end: int) -> LanguageModel:
-    """The model: cells and pairs from all training documents, weights from one window in TRAIN_SHARE of theirs."""
+    """The model: subword frequencies from all training documents, weights from one window in TRAIN_SHARE of theirs.
+
+    Each round trains on its share of the documents, in tasks that start from the same weights; their results are averaged.
+    """
     spark = encoded.sparkSession
-    pairs = counts.where("kind = 1").select(F.shiftright("key", 16).alias("a"), (F.col("key") % 65536).alias("b"), "n")
     single = np.zeros(ids)
-    for b, n in pairs.groupBy("b").agg(F.sum("n")).collect():
-        single[b] = n
-    cell = LanguageModel.cells(single)
-    cells = spark.createDataFrame(pd.DataFrame({"id": np.arange(ids), "cell": cell}))
-    # At most CELLS squared rows, whatever the corpus.
-    table = (pairs.join(cells.toDF("a", "before"), "a").join(cells.toDF("b", "after"), "b")
-             .groupBy("before", "after").agg(F.sum("n").cast("double").alias("n")).toPandas())
-    dense = np.zeros((CELLS, CELLS))
-    dense[table["before"], table["after"]] = table["n"]
-    model = LanguageModel(single, dense, cell)
-
+    for key, n in counts.where("kind = 1").select("key", "n").collect():
+        single[key] = n
+    model = LanguageModel(single)
     shared = spark.sparkContext.broadcast(model)
-
-    def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, texts in _parts(frames):
-            windows, targets, number = shared.value.windows(texts, end)
-            draw = (np.repeat(frame["row_id"].to_numpy(), number) * 31 + np.arange(len(windows))).astype(np.uint64) * _MIX
-            draw >>= np.uint64(40)
-            kept = (draw % np.uint64(TRAIN_SHARE) == 0) & (targets[:, -1] >= 0)
-            classes = shared.value.classes[shared.value.cell[targets[kept]]]
-            yield pd.DataFrame({"draw": draw[kept].astype(np.int64),
-                                "window": [w.tobytes() for w in windows[kept].astype(np.uint16)],
-                                "classes": [c.tobytes() for c in classes.astype(np.uint16)]})
-
-    windows = fixed(encoded.where("train").select("row_id", "ids").mapInPandas(
-        sample, "draw long, window binary, classes binary"), "windows")
-    tasks = -(-windows.count() // (ROUNDS * TASK_WINDOWS))
+    learnt = encoded.where("train").select("row_id", "ids")
+    windows = learnt.agg(F.coalesce(F.sum(F.ceil((F.length("ids") / 2 + 1) / STEP)), F.lit(0))).first()[0]
+    tasks = -(-windows // (ROUNDS * TASK_WINDOWS))
+    size = windows // (ROUNDS * max(tasks, 1) * TASK_STEPS)
     for turn in range(ROUNDS if tasks else 0):
         start = spark.sparkContext.broadcast(model.weights.flat())
 
         def fit(frames: Iterator[pd.DataFrame], start=start, turn=turn) -> Iterator[pd.DataFrame]:
-            frame = pd.concat(frames)
-            if len(frame):
-                cells, classes = (np.stack([np.frombuffer(x, np.uint16) for x in frame[c]]).astype(np.int64)
-                                  for c in ("window", "classes"))
-                weights = Weights.of(start.value)
-                train(weights, shared.value.follow, cells, classes, RATE / (turn + 1))
-                values = weights.flat()
-                yield pd.DataFrame({"place": np.arange(len(values)), "value": values.astype(float)})
-
-        part = windows.where(F.shiftright("draw", 4) % ROUNDS == turn).repartition(tasks, "draw").sortWithinPartitions("draw")
-        mean = (part.select("window", "classes").mapInPandas(fit, "place int, value double").groupBy("place")
-                .agg(F.avg("value").alias("value")).toPandas().sort_values("place"))
-        if len(mean):
-            model.weights = Weights.of(mean["value"].to_numpy())
+            trainer = Trainer(shared.value.weights.filled(start.value), RATE / (turn + 1))
+            for _, texts in _parts(frames):
+                windows, targets, _ = shared.value.windows(texts, end)
+                order = np.random.default_rng(len(windows)).permutation(len(windows))
+                order = order[(order % TRAIN_SHARE == 0) & (targets[order, -1] >= 0)]
+                trainer.train(windows[order], targets[order], min(max(size, LEAST_BATCH), BATCH))
+            if trainer.step:
+                values = trainer.weights.flat()
+                places = np.arange(0, len(values), BLOCK)
+                yield pd.DataFrame({"place": places, "value": [values[p:p + BLOCK].tobytes() for p in places]})
+
+        mixed = F.xxhash64("row_id")
+        part = learnt.where(F.pmod(mixed, F.lit(ROUNDS)) == turn).repartition(tasks).sortWithinPartitions(mixed)
+        found = (part.mapInPandas(fit, "place int, value binary").groupBy("place")
+                 .applyInPandas(_averaging(start), "place int, value binary").toPandas().sort_values("place"))
+        if len(found):
+            model.weights = model.weights.filled(np.frombuffer(b"".join(found["value"]), np.float32))
     return model
 
 
@@ -168,8 +173,7 @@ def text_log_probabilities(docs: DataFrame, train_on: Column, vocabulary: str |
         found = []
         for _, texts in _parts(frames):
             found.append(_count(word_keys(np.concatenate(texts), ends_word), 0))
-            row = np.concatenate([np.append(t, end) for t in texts]).astype(np.int64)
-            found.append(_count((np.concatenate([[end], row[:-1]]) << 16) + row, 1))
+            found.append(_count(np.concatenate([*texts, np.full(len(texts), end)]), 1))
             if sum(map(len, found)) > 2 * ID_BATCH:
                 found = [pd.concat(found).groupby(["kind", "key"], as_index=False, sort=False).sum()]
                 if len(found[0]) > ID_BATCH:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlake.llm import near_dedup
+from marketlake.llm.attention import LanguageModel, Trainer, log_probabilities
 from marketlake.llm.components import components
 from marketlake.llm.exact_dedup import drop_exact_duplicates, equal_texts, exact_duplicates
 from marketlake.llm.licenses import find_licenses
@@ -248,6 +249,22 @@ def test_language_model_counts_and_beats_chance(spark, docs):
     assert -5001 * 5 < words[8].score < 0
 
 
+def test_earlier_context_tells_rare_subwords_apart():
+    """The first id of each text decides its last one; all ids in between are the same for all texts."""
+    ids, end = 5000, 4999
+    texts = [np.array([n, *[4500] * 10, 3000 + n]) for n in range(40)] * 50
+    model = LanguageModel(np.bincount(np.concatenate([*texts, np.full(len(texts), end)]), minlength=ids).astype(float))
+    windows, targets, _ = model.windows(texts, end)
+    trainer = Trainer(model.weights, 0.01)
+    for _ in range(8):
+        trainer.train(windows, targets, 32)
+    right, wrong = model.score([texts[7], np.append(texts[7][:-1], 3008)], end)
+    assert right > wrong + 1
+    every = np.full((ids, targets.shape[1]), -1)
+    every[:, 10] = np.arange(ids)
+    assert np.exp(log_probabilities(model.weights, np.repeat(windows[:1], ids, axis=0), every)[:, 10]).sum() == pytest.approx(1, abs=1e-3)
+
+
 SECRETS = ["password = hunter2222", "x", None, "token:abc TOKEN: abcdef", "AKIA" + "A" * 16 + " AKIA1", "é " + "0a" * 15,
            "secret:token: abcdef api_key='q.w-e_r/t'", "http://me:pass1234@host/", "password = hunter2222"]
 
