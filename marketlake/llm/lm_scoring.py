@@ -17,8 +17,6 @@ from marketlake.llm.frames import fixed
 from marketlake.llm.shingles import split_words, word_hashes
 from marketlake.llm.subwords import SubwordEncoder, encoder
 
-# One window in this many is trained on.
-TRAIN_SHARE = 16
 # A task trains on about so many windows in a round, and takes so many steps if its batches don't get too small for it.
 ROUNDS = 3
 TASK_WINDOWS = 131_072
@@ -101,7 +99,7 @@ def _averaging(start: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _learn(encoded: DataFrame, counts: DataFrame, ids: int, end: int) -> LanguageModel:
-    """The model: subword frequencies from all training documents, weights from one window in TRAIN_SHARE of theirs.
+    """The model: subword frequencies from all training documents, weights from every window of theirs.
 
     Each round trains on its share of the documents, in tasks that start from the same weights; their results are averaged.
     """
@@ -123,7 +121,6 @@ def _learn(encoded: DataFrame, counts: DataFrame, ids: int, end: int) -> Languag
             for _, texts in _parts(frames):
                 windows, targets, _ = shared.value.windows(texts, end)
                 order = np.random.default_rng(len(windows)).permutation(len(windows))
-                order = order[(order % TRAIN_SHARE == 0) & (targets[order, -1] >= 0)]
                 trainer.train(windows[order], targets[order], min(max(size, LEAST_BATCH), BATCH))
             if trainer.step:
                 values = trainer.weights.flat()

@@ -265,6 +265,15 @@ def test_earlier_context_tells_rare_subwords_apart():
     assert np.exp(log_probabilities(model.weights, np.repeat(windows[:1], ids, axis=0), every)[:, 10]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_short_texts_train_the_language_model(spark):
+    """The first word of each text decides its last one, and the words in between are the same."""
+    texts = [f"{a} and then {b}" for a, b in (("red", "apple"), ("green", "river"))]
+    rows = [(n, texts[n % 2]) for n in range(3000)] + [(-1, "red and then river"), (-2, "red and then apple")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in text_log_probabilities(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert found[-2] > found[-1] + 1
+
+
 SECRETS = ["password = hunter2222", "x", None, "token:abc TOKEN: abcdef", "AKIA" + "A" * 16 + " AKIA1", "é " + "0a" * 15,
            "secret:token: abcdef api_key='q.w-e_r/t'", "http://me:pass1234@host/", "password = hunter2222"]
 
