@@ -38,7 +38,7 @@ BASE_RULES = (
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,64}:([^\s:/@]{3,128})@", 1, 3),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]*:([^\s:/@]{3,})@", 1, 3, version=2),
 )
 RULES = BASE_RULES + MORE_RULES
 

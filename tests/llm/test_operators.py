@@ -287,6 +287,14 @@ def test_secret_spans_match_plain_search(spark):
         assert found[n] == ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in spans)
 
 
+def test_logins_in_addresses_of_any_length(spark):
+    """The logins are made up for the test."""
+    texts = ["redis://:pass1234@host", f"https://me:{'t0k' * 500}@host", f"https://{'me' * 50}:pass1234@host", "http://host:80/a@b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "url_login"] for r in find_secrets(docs).collect()}
+    assert found == {n: [(0, t.index("@") + 1)] if n < 3 else [] for n, t in enumerate(texts)}
+
+
 def test_ledger_scans_only_new_texts_and_rule_versions(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     docs = spark.createDataFrame(list(enumerate(SECRETS)), "doc_id long, text string")
