@@ -1,4 +1,4 @@
-"""Texts that share most of their word n-grams: a MinHash LSH forest with exact verification."""
+"""Texts that share most of their word n-grams: MinHash bands with exact verification."""
 
 from __future__ import annotations
 
@@ -103,7 +103,7 @@ def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
                                                F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")),
                   "texts")
 
-    # A text is linked to the first one below the same trie node: a line per text and tree, never a pair per couple.
+    # A text is linked to the first one with the same band: a line per text and tree, never a pair per couple.
     nodes = texts.select("text_id", F.explode("prefixes").alias("node"))
     heads = nodes.groupBy("node").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     candidates = components(nodes.join(heads, "node").select(F.col("text_id").alias("a"), F.col("head").alias("b")))
@@ -155,8 +155,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
                     text_col: str = "text") -> DataFrame:
     """Join documents whose sets of word n-grams have a Jaccard similarity of ``similarity`` or more.
 
-    Signatures are sorted into tries by prefix, as short as the target recall asks for. Texts below one trie node form
-    candidate groups, whose pairs are then compared exactly, large groups block by block.
+    Signatures are cut into bands, as short as the target recall asks for. Texts that share a band form candidate groups,
+    whose pairs are then compared exactly, large groups block by block.
 
     Returns per document doc_id, class_id (the smallest id among all documents that it is connected to), links (other
     texts similar to its own) and copies (documents with its very text). A null text counts as empty, a text with fewer
