@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.byte_pairs import decode_ids, encode_texts
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.lm_scoring import text_log_probabilities
@@ -12,6 +15,7 @@ from marketlake.llm.mixing import mix_plan
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import packed_documents
 from marketlake.llm.quality import fit_quality, quality_score
+from marketlake.llm.repeats import periodic_runs
 from marketlake.llm.secrets import BASE_RULES, find_secrets, span_text
 from marketlake.llm.sharding import balanced_shards
 from marketlake.llm.vector_search import top_products
@@ -115,3 +119,25 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform(phrases, lambda s: s["start"])).cast("long").alias("last_word"),
         labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["cover"])), F.lit(0.0)).alias("score"))
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """How often documents repeat themselves, the longest such run, and digests of all runs and of the text without them."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and digest of every document's byte-level tokens, and the digest of what they decode to."""
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    decoded = decode_ids(encode_texts(documents(spark, folder), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))

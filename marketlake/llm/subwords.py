@@ -35,7 +35,7 @@ def _byte_classes() -> np.ndarray:
     return classes
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that byte-level BPE files write for each byte."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     others = [b for b in range(256) if b not in plain]
@@ -54,7 +54,7 @@ class SubwordEncoder:
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         self.size = max(vocabulary.values()) + 1
-        letters, ranks = _byte_letters(), {}
+        letters, ranks = byte_letters(), {}
         for token, rank in vocabulary.items():
             word = token.removesuffix(END_OF_WORD) if token != END_OF_WORD else token
             if all(c in letters for c in word) and not token.startswith("<|"):
