@@ -9,21 +9,33 @@ rules build the same steps as SQL text (see ``functions/rules.py``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON types reported by schema_of_variant for numbers parsed from JSON text.
 NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def parse_object(payload: Column) -> Column:
-    """VARIANT of the payload when it is a well-formed JSON object, else null.
+# JSON parsers stop after the first value and ignore what follows it. These steps put the text into an array, before the
+# text's own hash: only when the text is exactly one value is the hash the second element, where it is looked for.
+def enclosed_sql(text: str) -> str:
+    """SQL for an array of the column's value and its hash, as JSON text."""
+    return f"concat('[', `{text}`, ',', xxhash64(`{text}`), ']')"
 
-    ``try_parse_json`` already yields null for malformed text and repeated
-    keys; the leading-brace test rejects arrays, scalars and JSON null
-    without computing the document's schema.
+
+def only_value_sql(parsed: str, text: str) -> str:
+    """SQL for the one value of column ``text``, from ``parsed``, its parsed :func:`enclosed_sql`; null if not one value."""
+    return (f"CASE WHEN try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64(`{text}`)"
+            f" THEN try_variant_get({parsed}, '$[0]', 'variant') END")
+
+
+def parse_column(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the VARIANT of a text column that is exactly one JSON value; null for any other text.
+
+    The parser itself gives null for malformed text and repeated keys.
     """
-    return F.when(payload.rlike(r"^\s*\{"), F.try_parse_json(payload))
+    parsed = df.withColumn("_parsed", F.expr(f"try_parse_json({enclosed_sql(text)})"))
+    return parsed.withColumn(name, F.expr(only_value_sql("_parsed", text))).drop("_parsed")
 
 
 def field(doc: Column, key: str) -> Column:

@@ -129,15 +129,29 @@ def rule_error_sql(rule) -> str:
     return f"CASE WHEN NOT {passes} THEN concat({_sql_str('invalid ' + rule.key + ': ')}, {shown}) END"
 
 
-def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULES,
-                   keep_rule_errors: bool = False) -> DataFrame:
+# A JSON number and nothing else.
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\\z"
+
+
+def _number_from_text_sql(rule: PositiveNumber) -> str:
+    """The rule's value, or the number that it spells when it is text."""
+    v = _vcol(rule)
+    text = f"try_variant_get({v}, '$', 'string')"
+    return (f"CASE WHEN schema_of_variant({v}) = 'STRING' AND {text} RLIKE '{_NUMBER_TEXT}' THEN try_parse_json({text})"
+            f" ELSE {v} END")
+
+
+def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULES, keep_rule_errors: bool = False,
+                   text_numbers: bool = False, keep_sent: tuple = ()) -> DataFrame:
     """Validate and type every row in one pass over its JSON text.
 
     Adds ``errors`` (array of messages in rule order, empty when valid),
     ``is_valid`` and one typed column per rule (``coin_id``, ``symbol``,
     ``coin_name``, ``current_price``, ``market_cap``, ``market_cap_rank``),
     which are meaningful on valid rows. With ``keep_rule_errors`` the
-    per-rule messages stay as ``<key>_error`` columns.
+    per-rule messages stay as ``<key>_error`` columns. With ``text_numbers``,
+    text that spells a JSON number counts as that number. For the number keys
+    in ``keep_sent``, ``<key>_sent`` holds the value before rounding, as double.
 
     The work is laid out as narrow projections (document, per-key value,
     per-key type/text/number, per-rule error) so that every expression refers
@@ -146,14 +160,14 @@ def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULE
     base = [f"`{c}`" for c in df.columns]
     keys = [_vcol(r) for r in rules]
     types = [_tcol(r) for r in rules]
-    # The parser stops after the first value and ignores what follows it. As the only element of an array, an object
-    # with more text behind it either fails to parse or is not the only element.
-    listed = (f"CASE WHEN `{payload_col}` RLIKE '^\\\\s*[{{]' AND `{payload_col}` RLIKE '[}}]\\\\s*$'"
-              f" THEN try_parse_json(concat('[', `{payload_col}`, ']')) END AS _listed")
-    step = df.selectExpr(*base, listed)
-    step = step.selectExpr(*base, "CASE WHEN try_variant_get(_listed, '$[1]', 'variant') IS NULL"
-                                  " THEN try_variant_get(_listed, '$[0]', 'variant') END AS _doc")
+    # Only objects are parsed; anything else reads as if every key were missing.
+    parsed = f"CASE WHEN `{payload_col}` RLIKE '^\\\\s*[{{]' THEN try_parse_json({P.enclosed_sql(payload_col)}) END AS _parsed"
+    step = df.selectExpr(*base, parsed)
+    step = step.selectExpr(*base, f"{P.only_value_sql('_parsed', payload_col)} AS _doc")
     step = step.selectExpr(*base, *[f"try_variant_get(_doc, '$.{r.key}', 'variant') AS {_vcol(r)}" for r in rules])
+    if text_numbers:
+        step = step.selectExpr(*base, *[f"{_number_from_text_sql(r)} AS {_vcol(r)}" if isinstance(r, PositiveNumber)
+                                        else _vcol(r) for r in rules])
     step = step.selectExpr(*base, *keys, *[f"schema_of_variant({_vcol(r)}) AS {_tcol(r)}" for r in rules])
     derived = []
     for r in rules:
@@ -163,11 +177,13 @@ def inspect_quotes(df: DataFrame, payload_col: str = "payload", rules=QUOTE_RULE
             derived.append(f"{_number_sql(r)} AS {_ncol(r)}")
     step = step.selectExpr(*base, *keys, *types, *derived)
     typed = [f"{_scol(r) if isinstance(r, RequiredText) else _ncol(r)} AS {r.column}" for r in rules]
+    sent = [f"{r.key}_sent" for r in rules if r.key in keep_sent]
+    typed += [f"{_dcol(r)} AS {r.key}_sent" for r in rules if r.key in keep_sent]
     errs = [f"{rule_error_sql(r)} AS {error_column(r)}" for r in rules]
     step = step.selectExpr(*base, *errs, *typed)
     err_list = ", ".join(error_column(r) for r in rules)
     keep = [error_column(r) for r in rules] if keep_rule_errors else []
-    step = step.selectExpr(*base, *keep, *[r.column for r in rules], f"array_compact(array({err_list})) AS errors")
+    step = step.selectExpr(*base, *keep, *[r.column for r in rules], *sent, f"array_compact(array({err_list})) AS errors")
     # Emit each checked row through a one-element generator. A later filter on
     # the verdict then stays above the generator instead of being pushed into
     # the scan with the whole rule expression inlined once per reference, so

@@ -7,10 +7,10 @@ a log of start and end notices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import seconds_between, whole_hours_between
+from marketlake.functions.clock import RUN_WINDOW_HOURS, run_window, seconds_between, whole_hours_between
 from marketlake.functions.numeric import mean
 from marketlake.operators.merge import upsert
 
@@ -134,3 +134,21 @@ def stuck_runs(runs: DataFrame, events: DataFrame, now, max_age_hours: int = 24)
     now_col = F.lit(now).cast("timestamp_ntz")
     old = open_.where(F.col("start_time") < now_col - F.make_dt_interval(F.lit(0), F.lit(max_age_hours)))
     return old.select("run_id", "start_time", whole_hours_between(F.col("start_time"), now_col).alias("hours_open"))
+
+
+def run_outages(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Unbroken stretches of six-hour slots in which no run succeeded, between the first and the last run."""
+    known = with_opened(runs, events).select("run_id", "start_time", "status")
+    ended = known.join(latest_end_notices(events).select("run_id", "outcome"), "run_id", "left")
+    served = F.max((F.coalesce("outcome", "status") == "success").cast("int"))
+    held = ended.groupBy(run_window(F.col("start_time")).alias("slot")).agg(
+        served.alias("served"), F.count("*").alias("runs"))
+    # From here on there are four rows a day.
+    span = held.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).where("first is not null")
+    slots = span.select(F.explode(F.expr(f"sequence(first, last, interval {RUN_WINDOW_HOURS} hours)")).alias("slot"))
+    calendar = slots.join(held, "slot", "left").fillna(0, ["served", "runs"])
+    # Slots without success that follow the same number of served ones belong together.
+    stretch = F.sum("served").over(Window.orderBy("slot"))
+    return calendar.withColumn("stretch", stretch).where("served = 0").groupBy("stretch").agg(
+        F.min("slot").alias("outage_start"), F.count("*").alias("slots"), F.sum("runs").alias("runs"),
+        F.count_if(F.col("runs") == 0).alias("slots_without_run")).drop("stretch")

@@ -2,7 +2,8 @@
 
 A cursor is a row of a small control table, not an event-time watermark.
 Stages read strictly above their cursor, write their data, and move the
-cursor last, and a cursor never moves backwards.
+cursor last, and a stage never moves its cursor backwards. Only rows that land
+late, below the cursors, set them back.
 """
 
 from __future__ import annotations
@@ -52,6 +53,16 @@ def advance(cursors: DataFrame, stage: str, new_id, now) -> DataFrame:
         F.when(moves, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
+def reopen(cursors: DataFrame, before_id: int, now) -> DataFrame:
+    """The stage cursors above ``before_id - 1`` moved back to it, so that the next run reads from ``before_id`` on again.
+
+    For rows that arrive late, with ids below the cursors. Every stage may read rows twice, as its writes are idempotent.
+    """
+    passed = F.col("pipeline_name").isin(*STAGES) & (F.col("last_ingestion_id") >= before_id)
+    return cursors.where(passed).select("pipeline_name", F.lit(before_id - 1).cast("bigint").alias("last_ingestion_id"),
+                                        F.lit(now).cast("timestamp_ntz").alias("updated_at"))
+
+
 def seed(cursors: DataFrame, now, stages: Sequence[str] = STAGES) -> DataFrame:
     """The cursor table with every missing stage added at 0; existing rows are kept as they are."""
     spark: SparkSession = cursors.sparkSession

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import payload as P
-from marketlake.functions.clock import whole_seconds_between
+from marketlake.functions.clock import run_window, whole_seconds_between
 
 LATE_AFTER_SECONDS = 6 * 3600
 
@@ -49,9 +49,10 @@ def late_landings(landing: DataFrame, late_after_seconds: int = LATE_AFTER_SECON
 
 def payload_key_profile(landing: DataFrame) -> DataFrame:
     """Per landing day, top-level key and JSON type: how many payloads hold that key with that type."""
-    doc = P.parse_object(F.col("payload"))
-    keys = landing.select(F.to_date("created_at").alias("landing_date"),
-                          F.explode(F.try_variant_get(doc, "$", "map<string,variant>")).alias("json_key", "_v"))
+    parsed = P.parse_column(landing.select("created_at", "payload"), "payload", "_doc")
+    objects = parsed.where(F.col("payload").rlike(r"^\s*\{"))
+    keys = objects.select(F.to_date("created_at").alias("landing_date"),
+                          F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")).alias("json_key", "_v"))
     typed = keys.select("landing_date", "json_key", P.json_value_kind(P.json_type(F.col("_v"))).alias("json_type"))
     return typed.groupBy("landing_date", "json_key", "json_type").agg(F.count(F.lit(1)).alias("payload_count"))
 
@@ -60,3 +61,22 @@ def approx_coins_per_day(valid_quotes: DataFrame, rsd: float = 0.01) -> DataFram
     """Approximate distinct coins with a valid quote per extraction day (HyperLogLog++)."""
     return valid_quotes.groupBy(F.to_date("extraction_timestamp").alias("quote_date")).agg(
         F.approx_count_distinct("coin_id", rsd).cast("double").alias("coins_estimate"))
+
+
+def stale_coins(bronze: DataFrame, quotes: DataFrame, landing: DataFrame, max_runs: int) -> DataFrame:
+    """Coins that more than ``max_runs`` runs have left as they were: last_update and runs_since_update per coin.
+
+    ``quotes`` are the valid quotes (coin_id, ingestion_id, created_at) merged into the latest state ``bronze``. A run is a
+    six-hour window in which anything landed.
+    """
+    latest = quotes.groupBy("coin_id").agg(F.max_by("created_at", "ingestion_id").alias("_quoted"))
+    updates = bronze.select("coin_id", "updated_at").join(latest, "coin_id", "full_outer").select(
+        "coin_id", F.coalesce("_quoted", "updated_at").alias("last_update"))
+    dated = updates.withColumn("slot", run_window(F.col("last_update")))
+    runs = landing.select(run_window(F.col("created_at")).alias("slot")).distinct().withColumn("_runs", F.lit(1))
+    # One row per slot that holds an update or a run, at most four a day.
+    slots = dated.select("slot").distinct().join(runs, "slot", "full_outer")
+    later = Window.orderBy("slot").rowsBetween(1, Window.unboundedFollowing)
+    counted = slots.select("slot", F.coalesce(F.sum("_runs").over(later), F.lit(0)).alias("runs_since_update"))
+    return dated.join(counted, "slot").where(F.col("runs_since_update") > max_runs).select(
+        "coin_id", "last_update", "runs_since_update")

@@ -10,9 +10,9 @@ from marketlake.functions import rules as R
 DEFAULT_MIN_SCORE = 95.0
 
 
-def validate(landing: DataFrame, keep_rule_errors: bool = False) -> DataFrame:
-    """Landing rows with ``errors``, ``is_valid`` and the typed quote columns."""
-    return R.inspect_quotes(landing, "payload", keep_rule_errors=keep_rule_errors)
+def validate(landing: DataFrame, **options) -> DataFrame:
+    """Landing rows with ``errors``, ``is_valid`` and the typed quote columns; options as in ``inspect_quotes``."""
+    return R.inspect_quotes(landing, "payload", **options)
 
 
 def valid_rows(validated: DataFrame) -> DataFrame:

@@ -28,20 +28,24 @@ def cap_tier(rank: Column, bounds: tuple = TIER_BOUNDS) -> Column:
     return F.when(rank <= large, "large").when(rank <= mid, "mid").otherwise("small")
 
 
+def _leader() -> Column:
+    """The rank-1 coin of a group, the lowest coin_id on a tie, and its cap; null without one."""
+    return F.min(F.when(F.col("market_cap_rank") == 1, F.struct("coin_id", "market_cap"))).alias("_leader")
+
+
+LEADER_COLUMNS = {"top_coin_id": "_leader.coin_id", "top_coin_market_cap": "_leader.market_cap"}
+
+
 def market_leader(silver: DataFrame) -> DataFrame:
     """Per snapshot date present: the rank-1 coin (lowest coin_id on a tie) and its cap, else nulls."""
-    leaders = (silver.where(F.col("market_cap_rank") == 1)
-               .groupBy("snapshot_date")
-               .agg(F.min(F.struct("coin_id", "market_cap")).alias("_l")))
-    dates = silver.select("snapshot_date").distinct()
-    return (dates.join(leaders, "snapshot_date", "left")
-            .select("snapshot_date", F.col("_l.coin_id").alias("top_coin_id"),
-                    F.col("_l.market_cap").alias("top_coin_market_cap")))
+    return silver.groupBy("snapshot_date").agg(_leader()).select(
+        "snapshot_date", *[F.col(c).alias(n) for n, c in LEADER_COLUMNS.items()])
 
 
 def daily_measures(silver: DataFrame) -> DataFrame:
-    """Per date: coin count, total cap, exact mean price, high and low price."""
+    """Per date: coin count, total cap, exact mean price, high and low price, and the leader."""
     agg = silver.groupBy("snapshot_date").agg(
+        _leader(),
         F.count(F.lit(1)).alias("total_coins"),
         F.sum("market_cap").alias("_cap_sum"),
         F.sum("current_price").alias("_price_sum"),
@@ -52,7 +56,7 @@ def daily_measures(silver: DataFrame) -> DataFrame:
         "snapshot_date", "total_coins",
         F.col("_cap_sum").cast("decimal(30,2)").alias("total_market_cap"),
         mean(F.col("_price_sum"), F.col("_price_n"), 8, 20).alias("avg_price"),
-        "highest_price", "lowest_price")
+        "highest_price", "lowest_price", *[F.col(c).alias(n) for n, c in LEADER_COLUMNS.items()])
 
 
 SUMMARY_COLUMNS = ("snapshot_date", "total_coins", "total_market_cap", "avg_price", "highest_price",
@@ -61,8 +65,10 @@ SUMMARY_COLUMNS = ("snapshot_date", "total_coins", "total_market_cap", "avg_pric
 
 def market_summary(silver: DataFrame, leaders_from: DataFrame | None = None) -> DataFrame:
     """The summary report; the leader is looked up in ``leaders_from`` (default: the same rows)."""
-    leaders = market_leader(leaders_from if leaders_from is not None else silver)
-    return daily_measures(silver).join(leaders, "snapshot_date", "left").select(*SUMMARY_COLUMNS)
+    measures = daily_measures(silver)
+    if leaders_from is not None:
+        measures = measures.drop(*LEADER_COLUMNS).join(market_leader(leaders_from), "snapshot_date", "left")
+    return measures.select(*SUMMARY_COLUMNS)
 
 
 def market_total(silver: DataFrame) -> DataFrame:
@@ -122,6 +128,80 @@ def market_dominance(silver: DataFrame, totals_from: DataFrame | None = None) ->
         "market_cap_rank", cap_tier(F.col("market_cap_rank")).alias("market_cap_tier"))
 
 
+def leader_share_trend(silver: DataFrame) -> DataFrame:
+    """Per date: the rank-1 coin, its share of the market, and the change against the last day that had a leader."""
+    days = silver.groupBy("snapshot_date").agg(_leader(), F.sum("market_cap").cast("decimal(30,2)").alias("_total"))
+    shares = days.select("snapshot_date", F.col("_leader.coin_id").alias("leader_coin_id"),
+                         percent(F.col("_leader.market_cap"), F.col("_total")).alias("leader_dominance_pct"))
+    # One row per day, so the window may hold them all.
+    earlier = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("leader_dominance_pct", ignorenulls=True).over(earlier)
+    return shares.withColumn("change_points", (F.col("leader_dominance_pct") - previous).cast("decimal(10,4)"))
+
+
+def daily_growth(silver: DataFrame) -> DataFrame:
+    """Snapshots that can be compared with the date before: adds growth_weight, the coin's cap on that date, and growth.
+
+    The date before is the nearest earlier one with any snapshot. Both are null where the coin lacks it, or had no price
+    or cap above zero.
+    """
+    order = Window.orderBy("snapshot_date")
+    dates = silver.select("snapshot_date").distinct().withColumn("_before", F.lag("snapshot_date").over(order))
+    coin = Window.partitionBy("coin_id").orderBy("snapshot_date")
+    last = F.lag(F.struct("snapshot_date", "current_price", "market_cap")).over(coin)
+    joined = silver.withColumn("_last", last).join(dates, "snapshot_date")
+    counts = ((F.col("_last.snapshot_date") == F.col("_before")) & (F.col("_last.current_price") > 0)
+              & (F.col("_last.market_cap") > 0))
+    price, was = F.col("current_price").cast("double"), F.col("_last.current_price").cast("double")
+    return joined.select(*silver.columns, F.when(counts, F.col("_last.market_cap").cast("double")).alias("growth_weight"),
+                         F.when(counts, price / was).alias("growth"))
+
+
+def market_index(silver: DataFrame, base: float = 100.0) -> DataFrame:
+    """A chained index of prices weighted by the cap of the date before; coins that come or go don't move it."""
+    days = daily_growth(silver).groupBy("snapshot_date").agg(
+        F.count("growth").alias("coins"),
+        (F.sum(F.col("growth_weight") * F.col("growth")) / F.sum("growth_weight")).alias("growth"))
+    upto = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
+    chained = F.product(F.coalesce("growth", F.lit(1.0))).over(upto)
+    return days.select("snapshot_date", "coins", "growth", (F.lit(base) * chained).alias("index_value"))
+
+
+def coin_risk(silver: DataFrame) -> DataFrame:
+    """Per coin: how strongly its price swings, how closely it follows the market, and its deepest fall."""
+    compared = daily_growth(silver)
+    market = compared.groupBy("snapshot_date").agg(
+        (F.sum(F.col("growth_weight") * F.col("growth")) / F.sum("growth_weight") - 1).alias("_market"))
+    upto = Window.partitionBy("coin_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
+    price = F.col("current_price").cast("double")
+    fallen = compared.withColumn("_peak", F.max(price).over(upto)).withColumn(
+        "_fall", F.when(F.col("_peak") > 0, 1 - price / F.col("_peak")))
+    returns = F.when(F.col("growth").isNotNull(), F.col("_market"))
+    risk = fallen.withColumn("growth", F.col("growth") - 1).join(market, "snapshot_date").groupBy("coin_id").agg(
+        F.count("growth").alias("returns"), F.stddev_samp("growth").alias("volatility"),
+        F.covar_samp("growth", returns).alias("_with_market"), F.var_samp(returns).alias("_of_market"),
+        F.coalesce(F.max("_fall"), F.lit(0.0)).alias("max_drawdown"))
+    enough = F.col("returns") > 1
+    return risk.select("coin_id", "returns", F.when(enough, F.col("volatility")).alias("volatility"),
+                       F.when(enough & (F.col("_of_market") > 0), F.col("_with_market") / F.col("_of_market")).alias("beta"),
+                       "max_drawdown")
+
+
+def price_candles(quotes: DataFrame) -> DataFrame:
+    """Open, high, low and close price per coin and extraction day, and the number of times it was quoted.
+
+    Of quotes extracted at one time the first one landed counts for open and close, so landing them again changes nothing.
+    """
+    times = quotes.groupBy("coin_id", "extraction_timestamp").agg(
+        F.min_by("current_price", "ingestion_id").alias("_price"), F.max("current_price").alias("_high"),
+        F.min("current_price").alias("_low"))
+    days = times.groupBy("coin_id", F.to_date("extraction_timestamp").alias("quote_date"))
+    return days.agg(
+        F.min_by("_price", "extraction_timestamp").alias("open_price"), F.max("_high").alias("high_price"),
+        F.min("_low").alias("low_price"), F.max_by("_price", "extraction_timestamp").alias("close_price"),
+        F.count("*").alias("quotes"))
+
+
 def tier_counts(silver: DataFrame) -> DataFrame:
     """Per date and tier present: coins, summed cap and the tier's exact share of the day."""
     tiers = (silver.withColumn("market_cap_tier", cap_tier(F.col("market_cap_rank")))

@@ -36,3 +36,8 @@ def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
 def read_stage_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """The four stage cursors; fails when a stage has no row."""
     return cursors.read_cursors(read_input(spark, folder, "stage_cursors"), cursors.STAGES)
+
+
+def run_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of the six-hourly schedule in which no run succeeded, where data may be missing."""
+    return audit.run_outages(read_input(spark, folder, "run_log"), read_input(spark, folder, "run_events"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.plans.landing import land_feed
+from marketlake.operators import reports
+from marketlake.plans.landing import land_feed, run_feed_windows
 from marketlake.session import work_dir
 from marketlake.sources import feed, pages
 from marketlake.sources.tables import Warehouse, input_path, read_input
@@ -58,3 +59,11 @@ def read_feed_source(spark: SparkSession, folder: str) -> DataFrame:
               .option("per_page", "250").load())
     return pages.page_elements(source).select("page_no", "per_page", "http_status",
                                               F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("records"), "body")
+
+
+def feed_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job from the feed on, once per fetch window; the dominance report of the days with a successful run."""
+    wh = Warehouse.from_tables(spark, work_dir(spark, "feed_to_reports"), folder)
+    results = run_feed_windows(wh, read_input(spark, folder, "feed_pages"))
+    days = sorted({now.date() for now, result in results.items() if result.status == "success"})
+    return reports.market_dominance(wh.read("silver.daily").where(F.col("snapshot_date").isin(days)))

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ from marketlake.operators import layers, quality, reports
 from marketlake.operators.merge import last_per_key
 from marketlake.plans import run as RUN
 from marketlake.plans import stages as S
-from marketlake.plans.log_jobs import history_snapshots
+from marketlake.plans.log_jobs import history_snapshots, validated_log
+from marketlake.plans.recovery import recover_quotes
 from marketlake.session import work_dir
-from marketlake.sources.tables import Warehouse, read_input
+from marketlake.sources.tables import Warehouse, input_path, read_input
 
 # Clock of the history jobs: when the rebuild runs.
 HISTORY_NOW = "2025-03-01 00:00:00"
@@ -125,3 +127,25 @@ def replay_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
     cursor = S.C.get_cursor(read_input(spark, folder, "stage_cursors"), "quality")
     snaps = replayed_snapshots(S.C.above(read_input(spark, folder, "quote_log"), cursor))
     return snaps.where(F.col("snapshot_date") >= F.lit(YEAR_START).cast("date"))
+
+
+def history_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
+    """A warehouse whose staged, rejected and daily rows come from the whole landing log, days by extraction."""
+    wh = Warehouse.create(spark, work_dir(spark, name))
+    wh.attach("landing.raw", input_path(folder, "quote_log"))
+    checked = validated_log(spark, folder, "extraction_timestamp").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.write("staging.valid", layers.staged_quotes(checked, F.lit(HISTORY_NOW).cast("timestamp_ntz")))
+        wh.write("rejected.records", quality.rejected_rows(checked, HISTORY_NOW))
+        days = layers.snapshots_from_log(layers.project_quotes(checked, extra=("extraction_timestamp",)))
+        wh.write("silver.daily", days.withColumns({
+            "processed_at": F.lit(HISTORY_NOW).cast("timestamp"), "last_ingestion_id": F.col("ingestion_id")}))
+    finally:
+        checked.unpersist()
+    return wh
+
+
+def recover_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring back quotes rejected only for numbers sent as text; the daily snapshots that this corrects."""
+    corrected = recover_quotes(history_warehouse(spark, folder, "recover_rejected_quotes"), HISTORY_NOW)
+    return corrected.select("coin_id", "snapshot_date", *layers.QUOTE_COLUMNS[1:], "ingestion_id", "replaced")

@@ -11,17 +11,24 @@ and the records of the fetch that it replaces are then removed.
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.clock import RUN_WINDOW_HOURS, run_window
 from marketlake.operators.merge import insert_missing
 from marketlake.plans.run import RunConfig, RunResult, run_increment
+from marketlake.plans.stages import StageResult
+from marketlake.session import checkpoint_root
 from marketlake.sources import pages
 from marketlake.sources.tables import DAY, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Name of the runs that start at the feed, in the run audit.
+FEED_PIPELINE = "market_feed"
+
 
 def _same_group(left: str, right: str):
     """Page groups are equal when window and page are, nulls included."""
@@ -49,12 +56,8 @@ def remove_replaced(wh: Warehouse, groups: DataFrame) -> None:
     current = wh.read("landing.fetches").select("batch_id")
     replaced = (wh.stored("landing.fetches").alias("f").join(groups.alias("g"), _same_group("f", "g"), "left_semi")
                 .join(current, "batch_id", "left_anti"))
-    days = [r[0] for r in replaced.select(F.to_date("requested_at")).distinct().collect()]
-    if not days:
-        return
-    rows = wh.stored("landing.raw").where(F.col(DAY).isin(days))
-    if not rows.join(replaced, "batch_id", "left_semi").isEmpty():
-        wh.replace("landing.raw", rows.join(replaced, "batch_id", "left_anti"))
+    if not replaced.isEmpty():
+        wh.remove("landing.raw", replaced.select("batch_id"), "batch_id")
 
 
 def land_feed(wh: Warehouse, fetched: DataFrame, now) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +67,10 @@ def land_feed(wh: Warehouse, fetched: DataFrame, now) -> tuple[DataFrame, DataFr
     landed before and may come in any order: an older fetch never replaces a
     later one.
     """
-    chosen = pages.chosen_fetches(fetched)
+    # One small row per page group, so that the bodies are parsed once for all that follows.
+    checkpoint_root(wh.spark)
+    groups = pages.fetch_groups(fetched).checkpoint()
+    chosen = pages.chosen_of_groups(groups)
     register_fetches(wh, chosen)
     mine = wh.read("landing.fetches").join(chosen.select("page_key"), "page_key", "left_semi")
     low, high = mine.agg(F.min("first_id"), F.max(F.col("first_id") + F.col("n") - 1)).first()
@@ -73,13 +79,47 @@ def land_feed(wh: Warehouse, fetched: DataFrame, now) -> tuple[DataFrame, DataFr
         present = wh.read("landing.raw").where(F.col("ingestion_id").between(low, high))
         wh.append("landing.raw", insert_missing(present, records, ["ingestion_id"]))
         remove_replaced(wh, chosen)
-    failed = pages.extract_guard(fetched).where(F.col("fails"))
+    failed = pages.guard_groups(groups).where(F.col("fails"))
     log.info("%d page groups landed nothing", failed.count())
     return wh.stored("landing.raw").drop(DAY).join(mine.select("batch_id"), "batch_id", "left_semi"), failed
 
 
 def run_feed(wh: Warehouse, fetched: DataFrame, now, config: RunConfig | None = None) -> RunResult:
     """One scheduled run from the feed on: land the pages, fail when none is usable, run every stage."""
-    landed, _ = land_feed(wh, fetched, now)
-    pages.require_rows(landed)
-    return run_increment(wh, now, config)
+    def extract() -> StageResult:
+        landed, _ = land_feed(wh, fetched, now)
+        pages.require_rows(landed)
+        return StageResult("extract", True)
+
+    return run_increment(wh, now, config, extract=extract)
+
+
+def _is_done(wh: Warehouse, fetched: DataFrame, start, end, config: RunConfig) -> bool:
+    """Whether a run of this window has ended and all its usable pages have landed."""
+    started = F.col("start_time")
+    ended = wh.read("audit.runs").where((F.col("pipeline_name") == config.pipeline_name) & (F.col("status") != "running")
+                                        & (started >= start) & (started < end))
+    if ended.isEmpty():
+        return False
+    return pages.chosen_fetches(fetched).join(wh.stored("landing.fetches"), "page_key", "left_anti").isEmpty()
+
+
+def run_feed_windows(wh: Warehouse, fetched: DataFrame, config: RunConfig | None = None) -> dict:
+    """One run per six-hour window in which pages were fetched, in time order; the result of each run by its clock.
+
+    A run's clock is the window's last fetch. A run without a usable page is recorded as failed and the next one goes on.
+    Windows that were run before are left out, unless new pages have come, so doing everything again changes nothing.
+    """
+    config = config or RunConfig(pipeline_name=FEED_PIPELINE)
+    windows = fetched.groupBy(run_window(F.col("requested_at")).alias("start")).agg(F.max("requested_at").alias("now"))
+    results = {}
+    for start, now in sorted(map(tuple, windows.collect())):  # four rows a day
+        end = start + timedelta(hours=RUN_WINDOW_HOURS)
+        mine = fetched.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
+        if _is_done(wh, mine, start, end, config):
+            continue
+        try:
+            results[now] = run_feed(wh, mine, now, config)
+        except pages.EmptyExtractError as error:
+            log.warning("the run at %s failed: %s", now, error)
+    return results

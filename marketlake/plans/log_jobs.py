@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import run_window
-from marketlake.operators import layers, monitoring, quality
+from marketlake.operators import layers, monitoring, outliers, quality, reports
 from marketlake.operators.cursors import above
 from marketlake.sources.tables import read_input
 
 
 def validated_log(spark: SparkSession, folder: str, *extra: str, where: Column | None = None,
-                  keep_rule_errors: bool = False) -> DataFrame:
+                  **options) -> DataFrame:
     """The landing log with its verdicts and typed columns, and the landing columns named in ``extra``.
 
     Columns and rows are chosen before the payloads are parsed, so that both choices reach the scan.
@@ -24,7 +24,7 @@ def validated_log(spark: SparkSession, folder: str, *extra: str, where: Column |
     quotes = read_input(spark, folder, "quote_log")
     if where is not None:
         quotes = quotes.where(where)
-    return quality.validate(quotes.select("ingestion_id", "payload", *extra), keep_rule_errors=keep_rule_errors)
+    return quality.validate(quotes.select("ingestion_id", "payload", *extra), **options)
 
 
 def typed_quotes(spark: SparkSession, folder: str, *extra: str, where: Column | None = None) -> DataFrame:
@@ -136,3 +136,27 @@ def source_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     v = validated_log(spark, folder, "source_name", "created_at").withColumn("landing_date", F.to_date("created_at"))
     return quality.quality_metrics(v, by=["source_name", "landing_date"]).select(
         "source_name", "landing_date", "total_records", "valid_records", "invalid_records", "quality_score")
+
+
+# A price this many times above or below the coin's median can't be right.
+IMPLAUSIBLE_FACTOR = 100.0
+# Runs in a week: a coin that none of them updated may have been delisted.
+STALE_AFTER_RUNS = 28
+
+
+def implausible_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid quotes with an absurd price, which would distort the summary and the movers."""
+    valid = validated_log(spark, folder, keep_sent=("current_price",)).where("is_valid")
+    quotes = valid.select("ingestion_id", "coin_id", F.col("current_price_sent").alias("price"))
+    return outliers.implausible_prices(quotes, IMPLAUSIBLE_FACTOR)
+
+
+def stale_coins(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins in the latest state that no run has updated for more than a week of runs, to check for delisting."""
+    return monitoring.stale_coins(read_input(spark, folder, "coin_latest"), typed_quotes(spark, folder, "created_at"),
+                                  read_input(spark, folder, "quote_log"), STALE_AFTER_RUNS)
+
+
+def daily_price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close price per coin and day, from every valid quote."""
+    return reports.price_candles(typed_quotes(spark, folder, "extraction_timestamp"))

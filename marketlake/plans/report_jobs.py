@@ -84,3 +84,18 @@ def silver_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the latest-state table's declared constraints."""
     return contracts.violations(read_input(spark, folder, "coin_latest"), contracts.LATEST_CONTRACT)
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily index of prices weighted by market cap, 100 on the first day."""
+    return reports.market_index(daily(spark, folder))
+
+
+def leader_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank-1 coin's share of the market per day, and its change since the last day that had a leader."""
+    return reports.leader_share_trend(daily(spark, folder))
+
+
+def coin_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Swings, dependence on the market and deepest fall of each coin's price."""
+    return reports.coin_risk(daily(spark, folder))

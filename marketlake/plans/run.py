@@ -87,10 +87,12 @@ def _close_run(wh: Warehouse, run_id: int, now, status: str, counts, error: str
     wh.write("audit.runs", closed)
 
 
-def run_increment(wh: Warehouse, now, config: RunConfig | None = None, stop_hook=None, upto=None) -> RunResult:
+def run_increment(wh: Warehouse, now, config: RunConfig | None = None, stop_hook=None, upto=None,
+                  extract=None) -> RunResult:
     """Run the four stages once at ``now``; see the module docstring.
 
-    ``upto`` caps the landing increment at an id (replays of a landed log).
+    ``upto`` caps the landing increment at an id (replays of a landed log). ``extract`` is called first, to land new
+    records; when it fails, the run fails before any stage.
     """
     config = config or RunConfig()
     run_id = _open_run(wh, now, config) if config.audit else None
@@ -102,6 +104,8 @@ def run_increment(wh: Warehouse, now, config: RunConfig | None = None, stop_hook
         ("silver", lambda: S.silver_stage(wh, now, stop_hook)),
         ("gold", lambda: S.gold_stage(wh, now, config.refresh, stop_hook)),
     )
+    if extract is not None:
+        steps = (("extract", extract), *steps)
     for name, step in steps:
         try:
             res = step()

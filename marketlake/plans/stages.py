@@ -10,6 +10,7 @@ rewritten per touched partition from the same inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from marketlake.operators import layers, quality, reports
 from marketlake.operators.merge import insert_missing, upsert
 from marketlake.sources.tables import Warehouse, bronze_bucket
 
+REPORTS = ("summary", "performers", "dominance")
 REFRESH_MODES = ("touched_dates", "new_rows")
 
 # Columns each gold report replaces on a key conflict; the others keep their first values.
@@ -268,9 +270,10 @@ def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=Non
     increment = gold_increment(wh, refresh)
     if not increment.pending:
         return StageResult("gold", False, increment.from_id, increment.from_id)
-    for report in ("summary", "performers", "dominance"):
-        refresh_report(wh, report, increment, now)
-        _checkpoint(stop_hook, f"gold:{report}")
+    # The reports don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        for report, _ in zip(REPORTS, pool.map(lambda r: refresh_report(wh, r, increment, now), REPORTS)):
+            _checkpoint(stop_hook, f"gold:{report}")
     _advance(wh, "gold", increment.to_id, now)
     _checkpoint(stop_hook, "gold:cursor")
     return StageResult("gold", True, increment.from_id, increment.to_id, increment.pending, {"dates": increment.dates})

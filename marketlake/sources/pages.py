@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions import payload as P
 from marketlake.functions.clock import run_window
 
 
@@ -40,14 +41,15 @@ def page_elements(pages: DataFrame) -> DataFrame:
     with the JSON reader instead, so that element keeps its repeated key and
     is quarantined downstream rather than dropped with its page.
     """
-    # An array ends with a bracket; the variant parser alone would ignore what follows it.
-    is_array = F.col("body").rlike(r"(?s)^\s*\[.*\]\s*$")
-    as_variant = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    as_text = F.from_json(F.col("body"), "array<string>")
+    as_variant = F.try_variant_get(F.col("_value"), "$", "array<variant>")
+    # As in the strict parser: the body must be the only element before its own hash.
+    enclosed = F.from_json(F.expr(P.enclosed_sql("body")), "array<string>")
+    as_text = F.when(F.get(enclosed, F.lit(1)) == F.xxhash64("body").cast("string"),
+                     F.from_json(F.get(enclosed, F.lit(0)), "array<string>"))
     elements = (F.when(as_variant.isNotNull(), F.transform(as_variant, lambda e: F.to_json(e)))
                 .otherwise(F.transform(as_text, _fallback_text)))
-    ok = (F.col("http_status") == 200) & is_array
-    return pages.withColumn("elements", F.when(ok, elements))
+    ok = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[")
+    return P.parse_column(pages, "body", "_value").withColumn("elements", F.when(ok, elements)).drop("_value")
 
 
 def split_records(pages: DataFrame) -> DataFrame:
@@ -70,7 +72,10 @@ def fetch_groups(pages: DataFrame) -> DataFrame:
 
 def extract_guard(pages: DataFrame) -> DataFrame:
     """Page groups with their fetch counts, landed record count, and whether the read must fail."""
-    groups = fetch_groups(pages)
+    return guard_groups(fetch_groups(pages))
+
+
+def guard_groups(groups: DataFrame) -> DataFrame:
     has = F.col("usable_fetches") > 0
     return groups.select(
         "window_start", "page_no", "fetches", "usable_fetches",
@@ -80,7 +85,11 @@ def extract_guard(pages: DataFrame) -> DataFrame:
 
 def chosen_fetches(pages: DataFrame) -> DataFrame:
     """The latest usable fetch of every page group, with its number of records ``n``."""
-    return fetch_groups(pages).where(F.col("usable_fetches") > 0).select("window_start", "page_no", "_latest.*")
+    return chosen_of_groups(fetch_groups(pages))
+
+
+def chosen_of_groups(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("usable_fetches") > 0).select("window_start", "page_no", "_latest.*")
 
 
 def place_groups(chosen: DataFrame) -> DataFrame:
@@ -125,8 +134,12 @@ def assign_ids(pages: DataFrame, id_offset: int = 0, batch_offset: int = 0) -> D
     return fetched_records(pages, with_ids(chosen_fetches(pages), id_offset, batch_offset))
 
 
+class EmptyExtractError(RuntimeError):
+    """No fetched page holds a record."""
+
+
 def require_rows(df: DataFrame, what: str = "the feed read") -> DataFrame:
     """Fail when a read returned no records instead of landing nothing silently."""
     if df.isEmpty():
-        raise RuntimeError(f"{what} returned no usable records")
+        raise EmptyExtractError(f"{what} returned no usable records")
     return df

@@ -107,7 +107,7 @@ TABLES = {
                                ("ingestion_id",), (), "append"),
     "rejected.records": TableSpec("rejected", "records", schema(("ingestion_id", LONG), ("source_payload", STR),
                                                                 ("rejection_reason", STR), ("rejected_at", NTZ)),
-                                  ("ingestion_id",), (), "append"),
+                                  ("ingestion_id",), (), "append", day_of="rejected_at"),
     "bronze.latest": TableSpec("bronze", "latest", T.StructType(INPUT_SCHEMAS["coin_latest"].fields
                                                                 + [T.StructField("bucket", INT)]),
                                ("coin_id",), ("bucket",)),
@@ -211,6 +211,20 @@ class Warehouse:
         """Replace the partitions that ``df`` has rows for and leave the others."""
         self._writer(table, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
+    def remove(self, table: str, gone: DataFrame, key: str) -> None:
+        """Take the rows with the given keys out of a table that is kept by day; only the days that hold some are rewritten."""
+        rows = self.stored(table)
+        days = {r[0] for r in rows.join(gone, key, "left_semi").select(DAY).distinct().collect()}
+        if not days:
+            return
+        left = rows.where(F.col(DAY).isin(list(days))).join(gone, key, "left_anti")
+        emptied = days - {r[0] for r in left.select(DAY).distinct().collect()}
+        self.replace(table, left)
+        for day in emptied:
+            # Days without rows are not part of the write above.
+            self.empty(table).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.path(table)}/{DAY}={day}")
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to any table and leave those that it holds as they are."""
         self._writer(table, df).mode("append").parquet(self.path(table))

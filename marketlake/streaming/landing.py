@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 
 from marketlake.functions.clock import run_window
+from marketlake.operators import cursors as C
 from marketlake.operators import layers, quality
 from marketlake.operators.merge import insert_missing, upsert
 from marketlake.plans import run as RUN
@@ -61,8 +62,9 @@ def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.
     """Land and fully process every micro-batch of the landing stream until it is drained.
 
     The rows of each micro-batch that the landing table lacks are added to it, then one audited run consumes it with
-    ``now`` = the batch's latest landing time. Stages read above their cursors, so files must arrive in id order;
-    files of one micro-batch may hold ids in any order. A failed quality gate is recorded by
+    ``now`` = the batch's latest landing time. Stages read above their cursors; when new rows have lower ids, as in a file
+    that arrives late, the cursors first go back to them, so that files may arrive in any order. What has landed since is
+    then read again, and counted again in the late run's quality metrics. A failed quality gate is recorded by
     the run and does not stop the stream; the held-back rows are merged by
     the next run. ``stop_hook(step)`` may raise to simulate a stop.
     """
@@ -74,7 +76,14 @@ def run_landing_stream(wh: Warehouse, source: str, checkpoint: str, config: RUN.
             return
         # A landing batch can span two micro-batches, so rows are added by id and no partition is replaced.
         landed = wh.read("landing.raw").where(F.col("ingestion_id").between(low, high))
-        wh.append("landing.raw", insert_missing(landed, batch, ["ingestion_id"]))
+        new = insert_missing(landed, batch, ["ingestion_id"])
+        lowest = new.agg(F.min("ingestion_id")).first()[0]
+        if lowest is not None:
+            # Before the rows land: after a stop in between, the repeated micro-batch still finds them missing.
+            passed = C.reopen(wh.read("audit.cursors"), lowest, now).collect()
+            if passed:
+                wh.write("audit.cursors", wh.spark.createDataFrame(passed, INPUT_SCHEMAS["stage_cursors"]))
+        wh.append("landing.raw", new)
         if stop_hook is not None:
             stop_hook(f"batch{batch_id}:landed")
         results.append(RUN.run_increment(wh, now, config, stop_hook=stop_hook))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import cursors, quality
-from marketlake.plans.landing import land_feed, register_fetches, run_feed
+from marketlake.plans.landing import land_feed, register_fetches, run_feed, run_feed_windows
 from marketlake.sources import feed
 from marketlake.sources import pages as P
 from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse
@@ -37,6 +37,8 @@ PAGES = [
     (5, T2, 1, 200, '[{"id": "a", "id": "a", "symbol": "a"}, null, "text", 7, [1]]'),
     (6, T2, 2, 200, '[{"id": "x", "sym'),                                        # truncated
     (7, T2, 3, 429, None),
+    (8, T2, 4, 200, '[{"id": "a"}] junk ]'),                                     # text after the array
+    (9, T2, 5, 200, '[{"id": "a", "id": "b"}] junk ]'),
 ]
 
 
@@ -51,7 +53,7 @@ def test_split_keeps_order_and_odd_elements(pages):
     assert json.loads(out[(2, 3)])["id"] == "c"
     assert out[(5, 1)] == '{"id":"a","id":"a","symbol":"a"}'
     assert [out[(5, i)] for i in range(2, 6)] == ["null", '"text"', "7", "[1]"]
-    assert not any(k in (3, 4, 6, 7) for k, _ in out)
+    assert not any(k in (3, 4, 6, 7, 8, 9) for k, _ in out)
 
 
 def test_guard_flags_groups_without_usable_fetch(pages):
@@ -121,7 +123,7 @@ def test_landing_the_same_pages_again_changes_nothing(wh, pages):
     once = sorted(map(tuple, first.select(*LANDED).collect()))
     _, failed = land_feed(wh, pages, "2025-03-01 07:05:00")
     assert len(once) == 8 and landed(wh) == once
-    assert failed.count() == 4
+    assert failed.count() == 6
 
 
 def test_pages_fetched_at_one_time_all_land(spark, wh):
@@ -176,3 +178,34 @@ def test_a_run_starts_with_the_pages_of_the_feed(spark, wh, tmp_path):
 def test_a_run_fails_when_no_page_is_usable(wh, pages):
     with pytest.raises(RuntimeError, match="no usable records"):
         run_feed(wh, pages.where("page_no > 1"), "2025-03-01 12:00:00")
+
+
+def test_a_failed_extract_is_recorded_and_no_stage_runs(wh, pages):
+    wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), T0))
+    with pytest.raises(P.EmptyExtractError):
+        run_feed(wh, pages.where("page_no > 1"), T2)
+    run = wh.read("audit.runs").first()
+    assert run.status == "failed" and run.error_message.startswith("[task: extract] the feed read")
+    assert wh.read("audit.quality").isEmpty()
+
+
+def test_feed_windows_run_once_each(spark, wh):
+    """Window 2 has no usable page; window 3 fails the gate, and window 4 takes up its valid quotes."""
+    wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), T0))
+    at = [T0 + dt.timedelta(hours=6 * n) for n in range(4)]
+    broken = json.dumps([quote("c"), quote("d") | {"current_price": "many"}])
+    rows = [(1, at[0], 1, 200, json.dumps([quote("a"), quote("b", 2)])), (2, at[1], 1, 500, "{}"), (3, at[2], 1, 200, broken),
+            (4, at[3], 1, 200, json.dumps([quote("a")]))]
+    fetched = spark.createDataFrame([(k, "markets", t, n, 250, s, 10, b) for k, t, n, s, b in rows], INPUT_SCHEMAS["feed_pages"])
+    results = run_feed_windows(wh, fetched)
+    assert [r.status for r in results.values()] == ["success", "failed", "success"]
+    assert [r.status for r in wh.read("audit.runs").orderBy("run_id").collect()] == ["success", "failed", "failed", "success"]
+    tables = ["landing.raw", "staging.valid", "rejected.records", "bronze.latest", "silver.daily", "gold.summary",
+              "gold.performers", "gold.dominance", "audit.cursors", "audit.quality", "audit.runs"]
+
+    def content():
+        return {t: sorted(map(str, wh.read(t).collect())) for t in tables}
+
+    before = content()
+    assert {r.coin_id for r in wh.read("silver.daily").collect()} == {"a", "b", "c"}
+    assert run_feed_windows(wh, fetched) == {} and content() == before

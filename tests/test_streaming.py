@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cursors, layers
 from marketlake.plans import feed_jobs, log_jobs
 from marketlake.plans.landing import land_feed
-from marketlake.sources.tables import Warehouse, read_input
+from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse, read_input
 from marketlake.streaming import jobs as stream_jobs
 from marketlake.streaming.landing import run_landing_stream
 from marketlake.streaming.pages import page_landing_stream
@@ -85,3 +86,30 @@ def test_history_rebuild_keys_are_unique(spark, sf001):
     assert snaps.count() == snaps.select("coin_id", "snapshot_date").distinct().count()
     assert snaps.where(F.col("current_price").isNull()).count() == 0
     assert set(snaps.columns) >= set(layers.QUOTE_COLUMNS)
+
+
+def test_files_that_arrive_out_of_order_give_the_same_tables(spark, tmp_path):
+    """The quotes are made up for the test; the file with the lowest ids arrives last."""
+    at = dt.datetime(2025, 3, 1, 6)
+    files = {"one": [(5, "a", 5), (6, "b", 6)], "two": [(7, "a", 7)], "late": [(2, "c", 2), (3, "b", 3)]}
+    whs = {}
+    for name, order in (("cut", list(files)), ("whole", [None])):
+        wh = whs[name] = Warehouse(spark, str(tmp_path / name / "wh"))
+        wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), at))
+        for part in order:
+            quotes = files[part] if part else sum(files.values(), [])
+            rows = [(n, n, "markets", at, json.dumps({"id": c, "symbol": c, "name": c, "current_price": p, "market_cap": 10,
+                                                      "market_cap_rank": 1}), at) for n, c, p in quotes]
+            source = tmp_path / name / "files"
+            spark.createDataFrame(rows, INPUT_SCHEMAS["quote_log"]).coalesce(1).write.mode("append").parquet(str(source))
+            run_landing_stream(wh, str(source), str(tmp_path / name / "state"))
+    for table in ("landing.raw", "bronze.latest", "silver.daily", "gold.summary", "gold.dominance"):
+        columns = [c for c in whs["cut"].read(table).columns if c != "ingestion_id" or table != "silver.daily"]
+        assert rows_of(whs["cut"], table, columns) == rows_of(whs["whole"], table, columns)
+    assert {r.coin_id: r.ingestion_id for r in whs["cut"].read("bronze.latest").collect()} == {"a": 7, "b": 6, "c": 2}
+    staged = whs["cut"].read("staging.valid").select("ingestion_id").collect()
+    assert sorted(r[0] for r in staged) == [2, 3, 5, 6, 7]
+
+
+def rows_of(wh, table, columns):
+    return rows(wh.read(table), columns)

@@ -42,6 +42,8 @@ CASES = [
     (with_() + " xyz", ALL_NULL),
     (with_() + "," + with_(), ALL_NULL),
     (with_() + "}", ALL_NULL),
+    (with_() + "] junk }", ALL_NULL),
+    (with_() + "]}", ALL_NULL),
     ("{}", ALL_NULL),
     (with_(name=" "), []),
     (with_(id=0), ["coin_id is null or empty"]),
