@@ -11,6 +11,7 @@ import functools
 import heapq
 import itertools
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,21 +76,23 @@ class BytePairs:
 
     def forget(self) -> None:
         """Start with no known words."""
-        self.words: dict[str, int] = {}
+        self.words: defaultdict[str, int] = defaultdict(itertools.count().__next__)
         self.tokens, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def longest(self, word: bytes) -> list[int]:
         """The longest token at the start of the word, then at the start of the rest, and so on."""
-        whole = self.starts.get(word, -1)
+        known, size = self.starts.get, len(word)
+        whole = known(word, -1)
         if whole >= 0:
             return [whole]
         found, at = [], 0
-        while at < len(word):
-            end, best, stop = at + 1, -1, at
-            while end <= len(word) and (number := self.starts.get(word[at:end])) is not None:
+        while at < size:
+            for end in range(at + 1, size + 1):
+                number = known(word[at:end])
+                if number is None:
+                    break
                 if number >= 0:
                     best, stop = number, end
-                end += 1
             found.append(best)
             at = stop
         return found
@@ -215,8 +218,8 @@ class BytePairs:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > REMEMBERED:
             self.forget()
-        known, number = len(self.words), self.words.setdefault
-        words = [np.array([number(w, len(self.words)) for w in self.split(t)], np.int64) for t in texts]
+        known = len(self.words)
+        words = [np.fromiter(map(self.words.__getitem__, self.split(t)), np.int64) for t in texts]
         new = list(itertools.islice(self.words, known, None))
         plain = [w for w in new if w not in self.special]
         encoded = iter(self.encode_words(plain))
@@ -242,28 +245,35 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, decoded: bool = False, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
     """Per document doc_id and ids, the token ids of its whole text under the byte-level BPE file at ``path``.
 
-    The file must lie at this path on every worker. A null or empty text has no ids, special tokens written out in a text
-    become their own ids, repeated rows stay repeated, other columns are ignored, and an empty table gives an empty one.
+    With ``decoded``, column ``text`` holds what the ids decode to. The file must lie at this path on every worker. A null
+    or empty text has no ids, special tokens written out in a text become their own ids, repeated rows stay repeated, other
+    columns are ignored, and an empty table gives an empty one.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(path)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": byte_pairs(path).encode(frame["text"].tolist())})
+            # A few megabytes of text at a time, so that long texts don't pile up with their ids.
+            for _, part in frame.groupby(frame["text"].str.len().cumsum() // BATCH, sort=False):
+                ids = pairs.encode(part["text"].tolist())
+                found = pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
+                yield found.assign(text=[pairs.decode(i) for i in ids]) if decoded else found
 
     # Ids of documents travel as text, which is exact for nulls and for any type.
     rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    encoded = rows.mapInPandas(encode, "doc_id string, ids array<int>")
+    encoded = rows.mapInPandas(encode, "doc_id string, ids array<int>" + ", text string" * decoded)
     return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
-    """The rows of :func:`encode_texts` with ``text``, what their ids stand for; no ids give an empty text."""
+    """Rows of doc_id and ids with ``text``, what the ids stand for; no ids give an empty text."""
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield frame.assign(text=[byte_pairs(path).decode(ids) for ids in frame["ids"]])
 
     rows = encoded.select(F.col("doc_id").cast("string"), "ids")
-    decoded = rows.mapInPandas(decode, "doc_id string, ids array<int>, text string")
-    return decoded.withColumn("doc_id", F.col("doc_id").cast(encoded.schema["doc_id"].dataType))
+    found = rows.mapInPandas(decode, "doc_id string, ids array<int>, text string")
+    return found.withColumn("doc_id", F.col("doc_id").cast(encoded.schema["doc_id"].dataType))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.byte_pairs import decode_ids, encode_texts
+from marketlake.llm.byte_pairs import encode_texts
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.lm_scoring import text_log_probabilities
@@ -137,7 +137,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number and digest of every document's byte-level tokens, and the digest of what they decode to."""
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    decoded = decode_ids(encode_texts(documents(spark, folder), path), path)
+    decoded = encode_texts(documents(spark, folder), path, decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))

@@ -37,6 +37,8 @@ def test_token_ids_and_texts_equal_the_tokenizers_library(docs):
         expected[row.doc_id, tuple(ids), library.decode(ids, skip_special_tokens=False)] += 1
     found = decode_ids(encode_texts(docs, VOCABULARY), VOCABULARY).collect()
     assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == expected
+    found = encode_texts(docs, VOCABULARY, decoded=True).collect()
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == expected
     assert encode_texts(docs.limit(0), VOCABULARY).isEmpty()
 
 
