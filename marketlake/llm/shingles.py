@@ -8,6 +8,7 @@ WORDS = 5
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
+_LENGTH = np.uint64(0xD1B54A32D192ED03)
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -17,7 +18,8 @@ def word_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
     """A 64-bit hash of each word in a byte array, taken eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray((len(data),), "<u8", padded.tobytes(), strides=(1,))
-    hashes = length.astype(np.uint64)
+    # The length is spread over all bits, so that it can't cancel out against the bytes.
+    hashes = length.astype(np.uint64) * _LENGTH
     todo, at, left = np.arange(len(start)), start, length
     while len(todo):
         mixed = (hashes[todo] ^ (eights[at] & _MASKS[np.minimum(left, 8)])) * _MIX

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from marketlake.llm import turn_tree as tree_module
 from marketlake.llm.byte_pairs import BytePairs, decode_ids, encode_texts
 from marketlake.llm.repeats import periodic_runs
+from marketlake.llm.shingles import split_words, word_hashes
 from marketlake.llm.turn_tree import turn_tree
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -55,6 +56,12 @@ def test_words_merged_one_by_one_and_together_agree():
     assert pairs.merge_short(words) == [pairs.merge(w) for w in words]
 
 
+def test_words_with_null_characters_have_hashes_of_their_own():
+    words = ["b", "a\0", "a", "a\0\0", "b\0", "a" * 8, "a" * 8 + "\0"]
+    data, start, end, _ = split_words([" ".join(words).encode()])
+    assert len(set(word_hashes(data, start, end - start).tolist())) == len(words)
+
+
 def runs_of(words: list) -> list:
     found: dict = {}
     for period in range(1, len(words) // 4 + 1):
