@@ -72,3 +72,21 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Se
             value = (F.when(in_t & in_s, matched).when(in_t, F.col(f"t.{name}")).otherwise(new))
         out_cols.append(value.cast(target.schema[name].dataType).alias(name))
     return joined.select(*out_cols)
+
+
+def newest_prices(carried: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each coin's newest snapshot price and the one before it, from those carried so far and further snapshots.
+
+    Snapshots may be of any day and come in any order; one of a day already carried replaces it.
+    """
+    known = carried.select("coin_id", F.explode(F.array(
+        F.struct("snapshot_date", "current_price"),
+        F.struct(F.col("previous_date").alias("snapshot_date"), F.col("previous_price").alias("current_price")))).alias("_s"))
+    rows = known.select("coin_id", "_s.*", F.lit(0).alias("_new")).where("snapshot_date is not null").unionByName(
+        snapshots.select("coin_id", "snapshot_date", "current_price", F.lit(1).alias("_new")))
+    days = rows.groupBy("coin_id", "snapshot_date").agg(F.max_by("current_price", "_new").alias("current_price"))
+    # A coin has at most one entry per day.
+    latest = F.sort_array(F.collect_list(F.struct("snapshot_date", "current_price")), asc=False)
+    return days.groupBy("coin_id").agg(latest.alias("_d")).select(
+        "coin_id", F.col("_d")[0]["snapshot_date"].alias("snapshot_date"), F.col("_d")[0]["current_price"].alias("current_price"),
+        F.get("_d", F.lit(1))["snapshot_date"].alias("previous_date"), F.get("_d", F.lit(1))["current_price"].alias("previous_price"))

@@ -104,7 +104,11 @@ def movement_label(current: Column, previous: Column) -> Column:
 
 def performers(silver: DataFrame, extra: tuple = ()) -> DataFrame:
     """The performers report: every snapshot, unsorted and unlimited, with the columns named in ``extra``."""
-    prev = with_previous_price(silver)
+    return movements(with_previous_price(silver), extra)
+
+
+def movements(prev: DataFrame, extra: tuple = ()) -> DataFrame:
+    """The performers rows of snapshots that come with their previous price."""
     cur, pp = F.col("current_price"), F.col("previous_price")
     return prev.select(
         "snapshot_date", "coin_id", "symbol", "coin_name", "current_price", "previous_price",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import layers, quality
 from marketlake.operators.merge import insert_missing, upsert
+from marketlake.plans.stages import carry_prices
 from marketlake.sources.tables import Warehouse
 
 CORRECTED = (*layers.QUOTE_COLUMNS[1:], "processed_at", "ingestion_id", "last_ingestion_id")
@@ -44,5 +45,6 @@ def recover_quotes(wh: Warehouse, now) -> DataFrame:
     rows = corrected.withColumns({"last_ingestion_id": F.col("ingestion_id"),
                                   "processed_at": F.lit(now).cast("timestamp_ntz").cast("timestamp")}).drop("replaced")
     wh.write("silver.daily", upsert(daily, rows, ["coin_id", "snapshot_date"], CORRECTED))
+    carry_prices(wh, rows)
     wh.remove("rejected.records", found.select("ingestion_id"), "ingestion_id")
     return corrected

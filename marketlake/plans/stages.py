@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cursors as C
 from marketlake.operators import layers, quality, reports
-from marketlake.operators.merge import insert_missing, upsert
+from marketlake.operators.merge import insert_missing, newest_prices, upsert
 from marketlake.sources.tables import Warehouse, bronze_bucket
 
 REPORTS = ("summary", "performers", "dominance")
@@ -161,6 +161,8 @@ def silver_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     target = wh.read("silver.daily").where(F.col("snapshot_date") == day)
     wh.write("silver.daily", layers.merge_daily(target, incoming))
     _checkpoint(stop_hook, "silver:data")
+    carry_prices(wh, incoming)
+    _checkpoint(stop_hook, "silver:carried")
     _advance(wh, "silver", hi, now)
     _checkpoint(stop_hook, "silver:cursor")
     return StageResult("silver", True, cursor, hi, pending)
@@ -174,9 +176,20 @@ def merge_snapshots(wh: Warehouse, incoming: DataFrame, dates: list | None = Non
         return []
     target = wh.read("silver.daily").where(F.col("snapshot_date").isin(dates))
     wh.write("silver.daily", layers.merge_daily(target, incoming))
+    carry_prices(wh, incoming)
     return dates
 
 
+def carry_prices(wh: Warehouse, snapshots: DataFrame) -> None:
+    """Take merged snapshots into the table of each coin's newest prices, in warehouses that keep one."""
+    if not wh.has("silver.carried"):
+        return
+    bucket = bronze_bucket(F.col("coin_id"), wh.bronze_buckets)
+    touched = _touched_values(snapshots.select(bucket.alias("b")), "b")
+    carried = wh.read("silver.carried").where(F.col("bucket").isin(touched)).drop("bucket")
+    wh.write("silver.carried", newest_prices(carried, snapshots).withColumn("bucket", bucket))
+
+
 def upsert_report_rows(wh: Warehouse, table: str, rows: DataFrame, keys, update) -> None:
     """Upsert report rows, rewriting only the date partitions the rows fall in.
 
@@ -217,6 +230,17 @@ def refresh_performers(silver: DataFrame, touched: DataFrame, now, include_next:
     return out.withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
 
 
+def refresh_performers_carried(silver: DataFrame, carried: DataFrame, touched: DataFrame, now) -> DataFrame:
+    """As :func:`refresh_performers`, with previous prices from the carried ones; only late days read the history."""
+    key = ["coin_id", "snapshot_date"]
+    newest = touched.join(carried.select(*key, "previous_price"), key)
+    out = reports.movements(newest).withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
+    late = touched.join(carried.select(*key), key, "left_anti")
+    if late.isEmpty():
+        return out
+    return out.unionByName(refresh_performers(silver, late, now).join(newest.select(*key), key, "left_anti"))
+
+
 @dataclass
 class GoldIncrement:
     """The snapshots changed since the gold cursor: their days and, where only new rows count, these rows."""
@@ -255,7 +279,10 @@ def refresh_report(wh: Warehouse, report: str, increment: GoldIncrement, now) ->
         keys, update = ["coin_id", "snapshot_date"], DOMINANCE_UPDATE
     else:
         touched = silver.where(F.col("snapshot_date").isin(dates)) if new is None else new
-        rows = refresh_performers(silver, touched, now, include_next=new is None)
+        if new is None and wh.has("silver.carried"):
+            rows = refresh_performers_carried(silver, wh.read("silver.carried"), touched, now)
+        else:
+            rows = refresh_performers(silver, touched, now, include_next=new is None)
         keys, update = ["coin_id", "snapshot_date"], PERFORMERS_UPDATE
     # The rows are used twice, to find the days that they fall in and to merge them.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

@@ -132,6 +132,13 @@ def silver_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("silver.daily").select(*SILVER_COLUMNS)
 
 
+def carried_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coin's newest price and the one before it, kept current while the days rebuilt from the log are merged."""
+    wh = new_warehouse(spark, folder, "carried_prices", tables=("silver", "carried"))
+    S.merge_snapshots(wh, _history_incoming(spark, folder, RUN_NOW))
+    return wh.read("silver.carried").drop("bucket")
+
+
 # ------------------------------------------------------------- gold refresh
 def _refreshed(spark: SparkSession, folder: str, report: str, refresh: str = "touched_dates") -> DataFrame:
     """Refresh one report for the days touched since the gold cursor; the report table."""

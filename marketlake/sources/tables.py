@@ -1,7 +1,7 @@
 """Declared schemas, the input tables and the layered warehouse.
 
 The warehouse keeps seven layers (landing, staging, rejected, bronze, silver,
-gold, audit) and twelve typed Parquet tables under one root folder. Nothing is
+gold, audit) and thirteen typed Parquet tables under one root folder. Nothing is
 inferred: every read applies the declared schema, and a table that has not
 been written yet reads as an empty DataFrame of that schema.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.operators.merge import last_per_key
+from marketlake.operators.merge import last_per_key, newest_prices
 from marketlake.session import apply_runtime_conf
 
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
@@ -113,6 +113,9 @@ TABLES = {
                                ("coin_id",), ("bucket",)),
     "silver.daily": TableSpec("silver", "daily", INPUT_SCHEMAS["coin_daily"], ("coin_id", "snapshot_date"),
                               ("snapshot_date",)),
+    "silver.carried": TableSpec("silver", "carried", schema(
+        ("coin_id", STR), ("snapshot_date", DATE), ("current_price", PRICE), ("previous_date", DATE), ("previous_price", PRICE),
+        ("bucket", INT)), ("coin_id",), ("bucket",)),
     "gold.summary": TableSpec("gold", "summary", schema(
         ("snapshot_date", DATE), ("total_coins", LONG), ("total_market_cap", CAP), ("avg_price", PRICE),
         ("highest_price", PRICE), ("lowest_price", PRICE), ("top_coin_id", STR), ("top_coin_market_cap", CAP),
@@ -145,7 +148,7 @@ def bronze_bucket(coin_id, buckets: int) -> "F.Column":
 
 @dataclass
 class Warehouse:
-    """The eleven layered tables under one root folder.
+    """The layered tables under one root folder.
 
     ``extra_reads`` lists read-only Parquet folders that also belong to a
     table, such as an existing landing log the warehouse was started from.
@@ -171,6 +174,10 @@ class Warehouse:
             except Exception:
                 return False
 
+    def has(self, table: str) -> bool:
+        """Whether the table was ever written."""
+        return self._exists(self.path(table))
+
     def empty(self, table: str) -> DataFrame:
         spec = TABLES[table]
         return self.spark.createDataFrame([], spec.schema)
@@ -243,6 +250,11 @@ class Warehouse:
     def attach(self, table: str, path: str) -> None:
         self.extra_reads.setdefault(table, []).append(path)
 
+    def start_carried(self, snapshots: DataFrame) -> None:
+        """Begin the table of each coin's newest prices, which later merges keep current."""
+        prices = newest_prices(self.empty("silver.carried").drop("bucket"), snapshots)
+        self.write("silver.carried", prices.withColumn("bucket", bronze_bucket(F.col("coin_id"), self.bronze_buckets)))
+
     def register_views(self) -> None:
         """Expose every table as a temp view named ``<layer>_<table>``."""
         for name, spec in TABLES.items():
@@ -256,7 +268,7 @@ class Warehouse:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, folder: str,
-                    tables: tuple = ("landing", "bronze", "silver", "cursors", "quality", "runs"),
+                    tables: tuple = ("landing", "bronze", "silver", "carried", "cursors", "quality", "runs"),
                     bronze_buckets: int = DEFAULT_BRONZE_BUCKETS) -> "Warehouse":
         """A warehouse started from the given tables of ``folder``.
 
@@ -273,6 +285,8 @@ class Warehouse:
             wh.write("bronze.latest", latest.withColumn("bucket", bronze_bucket(F.col("coin_id"), bronze_buckets)))
         if "silver" in tables:
             wh.write("silver.daily", read_input(spark, folder, "coin_daily"))
+        if "carried" in tables:
+            wh.start_carried(read_input(spark, folder, "coin_daily"))
         if "cursors" in tables:
             wh.write("audit.cursors", read_input(spark, folder, "stage_cursors"))
         if "quality" in tables:
