@@ -79,6 +79,24 @@ def snapshots_from_log(quotes: DataFrame, extraction_col: str = "extraction_time
                         "ingestion_id", cols)
 
 
+def history_revisions(quotes: DataFrame) -> DataFrame:
+    """Daily snapshots whose price, cap or rank became known or changed only after their day, with both sets of values.
+
+    ``quotes`` are typed quotes with extraction_timestamp and created_at. What landed before the end of the day is known.
+    """
+    dated = quotes.withColumn("snapshot_date", F.to_date("extraction_timestamp"))
+    values = F.struct("current_price", "market_cap", "market_cap_rank", "created_at")
+    in_time = F.col("created_at") < F.date_add("snapshot_date", 1).cast("timestamp_ntz")
+    days = dated.groupBy("coin_id", "snapshot_date").agg(
+        F.max_by(values, F.when(in_time, F.col("ingestion_id"))).alias("known"), F.max_by(values, "ingestion_id").alias("final"))
+    same = [F.col(f"known.{c}") == F.col(f"final.{c}") for c in ("current_price", "market_cap", "market_cap_rank")]
+    return days.where(F.col("known").isNull() | ~(same[0] & same[1] & same[2])).select(
+        "coin_id", "snapshot_date", F.col("known.current_price").alias("known_price"),
+        F.col("final.current_price").alias("final_price"), F.col("known.market_cap").alias("known_market_cap"),
+        F.col("final.market_cap").alias("final_market_cap"), F.col("known.market_cap_rank").alias("known_rank"),
+        F.col("final.market_cap_rank").alias("final_rank"), F.col("final.created_at").alias("revised_at"))
+
+
 def last_quote_per_day(quotes: DataFrame, extraction_col: str = "extraction_timestamp") -> DataFrame:
     """Per coin and extraction day: highest valid ingestion id and the number of valid quotes."""
     dated = quotes.withColumn("quote_date", F.to_date(extraction_col))

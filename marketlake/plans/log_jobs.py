@@ -160,3 +160,8 @@ def stale_coins(spark: SparkSession, folder: str) -> DataFrame:
 def daily_price_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Open, high, low and close price per coin and day, from every valid quote."""
     return reports.price_candles(typed_quotes(spark, folder, "extraction_timestamp"))
+
+
+def history_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily snapshots that changed after their day, with the values known at the time, so that backtests don't look ahead."""
+    return layers.history_revisions(typed_quotes(spark, folder, "extraction_timestamp", "created_at"))

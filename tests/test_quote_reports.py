@@ -101,3 +101,32 @@ def test_risk_of_coins(spark):
     # The market moves half as much as a, as b stands still at the same weight.
     assert found["a"].beta == pytest.approx(2) and found["b"].beta == pytest.approx(0) and found["b"].returns == 3
     assert tuple(found["once"])[1:] == (0, None, None, 0.0)
+
+
+def test_revisions_show_what_was_known_at_the_time(spark):
+    log = landing(spark, (1, 1, 1, payload("same", 5)), (9, 2, 30, payload("same", 5)), (2, 1, 1, payload("new price", 5)),
+                  (8, 1, 25, payload("new price", 6)), (3, 23, 24, payload("late only", 7)), (5, 1, 2, payload("older", 1)),
+                  (4, 1, 40, payload("older", 2)), (6, 1, 1, payload("rank", 1)), (7, 1, 24, payload("rank", 1, rank=2)))
+    quotes = layers.project_quotes(quality.validate(log), extra=("extraction_timestamp", "created_at"))
+    found = {r.coin_id: r for r in layers.history_revisions(quotes).collect()}
+    assert {c: (r.known_price, r.final_price, r.known_rank, r.final_rank) for c, r in found.items()} == {
+        "new price": (5, 6, 1, 1), "late only": (None, 7, None, 1), "rank": (1, 1, 1, 2)}
+    assert found["new price"].revised_at == DAY + dt.timedelta(hours=25)
+
+
+def test_key_profile_equals_a_plain_count(spark):
+    """Objects count when they parse as a whole and repeat no key."""
+    folder = scale_dir("odd")
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    expected: dict = {}
+    for row in log_jobs.read_input(spark, folder, "quote_log").select("created_at", "payload").collect():
+        repeated = []
+        try:
+            pairs = json.loads(row.payload, object_pairs_hook=lambda p: repeated.append(len(dict(p)) < len(p)) or dict(p))
+        except ValueError:
+            continue
+        for key, value in pairs.items() if isinstance(pairs, dict) and not any(repeated) else ():
+            group = row.created_at.date(), key, kinds[type(value)]
+            expected[group] = expected.get(group, 0) + 1
+    found = {tuple(r)[:3]: r.payload_count for r in log_jobs.payload_key_profile(spark, folder).collect()}
+    assert found == expected
