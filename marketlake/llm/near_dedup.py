@@ -1,4 +1,4 @@
-"""Texts that share most of their word n-grams: MinHash bands with exact verification."""
+"""Texts that share most of their word n-grams: a forest of MinHash prefix tries with exact verification."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from marketlake.llm.frames import fixed, numbered
 from marketlake.llm.shingles import WORDS, shingle_hashes
 
 SIMILARITY = 0.8
-TREES = 24
+# Trees that every text stands in, and those for texts whose prefixes are shared by too many others.
+TREES, MORE_TREES = 24, 96
 LONGEST_PREFIX = 12
 RECALL = 0.999
 # Texts whose pairs one task verifies: a larger group is dealt out as pairs of blocks of this size.
@@ -83,48 +84,118 @@ def _lowest(similar: np.ndarray) -> np.ndarray:
         lowest = lower
 
 
-def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
-    """Per row of (row_id, id, text): class_row and class_id, the smallest row and id of its class, links and copies."""
-    length = prefix_length(similarity)
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-
+def _signer(words: int, trees: int, length: int):
+    """Replace the texts of a partition by their signatures' prefixes."""
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), BATCH):
                 part = frame.iloc[start:start + BATCH]
-                yield pd.DataFrame({"row_id": part["row_id"], "id": part["id"], "digest": part["digest"],
-                                    "prefixes": list(_prefixes(part["text"].tolist(), words, TREES, length))})
+                yield part.drop(columns="text").assign(prefixes=list(_prefixes(part["text"].tolist(), words, trees, length)))
+    return sign
+
+
+def _shingler(words: int):
+    """Replace the texts of a partition by their sets of shingles."""
+    def shingle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), BATCH):
+                part = frame.iloc[start:start + BATCH]
+                hashes, counts = shingle_hashes(part["text"].tolist(), words)
+                yield part.drop(columns="text").assign(
+                    shingles=[np.unique(s).view(np.int64) for s in np.split(hashes, np.cumsum(counts)[:-1])])
+    return shingle
+
+
+def _with_text(wanted: DataFrame, texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add its text to each ``node``; one whose rows repeat both id and text may come more than once."""
+    found = wanted.join(texts.select(F.col("text_id").alias("node"), F.col("digest").alias("_digest"),
+                                     F.col("id").alias("_id")), "node")
+    same = (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id"))
+    return contents.join(found, same).select(*wanted.columns, "text")
+
+
+def _links(signed: DataFrame, crowd: int | None = None) -> DataFrame:
+    """Link each ``node`` (a) to the first one (b) that has the same prefix in some tree.
+
+    A line per text and tree, never a pair per couple. ``crowded`` tells whether more than ``crowd`` texts share the prefix.
+    """
+    places = signed.select("node", F.explode("prefixes").alias("prefix"))
+    heads = places.groupBy("prefix").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return fixed(places.join(heads, "prefix").select(
+        F.col("node").alias("a"), "b", (F.col("n") > crowd if crowd else F.lit(False)).alias("crowded")), "matches")
+
 
+def _forest(texts: DataFrame, contents: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Edges (a, b) that connect all texts which meet in the forest.
+
+    Prefixes are shortened until a similar text is met with the target recall. Where more than a block of texts share such a
+    prefix, most of them have no more than a passage in common. These texts keep longer prefixes and stand in more trees
+    instead, which gives the same recall.
+    """
+    met = _links(texts.select(F.col("text_id").alias("node"), "prefixes"), BLOCK)
+    edges = met.where("not crowded").select("a", "b")
+    crowded = met.where("crowded").select(F.col("a").alias("node")).distinct()
+    if crowded.isEmpty():
+        return edges
+    signed = _with_text(crowded, texts, contents).mapInPandas(
+        _signer(words, MORE_TREES, prefix_length(similarity, MORE_TREES)), "node long, prefixes array<long>")
+    return edges.union(_links(signed).select("a", "b"))
+
+
+def _rare_groups(sets: DataFrame, similarity: float) -> DataFrame:
+    """Split groups (node, root, shingles) where no similar pair can be, exactly: node and root of those that remain.
+
+    Two similar sets have one of their rarest shingles in common, as each may lack only a few of the other's. So what many
+    texts of a group share connects nobody.
+    """
+    held = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("root", "shingle").agg(F.count("*").alias("n"))
+    ranked = held.join(counts, ["root", "shingle"]).groupBy("node", "root", "size").agg(
+        F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked"))
+    kept = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1).cast("int")
+    rare = ranked.select("node", "root", F.explode(F.slice("ranked", 1, kept)).alias("s")).where("s.n > 1").select(
+        "node", "root", F.col("s.shingle").alias("shingle"))
+    heads = rare.groupBy("root", "shingle").agg(F.min("node").alias("head"))
+    return _groups(rare.join(heads, ["root", "shingle"]).select(F.col("node").alias("a"), F.col("head").alias("b")))
+
+
+def _groups(edges: DataFrame) -> DataFrame:
+    """The node and root of all connected texts, roots included."""
+    stars = components(edges)
+    return stars.union(stars.select("root", "root").distinct())
+
+
+def _candidates(texts: DataFrame, contents: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Groups (node, root) outside of which no text has a similar one."""
+    groups = _groups(_forest(texts, contents, similarity, words))
+    large = groups.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("root")
+    if large.isEmpty():
+        return groups
+    sets = _with_text(groups.join(large, "root").select("node", "root"), texts, contents).mapInPandas(
+        _shingler(words), "node long, root long, shingles array<long>")
+    return groups.join(large, "root", "left_anti").select("node", "root").union(_rare_groups(fixed(sets, "shingles"), similarity))
+
+
+def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
+    """Per row of (row_id, id, text): class_row and class_id, the smallest row and id of its class, links and copies."""
+    rows = rows.select("row_id", "id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
     kind = rows.schema["id"].dataType.simpleString()
-    signed = fixed(rows.select("row_id", F.col("id"), digest, "text").mapInPandas(
-        sign, f"row_id long, id {kind}, digest binary, prefixes array<long>"), "signatures")
+    signed = fixed(rows.mapInPandas(_signer(words, TREES, prefix_length(similarity)),
+                                    f"row_id long, id {kind}, digest binary, prefixes array<long>"), "signatures")
     # Copies share their digest, so one row stands for all of them from here on.
     texts = fixed(signed.groupBy("digest").agg(F.min("row_id").alias("text_id"), F.min("id").alias("id"),
                                                F.count("*").alias("copies"), F.first("prefixes").alias("prefixes")),
                   "texts")
 
-    # A text is linked to the first one with the same band: a line per text and tree, never a pair per couple.
-    nodes = texts.select("text_id", F.explode("prefixes").alias("node"))
-    heads = nodes.groupBy("node").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    candidates = components(nodes.join(heads, "node").select(F.col("text_id").alias("a"), F.col("head").alias("b")))
-    members = candidates.union(candidates.select("root", "root").distinct())
-    sizes = candidates.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks"))
+    contents = rows.drop("row_id")
+    members = _candidates(texts, contents, similarity, words)
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tasks = F.ceil(F.lit(members.count()) / TASK_TEXTS)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.join(sizes, "root").join(texts.select(F.col("text_id").alias("node"), "digest"), "node")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-
-    def shingle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), BATCH):
-                part = frame.iloc[start:start + BATCH]
-                hashes, counts = shingle_hashes(part["text"].tolist(), words)
-                sets = [np.unique(s).tobytes() for s in np.split(hashes, np.cumsum(counts)[:-1])]
-                yield part.drop(columns="text").assign(shingles=sets)
-
-    contents = rows.select(digest, "text").dropDuplicates(["digest"]).join(dealt, "digest")
-    sets = contents.select("node", "root", "blocks", "block", "text").mapInPandas(
-        shingle, "node long, root long, blocks int, block int, shingles binary")
+    dealt = (members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .select("node", "root", "blocks", "block"))
+    sets = _with_text(dealt, texts, contents).mapInPandas(
+        _shingler(words), "node long, root long, blocks int, block int, shingles array<long>")
     pairs = sets.withColumn("other", other).select(
         "node", "root", "shingles", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
         F.when(F.col("blocks") == 1, F.struct(F.pmod(F.xxhash64("root"), tasks).alias("task"), F.lit(-1).alias("a"), F.lit(-1).alias("b")))
@@ -133,8 +204,8 @@ def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
 
     def verify(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, group in frame.groupby("root", sort=False):
-            similar = _similar([np.frombuffer(s, np.uint64) for s in group["shingles"]], group["side"].to_numpy(), similarity)
+        for _, group in frame.drop_duplicates("node").groupby("root", sort=False):
+            similar = _similar(group["shingles"].tolist(), group["side"].to_numpy(), similarity)
             node = group["node"].to_numpy()
             found.append(pd.DataFrame({"node": node, "links": similar.sum(axis=1), "joined": node[_lowest(similar)]}))
         return pd.concat(found)
@@ -155,8 +226,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
                     text_col: str = "text") -> DataFrame:
     """Join documents whose sets of word n-grams have a Jaccard similarity of ``similarity`` or more.
 
-    Signatures are cut into bands, as short as the target recall asks for. Texts that share a band form candidate groups,
-    whose pairs are then compared exactly, large groups block by block.
+    Texts meet in a forest of prefix tries over their signatures, at prefixes as short as the target recall asks for. Those
+    that meet form candidate groups. Large groups are split where their texts share only common shingles; then all pairs of
+    a group are compared exactly, block by block.
 
     Returns per document doc_id, class_id (the smallest id among all documents that it is connected to), links (other
     texts similar to its own) and copies (documents with its very text). A null text counts as empty, a text with fewer

@@ -197,6 +197,36 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert drop_near_duplicates(docs).count() == len(found)
 
 
+def test_texts_of_one_template_stay_apart(spark, monkeypatch):
+    """Texts that share most of a template are no near copies and must not be compared as one group."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    template, rows = prose(11, 120), []
+    for n in range(60):
+        own = [f"own{n}x{k}" for k in range(60)]
+        rows.append((2 * n, f"{template} {' '.join(own)}"))
+        if n % 3 == 0:
+            rows.append((2 * n + 1, f"{template} {' '.join(own[:-3])} other words{n}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups, search = [], near_dedup._candidates
+    monkeypatch.setattr(near_dedup, "_candidates", lambda *given: groups.append(search(*given)) or groups[-1])
+    found = {r.doc_id: (r.class_id, r.links) for r in near_duplicates(docs).collect()}
+    assert found == {n: (n - n % 2, int(n // 2 % 3 == 0)) for n, _ in rows}
+    assert groups[0].groupBy("root").count().agg(F.max("count")).first()[0] <= 8
+
+
+def test_forest_finds_similar_pairs_as_often_as_asked(spark, monkeypatch):
+    """Pairs at the threshold meet, by short prefixes and, when these are crowded, by long ones in more trees."""
+    rows = []
+    for n in range(300):
+        words = [f"w{n}x{k}" for k in range(104)]
+        # 89 of 100 shingles are shared by both texts: a similarity of 89 / 111.
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join([*words[:93], *(f"v{n}x{k}" for k in range(11))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for block in (near_dedup.BLOCK, 1):
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        assert near_duplicates(docs).where("links = 1").count() >= 0.99 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(100, 101), (102, 101), (7, 7)], "a long, b long"))
