@@ -15,15 +15,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import run_window
+from marketlake.functions.clock import run_window, whole_seconds_between
 from marketlake.operators import layers, quality, reports
 from marketlake.operators.merge import last_per_key
 from marketlake.plans import run as RUN
 from marketlake.plans import stages as S
-from marketlake.plans.log_jobs import history_snapshots, validated_log
-from marketlake.plans.recovery import recover_quotes
+from marketlake.plans.log_jobs import history_snapshots, implausible_prices, validated_log
+from marketlake.plans.recovery import recover_quotes, withdraw_quotes
 from marketlake.session import work_dir
-from marketlake.sources.tables import Warehouse, input_path, read_input
+from marketlake.sources.tables import Warehouse, bronze_bucket, input_path, read_input
 
 # Clock of the history jobs: when the rebuild runs.
 HISTORY_NOW = "2025-03-01 00:00:00"
@@ -83,6 +83,20 @@ def replay_runs(wh: Warehouse, windows: list, config: RUN.RunConfig | None = Non
     return results
 
 
+def consuming_runs(validated: DataFrame, min_score: float) -> DataFrame:
+    """Per six-hour window of validated rows, the first run from it on that passes the gate, and that run's clock.
+
+    Only the window table, four rows a day, passes through the global window.
+    """
+    m = quality.quality_metrics(validated, by=["window_start"])
+    clocks = validated.groupBy("window_start").agg(F.max("created_at").alias("now"))
+    windows = m.join(clocks, "window_start").withColumn("passed", F.col("quality_score") >= F.lit(min_score))
+    later = Window.orderBy("window_start").rowsBetween(0, Window.unboundedFollowing)
+    consumer = F.min(F.when(F.col("passed"), F.struct(F.col("window_start").alias("run"), "now"))).over(later)
+    return windows.select("window_start", consumer.alias("_c")).select(
+        "window_start", F.col("_c.run").alias("run"), F.col("_c.now").alias("run_now"))
+
+
 def replayed_snapshots(landing: DataFrame, min_score: float = 95.0) -> DataFrame:
     """Daily snapshot rows produced by replaying ``landing`` as six-hourly runs, computed as one plan.
 
@@ -99,14 +113,7 @@ def replayed_snapshots(landing: DataFrame, min_score: float = 95.0) -> DataFrame
     """
     v = quality.validate(landing.select("ingestion_id", "payload", "created_at"))
     v = v.withColumn("window_start", run_window(F.col("created_at")))
-    m = quality.quality_metrics(v, by=["window_start"])
-    clocks = v.groupBy("window_start").agg(F.max("created_at").alias("now"))
-    windows = m.join(clocks, "window_start").withColumn("passed", F.col("quality_score") >= F.lit(min_score))
-    later = Window.orderBy("window_start").rowsBetween(0, Window.unboundedFollowing)
-    consumer = F.min(F.when(F.col("passed"), F.struct(F.col("window_start").alias("run"), "now"))).over(later)
-    runs = windows.select("window_start", consumer.alias("_c")).select(
-        "window_start", F.col("_c.run").alias("run"), F.col("_c.now").alias("run_now"))
-    quotes = layers.project_quotes(v, extra=("window_start",)).join(runs, "window_start").where(
+    quotes = layers.project_quotes(v, extra=("window_start",)).join(consuming_runs(v, min_score), "window_start").where(
         F.col("run").isNotNull())
     cols = ["ingestion_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "run_now"]
     per_run = last_per_key(quotes, ["coin_id", "run"], "ingestion_id", cols)
@@ -149,3 +156,34 @@ def recover_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Bring back quotes rejected only for numbers sent as text; the daily snapshots that this corrects."""
     corrected = recover_quotes(history_warehouse(spark, folder, "recover_rejected_quotes"), HISTORY_NOW)
     return corrected.select("coin_id", "snapshot_date", *layers.QUOTE_COLUMNS[1:], "ingestion_id", "replaced")
+
+
+def withdraw_implausible_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take quotes with absurd prices out of the warehouse; the daily snapshots and movements that this corrects."""
+    wh = history_warehouse(spark, folder, "withdraw_implausible_quotes")
+    wh.append("silver.daily", read_input(spark, folder, "coin_daily"))
+    latest = layers.merge_latest(wh.empty("bronze.latest").drop("bucket"), layers.latest_quotes(wh.read("staging.valid")),
+                                 HISTORY_NOW)
+    wh.write("bronze.latest", latest.withColumn("bucket", bronze_bucket(F.col("coin_id"), wh.bronze_buckets)))
+    return withdraw_quotes(wh, implausible_prices(spark, folder), "implausible price", HISTORY_NOW)
+
+
+# Quotes should be taken up within one run of the schedule.
+TARGET_HOURS = 6
+
+
+def reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of the feed, how long its quotes took until a run took them up, and how many are late or still waiting.
+
+    Rows of a failed run wait for the next one that passes the quality gate. A quote that landed several times counts once,
+    when it is first taken up.
+    """
+    v = validated_log(spark, folder, "created_at", "extraction_timestamp").withColumn("window_start", run_window(F.col("created_at")))
+    landed = layers.project_quotes(v, extra=("window_start", "extraction_timestamp"))
+    taken = landed.join(consuming_runs(v, quality.DEFAULT_MIN_SCORE), "window_start").groupBy(
+        "coin_id", "extraction_timestamp").agg(F.min("run_now").alias("taken_at"))
+    due = F.col("extraction_timestamp") + F.make_dt_interval(hours=F.lit(TARGET_HOURS))
+    return taken.groupBy(F.to_date("extraction_timestamp").alias("quote_date")).agg(
+        F.count("*").alias("quotes"), F.count_if(F.col("taken_at") > due).alias("late"),
+        F.count_if(F.col("taken_at").isNull()).alias("waiting"),
+        F.max(whole_seconds_between(F.col("extraction_timestamp"), F.col("taken_at"))).alias("worst_delay_seconds"))

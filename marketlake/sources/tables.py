@@ -87,6 +87,7 @@ class TableSpec:
     mode: str = "merge"  # "merge": rewritten by partition; "append": once per key; "latest": the last row per key counts
     latest_by: tuple = ()  # the columns whose highest values mark the last row of a key
     day_of: str | None = None  # a timestamp whose day names the row's folder, in place of partition_by
+    stamped: bool = False  # day_of is the writing run's own clock, so that a write fills one folder
 
     @property
     def qualified(self) -> str:
@@ -104,7 +105,7 @@ TABLES = {
     "staging.valid": TableSpec("staging", "valid", schema(
         ("ingestion_id", LONG), ("payload", STR), ("coin_id", STR), ("symbol", STR), ("coin_name", STR),
         ("current_price", PRICE), ("market_cap", CAP), ("market_cap_rank", INT), ("created_at", TS)),
-                               ("ingestion_id",), (), "append"),
+                               ("ingestion_id",), (), "append", day_of="created_at", stamped=True),
     "rejected.records": TableSpec("rejected", "records", schema(("ingestion_id", LONG), ("source_payload", STR),
                                                                 ("rejection_reason", STR), ("rejected_at", NTZ)),
                                   ("ingestion_id",), (), "append", day_of="rejected_at"),
@@ -224,13 +225,17 @@ class Warehouse:
         days = {r[0] for r in rows.join(gone, key, "left_semi").select(DAY).distinct().collect()}
         if not days:
             return
-        left = rows.where(F.col(DAY).isin(list(days))).join(gone, key, "left_anti")
-        emptied = days - {r[0] for r in left.select(DAY).distinct().collect()}
-        self.replace(table, left)
-        for day in emptied:
-            # Days without rows are not part of the write above.
-            self.empty(table).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                f"{self.path(table)}/{DAY}={day}")
+        self.replace_folders(table, rows.where(F.col(DAY).isin(list(days))).join(gone, key, "left_anti"), days)
+
+    def replace_folders(self, table: str, df: DataFrame, values) -> None:
+        """Replace the folders of the given days or buckets by ``df``, also those that it has no rows for."""
+        folder = DAY if TABLES[table].day_of else TABLES[table].partition_by[0]
+        emptied = set(values) - {r[0] for r in df.select(folder).distinct().collect()}
+        self.replace(table, df)
+        for value in emptied:
+            # Folders without rows are not part of the write above.
+            self.empty(table).drop(folder).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.path(table)}/{folder}={value}")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to any table and leave those that it holds as they are."""
@@ -242,8 +247,8 @@ class Warehouse:
         folders = spec.partition_by
         if spec.day_of:
             rows, folders = rows.withColumn(DAY, F.to_date(spec.day_of)), (DAY,)
-        if not folders:
-            return rows.write
+        if not folders or spec.stamped:
+            return rows.write.partitionBy(*folders)
         # Gathers each folder's rows first, so that files follow the data's size; large folders stay split.
         return rows.hint("rebalance", *folders).write.partitionBy(*folders)
 
