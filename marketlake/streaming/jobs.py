@@ -10,6 +10,7 @@ from marketlake.session import work_dir
 from marketlake.sources.tables import Warehouse, input_path
 from marketlake.streaming import landing as L
 from marketlake.streaming import pages as SP
+from marketlake.streaming.alerts import price_alert_stream
 
 LATEST_COLUMNS = ("coin_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "ingestion_id")
 
@@ -60,6 +61,12 @@ def stream_restart_checkpoint(spark: SparkSession, folder: str, stop_at: str = "
     return wh.read("bronze.latest").select(*LATEST_COLUMNS)
 
 
+def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for every move of a coin's price by a tenth since its last alert, raised while quotes land."""
+    root = work_dir(spark, "price_alerts")
+    return price_alert_stream(spark, L.table_files(folder, "quote_log"), f"{root}/checkpoint", f"{root}/alerts")
+
+
 def stream_page_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land feed responses from a stream of fetch files after the existing landing log; the landed rows."""
     root = work_dir(spark, "stream_page_landing")
