@@ -16,16 +16,19 @@ STEP = 32
 WINDOW = 48
 WIDTH = 16
 # Windows multiplied out at once, in scoring and in a step of training.
-BATCH = 128
+BATCH = 256
+# Exponents from here on are cut, as single precision can't hold the sums of their powers.
+LARGEST = 60
 
 
 def class_bounds(counts: np.ndarray) -> np.ndarray:
     """The first rank of each class, and the number of ranks.
 
-    A class around an id of probability p has about p ** -0.5 members, which makes the expected number of outputs per
-    prediction, classes and members of one class, as small as it can be.
+    A class around an id of probability p has about 2 * p ** -0.5 members. Half that size would make the outputs per
+    prediction, classes and members of one class, as few as they can be, but every class also costs a step of its own. Ids that never occurred have classes of their
+    own: they would fill up the class of the rarest ones, which is worked out whenever one of these is due.
     """
-    classes = np.cumsum(np.sqrt(counts / counts.sum())).astype(int)
+    classes = np.cumsum(np.sqrt(counts / counts.sum()) / 2).astype(int) + (counts < 1)
     return np.append(np.flatnonzero(np.diff(classes, prepend=-1)), len(counts))
 
 
@@ -77,54 +80,65 @@ _BACK = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
 _FUTURE = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
 
 
+def _exponentials(x: np.ndarray, bound: float) -> np.ndarray:
+    """e to the power of x, in place; ``bound`` is a value that x can't pass, and far too large ones are cut."""
+    if not bound < LARGEST:
+        np.minimum(x, LARGEST, out=x)
+    return np.exp(x, out=x)
+
+
 def _attend(w: Weights, windows: np.ndarray) -> tuple:
     """The hidden state after each of the last STEP ids, and what the gradient needs."""
     x = np.take(w.embed, windows, axis=0)
     flat, late = x.reshape(-1, WIDTH), x[:, -STEP:].reshape(-1, WIDTH)
-    q = (late @ (w.query * np.float32(WIDTH**-0.5))).reshape(len(x), STEP, WIDTH)
-    k, v = ((flat @ m).reshape(len(x), WINDOW, WIDTH) for m in (w.key, w.value))
+    asks = late @ np.hstack([w.query * np.float32(WIDTH**-0.5), w.own])
+    tells = (flat @ np.hstack([w.key, w.value])).reshape(len(x), WINDOW, 2 * WIDTH)
+    q, k, v = asks[:, :WIDTH].reshape(len(x), STEP, WIDTH), tells[:, :, :WIDTH], tells[:, :, WIDTH:]
     attention = q @ k.transpose(0, 2, 1)
     attention += w.distance[np.maximum(_BACK, 0)] + _FUTURE
-    np.minimum(attention, 60, out=attention)
-    np.exp(attention, out=attention)
-    attention /= attention @ np.ones((WINDOW, 1), np.float32)
+    longest = [np.einsum("bij,bij->bi", a, a).max() for a in (q, k)]
+    _exponentials(attention, np.sqrt(longest[0] * longest[1]) + w.distance.max())
+    # The shares of attention are these values by their sums; whatever is narrower gets divided in their place.
+    part = 1 / (attention @ np.ones((WINDOW, 1), np.float32))
     hidden = np.ones((len(late), WIDTH + 1), np.float32)
-    np.tanh((attention @ v).reshape(-1, WIDTH) + late @ w.own, out=hidden[:, :-1])
-    return x, late, q, k, v, attention, hidden
+    np.tanh((attention @ v * part).reshape(-1, WIDTH) + asks[:, WIDTH:], out=hidden[:, :-1])
+    return x, late, q, k, v, attention, part, hidden
 
 
-def _softmax(hidden: np.ndarray, outputs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logarithm of the wanted outputs' probabilities, and all probabilities."""
-    p = hidden @ outputs.T
-    np.minimum(p, 60, out=p)
+def _softmax(hidden: np.ndarray, outputs: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple:
+    """The logarithm of the wanted outputs' probabilities; to learn, also the loss's gradient by hidden and outputs."""
+    # Hidden states lie between -1 and 1.
+    p = _exponentials(hidden @ outputs.T, np.abs(outputs).sum(axis=1).max())
     rows = np.arange(len(p))
-    picked = p[rows, wanted]
-    np.exp(p, out=p)
-    total = p @ np.ones(p.shape[1], np.float32)
-    p /= total[:, None]
-    return picked - np.log(total), p
+    picked, total = p[rows, wanted], p @ np.ones(p.shape[1], np.float32)
+    found = np.log(np.maximum(picked, np.float32(1e-37))) - np.log(total)
+    if not learn:
+        return (found,)
+    p[rows, wanted] -= total
+    part = 1 / total[:, None]
+    return found, p @ outputs * part, p.T @ (hidden * part)
 
 
 def _predict(w: Weights, hidden: np.ndarray, ranks: np.ndarray, learn: bool = False) -> tuple:
     """The natural logarithm of each rank's probability; to learn, also the loss's gradient by hidden, outer and inner."""
     kind = np.searchsorted(w.bounds, ranks, "right") - 1
-    found, p = _softmax(hidden, w.outer, kind)
-    if learn:
-        p[np.arange(len(p)), kind] -= 1
-        d_hidden, d_outer = p @ w.outer, p.T @ hidden
-        d_inner = np.zeros((w.bounds[kind.max() + 1], WIDTH + 1), np.float32)
+    # Sorted by class, the members of one class are a slice.
     order = np.argsort(kind.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(len(w.bounds)))
+    kind, ranks, hidden = kind[order], ranks[order], hidden[order]
+    found, *gradients = _softmax(hidden, w.outer, kind, learn)
+    if learn:
+        d_inner = np.zeros((w.bounds[kind[-1] + 1], WIDTH + 1), np.float32)
+    cuts = np.searchsorted(kind, np.arange(len(w.bounds)))
     for c in np.flatnonzero(np.diff(cuts)):
-        rows, members = order[cuts[c]:cuts[c + 1]], slice(w.bounds[c], w.bounds[c + 1])
-        state, wanted = hidden[rows], ranks[rows] - w.bounds[c]
-        more, p = _softmax(state, w.inner[members], wanted)
+        rows, members = slice(cuts[c], cuts[c + 1]), slice(w.bounds[c], w.bounds[c + 1])
+        more, *changes = _softmax(hidden[rows], w.inner[members], ranks[rows] - w.bounds[c], learn)
         found[rows] += more
         if learn:
-            p[np.arange(len(p)), wanted] -= 1
-            d_hidden[rows] += p @ w.inner[members]
-            d_inner[members] = p.T @ state
-    return (found, d_hidden, d_outer, d_inner) if learn else (found,)
+            gradients[0][rows] += changes[0]
+            d_inner[members] = changes[1]
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return (found[back], gradients[0][back], gradients[1], d_inner) if learn else (found[back],)
 
 
 def log_probabilities(w: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -137,30 +151,32 @@ def log_probabilities(w: Weights, windows: np.ndarray, targets: np.ndarray) -> n
 
 def gradient(w: Weights, windows: np.ndarray, targets: np.ndarray) -> tuple[float, list]:
     """The mean loss over the targets that aren't below 0 and its gradient, each with the rows that it is for."""
-    x, late, q, k, v, attention, hidden = _attend(w, windows)
+    x, late, q, k, v, attention, part, hidden = _attend(w, windows)
     asked = np.flatnonzero(targets.ravel() >= 0)
     found, d_asked, d_outer, d_inner = _predict(w, hidden[asked], targets.ravel()[asked], learn=True)
     share = np.float32(1 / len(asked))
     d_state = np.zeros_like(late)
     d_state[asked] = d_asked[:, :-1] * share
     d_state *= 1 - hidden[:, :-1] ** 2
-    d_mixed = d_state.reshape(len(x), STEP, WIDTH)
+    d_mixed = d_state.reshape(len(x), STEP, WIDTH) * part
     d_scores = d_mixed @ v.transpose(0, 2, 1)
-    d_scores -= (d_scores * attention) @ np.ones((WINDOW, 1), np.float32)
+    d_scores -= np.einsum("bij,bij->bi", d_scores, attention)[:, :, None] * part
     d_scores *= attention
     d_distance = np.bincount(np.maximum(_BACK, 0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW).astype(np.float32)
-    d_q = (d_scores @ k).reshape(-1, WIDTH) * np.float32(WIDTH**-0.5)
-    d_k = (d_scores.transpose(0, 2, 1) @ q).reshape(-1, WIDTH)
-    d_v = (attention.transpose(0, 2, 1) @ d_mixed).reshape(-1, WIDTH)
-    d_x = (d_k @ w.key.T + d_v @ w.value.T).reshape(x.shape)
-    d_x[:, -STEP:] += (d_q @ w.query.T + d_state @ w.own.T).reshape(len(x), STEP, WIDTH)
+    d_asks = np.concatenate([(d_scores @ k).reshape(-1, WIDTH) * np.float32(WIDTH**-0.5), d_state], axis=1)
+    d_tells = np.concatenate([d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed], axis=2)
+    d_tells = d_tells.reshape(-1, 2 * WIDTH)
+    d_x = (d_tells @ np.hstack([w.key, w.value]).T).reshape(x.shape)
+    d_x[:, -STEP:] += (d_asks @ np.hstack([w.query, w.own]).T).reshape(len(x), STEP, WIDTH)
     order = np.argsort(windows.ravel().astype(np.uint16), kind="stable")
     ranks, first = np.unique(windows.ravel()[order], return_index=True)
-    d_embed = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
-    flat, all_ = x.reshape(-1, WIDTH), slice(None)
+    d_embed = np.add.reduceat(d_x.reshape(-1, WIDTH).T[:, order], first, axis=1).T
+    (d_query, d_own), (d_key, d_value) = (
+        np.hsplit(a.T @ d, 2) for a, d in ((late, d_asks), (x.reshape(-1, WIDTH), d_tells)))
+    all_ = slice(None)
     return -float(found.mean()), [
-        (ranks, d_embed), (all_, late.T @ d_q), (all_, flat.T @ d_k), (all_, flat.T @ d_v), (all_, late.T @ d_state),
-        (all_, d_distance), (all_, d_outer * share), (slice(len(d_inner)), d_inner * share)]
+        (ranks, d_embed), (all_, d_query), (all_, d_key), (all_, d_value), (all_, d_own), (all_, d_distance),
+        (all_, d_outer * share), (slice(len(d_inner)), d_inner * share)]
 
 
 class Trainer:
