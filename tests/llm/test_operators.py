@@ -22,9 +22,11 @@ from marketlake.llm.attention import LanguageModel, Trainer, log_probabilities
 from marketlake.llm.components import components
 from marketlake.llm.exact_dedup import drop_exact_duplicates, equal_texts, exact_duplicates
 from marketlake.llm.licenses import find_licenses
+from marketlake.llm.jobs import license_labels
 from marketlake.llm.lm_scoring import text_log_probabilities
 from marketlake.llm.mixing import mix_documents, mix_plan
 from marketlake.llm.near_dedup import drop_near_duplicates, near_duplicates
+from marketlake.llm.notices import WHOLE
 from marketlake.llm.packing import packed_documents, plan_sequences, sequence_ids
 from marketlake.llm.quality import fit_quality, quality_score
 from marketlake.llm.secrets import BASE_RULES, Rule, find_secrets, span_text
@@ -351,6 +353,37 @@ def test_license_phrases_and_notices(spark):
     assert len(spans[5]) == 300 and found[5].n_words == 600
 
 
+def test_reworded_notices_add_labels(spark):
+    """Some words are replaced and others added; the same words in disorder don't count."""
+    def reworded(text: str) -> str:
+        return " ".join("Other" if n % 14 == 6 else w + " indeed" if n % 14 == 13 else w for n, w in enumerate(text.split()))
+
+    rows = []
+    for n, text in enumerate(WHOLE):
+        words = text.split()
+        random.Random(n).shuffle(words)
+        rows += [(3 * n, f"so it says {reworded(text)} and more"), (3 * n + 1, " ".join(words)), (3 * n + 2, text.upper())]
+    found = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n, label in enumerate(WHOLE.values()):
+        notices = [[s for s in found[3 * n + part].spans if not s.exact] for part in range(3)]
+        assert {s.label for s in notices[0]} == {s.label for s in notices[2]} == {label} and not notices[1]
+        assert max(s.cover for s in notices[2]) == 1 and min(s.start for s in notices[0]) >= 3
+
+
+def test_license_query_equals_a_plain_search(spark, tmp_path):
+    texts = [None, "", "MIT License", "x mit-license, the General  Public License; apache license mit license", "mit é license",
+             "general public general public license", "apache licenses"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for r in license_labels(spark, str(tmp_path)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[r.doc_id] or "").lower())
+        hits = [(n, label) for p, label in phrases.items() for n in range(len(words)) if tuple(words[n:n + len(p)]) == p]
+        places = [n for n, _ in hits]
+        labels = ",".join(sorted({label for _, label in hits}))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels, r.score) == (
+            len(words), len(hits), min(places, default=None), max(places, default=None), labels, labels, float(bool(hits)))
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     for result in (balanced_shards(nothing, 4), exact_duplicates(nothing), mix_plan(nothing), packed_documents(nothing),
                    near_duplicates(nothing), find_secrets(nothing), find_licenses(nothing),
