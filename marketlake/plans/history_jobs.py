@@ -117,16 +117,7 @@ def replayed_snapshots(landing: DataFrame, min_score: float = 95.0) -> DataFrame
         F.col("run").isNotNull())
     cols = ["ingestion_id", "symbol", "coin_name", "current_price", "market_cap", "market_cap_rank", "run_now"]
     per_run = last_per_key(quotes, ["coin_id", "run"], "ingestion_id", cols)
-    dated = per_run.withColumn("snapshot_date", F.to_date("run_now"))
-    first = F.struct("symbol", "coin_name", "ingestion_id")
-    last = F.struct("current_price", "market_cap", "market_cap_rank", F.col("ingestion_id").alias("last_id"),
-                    "run_now")
-    days = dated.groupBy("coin_id", "snapshot_date").agg(F.min_by(first, "run").alias("_f"),
-                                                         F.max_by(last, "run").alias("_l"))
-    return days.select(
-        "coin_id", "snapshot_date", "_f.symbol", "_f.coin_name", "_l.current_price", "_l.market_cap",
-        "_l.market_cap_rank", "_f.ingestion_id", F.col("_l.last_id").alias("last_ingestion_id"),
-        F.col("_l.run_now").cast("timestamp").alias("processed_at"))
+    return layers.snapshots_of_runs(per_run.withColumn("run", F.col("run_now")))
 
 
 def replay_landing_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import RUN_WINDOW_HOURS, run_window
 from marketlake.operators.merge import insert_missing
+from marketlake.plans import catch_up
+from marketlake.plans.catch_up import PastRun
 from marketlake.plans.run import RunConfig, RunResult, run_increment
 from marketlake.plans.stages import StageResult
 from marketlake.session import checkpoint_root
@@ -69,13 +71,22 @@ def land_feed(wh: Warehouse, fetched: DataFrame, now) -> tuple[DataFrame, DataFr
     """
     # One small row per page group, so that the bodies are parsed once for all that follows.
     checkpoint_root(wh.spark)
-    groups = pages.fetch_groups(fetched).checkpoint()
+    return land_groups(wh, fetched, pages.fetch_groups(fetched).checkpoint(), now)
+
+
+def land_groups(wh: Warehouse, fetched: DataFrame, groups: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """As :func:`land_feed`, for page groups found before; ``now`` may be a table of clocks by ``window_start``."""
     chosen = pages.chosen_of_groups(groups)
     register_fetches(wh, chosen)
     mine = wh.read("landing.fetches").join(chosen.select("page_key"), "page_key", "left_semi")
     low, high = mine.agg(F.min("first_id"), F.max(F.col("first_id") + F.col("n") - 1)).first()
     if low is not None:
-        records = pages.fetched_records(fetched, mine).withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+        records = pages.fetched_records(fetched, mine)
+        if isinstance(now, DataFrame):
+            window = run_window(F.col("extraction_timestamp"))
+            records = records.join(F.broadcast(now), window == F.col("window_start")).withColumnRenamed("now", "created_at")
+        else:
+            records = records.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
         present = wh.read("landing.raw").where(F.col("ingestion_id").between(low, high))
         wh.append("landing.raw", insert_missing(present, records, ["ingestion_id"]))
         remove_replaced(wh, chosen)
@@ -94,14 +105,17 @@ def run_feed(wh: Warehouse, fetched: DataFrame, now, config: RunConfig | None =
     return run_increment(wh, now, config, extract=extract)
 
 
-def _is_done(wh: Warehouse, fetched: DataFrame, start, end, config: RunConfig) -> bool:
-    """Whether a run of this window has ended and all its usable pages have landed."""
-    started = F.col("start_time")
-    ended = wh.read("audit.runs").where((F.col("pipeline_name") == config.pipeline_name) & (F.col("status") != "running")
-                                        & (started >= start) & (started < end))
-    if ended.isEmpty():
-        return False
-    return pages.chosen_fetches(fetched).join(wh.stored("landing.fetches"), "page_key", "left_anti").isEmpty()
+def due_windows(wh: Warehouse, fetched: DataFrame, groups: DataFrame, pipeline: str) -> list:
+    """The six-hour windows whose run is missing or has new pages, in time order: (start, last fetch, whether a page is usable)."""
+    start = run_window(F.col("requested_at")).alias("window_start")
+    windows = fetched.groupBy(start).agg(F.max("requested_at").alias("now"))
+    ended = wh.read("audit.runs").where((F.col("pipeline_name") == pipeline) & (F.col("status") != "running")).select(
+        run_window(F.col("start_time")).alias("window_start"), F.lit(True).alias("ended")).distinct()
+    landed = wh.stored("landing.fetches").select("page_key", F.lit(True).alias("landed")).distinct()
+    chosen = pages.chosen_of_groups(groups).join(landed, "page_key", "left").groupBy("window_start").agg(
+        F.lit(True).alias("usable"), F.count_if(F.col("landed").isNull()).alias("new"))
+    due = windows.join(ended, "window_start", "left").join(chosen, "window_start", "left").where("ended is null or new > 0")
+    return sorted((r.window_start, r.now, bool(r.usable)) for r in due.collect())  # four rows a day
 
 
 def run_feed_windows(wh: Warehouse, fetched: DataFrame, config: RunConfig | None = None) -> dict:
@@ -109,15 +123,44 @@ def run_feed_windows(wh: Warehouse, fetched: DataFrame, config: RunConfig | None
 
     A run's clock is the window's last fetch. A run without a usable page is recorded as failed and the next one goes on.
     Windows that were run before are left out, unless new pages have come, so doing everything again changes nothing.
+    The runs are done together, see :mod:`marketlake.plans.catch_up`. Only reports of new rows need one run after the other.
     """
     config = config or RunConfig(pipeline_name=FEED_PIPELINE)
-    windows = fetched.groupBy(run_window(F.col("requested_at")).alias("start")).agg(F.max("requested_at").alias("now"))
+    checkpoint_root(wh.spark)
+    groups = pages.fetch_groups(fetched).checkpoint()
+    windows = due_windows(wh, fetched, groups, config.pipeline_name)
+    if config.refresh != "touched_dates":
+        return _run_in_turn(wh, fetched, windows, config)
+    if not windows:
+        return {}
+    runs = [PastRun(now) for _, now, _ in windows]
+    landing = [run for run, (_, _, usable) in zip(runs, windows) if usable]
+    catch_up.open_runs(wh, runs, config)
+    try:
+        for run in runs:
+            if run not in landing:
+                run.fail("extract", pages.NO_RECORDS)
+                log.warning("the run at %s failed: %s", run.now, run.error)
+        if landing:
+            clocks = wh.spark.createDataFrame([w[:2] for w in windows], "window_start timestamp_ntz, now timestamp_ntz")
+            mine = fetched.join(F.broadcast(clocks), run_window(F.col("requested_at")) == F.col("window_start"), "left_semi")
+            land_groups(wh, mine, groups.join(F.broadcast(clocks), "window_start", "left_semi"), clocks)
+            batches = wh.read("landing.fetches").join(clocks, "window_start").select("batch_id", "now")
+            catch_up.run_landed(wh, landing, batches, config)
+    except Exception as error:
+        # As when they run in turn: the first run fails, and the others are still to come.
+        runs[0].fail("catch_up", str(error).splitlines()[0])
+        catch_up.close_runs(wh, runs, runs[:1], config)
+        raise
+    catch_up.close_runs(wh, runs, runs, config)
+    return {run.now: run.result for run in landing}
+
+
+def _run_in_turn(wh: Warehouse, fetched: DataFrame, windows: list, config: RunConfig) -> dict:
     results = {}
-    for start, now in sorted(map(tuple, windows.collect())):  # four rows a day
+    for start, now, _ in windows:
         end = start + timedelta(hours=RUN_WINDOW_HOURS)
         mine = fetched.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
-        if _is_done(wh, mine, start, end, config):
-            continue
         try:
             results[now] = run_feed(wh, mine, now, config)
         except pages.EmptyExtractError as error:

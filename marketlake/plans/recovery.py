@@ -16,7 +16,7 @@ from marketlake.sources.tables import Warehouse, bronze_bucket
 CORRECTED = (*layers.QUOTE_COLUMNS[1:], "processed_at", "ingestion_id", "last_ingestion_id")
 
 
-def _work_tables(wh: Warehouse, job: str) -> Callable[[DataFrame, str], DataFrame]:
+def work_tables(wh: Warehouse, job: str) -> Callable[[DataFrame, str], DataFrame]:
     """A function that writes a result once, so that later steps still see it when the tables it came from have changed."""
     root = f"{wh.root.rstrip('/')}/work/{job}-{uuid.uuid4().hex}"
 
@@ -37,7 +37,7 @@ def recover_quotes(wh: Warehouse, now) -> DataFrame:
     rejected = wh.read("rejected.records").select("ingestion_id", F.col("source_payload").alias("payload"))
     readable = quality.validate(rejected, text_numbers=True).where("is_valid")
     days = wh.read("landing.raw").select("ingestion_id", F.to_date("extraction_timestamp").alias("snapshot_date"))
-    fixed = _work_tables(wh, "recovery")
+    fixed = work_tables(wh, "recovery")
     found = fixed(readable.join(days, "ingestion_id"), "quotes")
     staged = layers.staged_quotes(found, F.lit(now).cast("timestamp_ntz"))
     wh.write("staging.valid", insert_missing(wh.read("staging.valid"), staged, ["ingestion_id"]))
@@ -70,7 +70,7 @@ def withdraw_quotes(wh: Warehouse, wrong: DataFrame, reason: str, now) -> DataFr
     performers report shows them. Staging changes last, so a stopped withdrawal can be run again; a finished one finds
     nothing to do.
     """
-    fixed = _work_tables(wh, "withdrawal")
+    fixed = work_tables(wh, "withdrawal")
     key = ["coin_id", "snapshot_date"]
     staged = wh.read("staging.valid")
     gone = fixed(staged.join(wrong.select("ingestion_id"), "ingestion_id", "left_semi"), "quotes")

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import cursors as C
@@ -51,7 +51,8 @@ def _checkpoint(hook, step: str) -> None:
         hook(step)
 
 
-def _advance(wh: Warehouse, stage: str, new_id, now) -> None:
+def advance_cursor(wh: Warehouse, stage: str, new_id, now) -> None:
+    """Move one stage's cursor, after the stage has written its data."""
     cur = wh.read("audit.cursors")
     moved = C.advance(cur.where(F.col("pipeline_name") == stage), stage, new_id, now)
     wh.write("audit.cursors", moved)
@@ -102,15 +103,14 @@ def quality_stage(wh: Warehouse, now, min_score: float = quality.DEFAULT_MIN_SCO
         _checkpoint(stop_hook, "quality:metrics")
     finally:
         validated.unpersist()
-    _advance(wh, "quality", hi, now)
+    advance_cursor(wh, "quality", hi, now)
     _checkpoint(stop_hook, "quality:cursor")
     score = float(metrics_row.quality_score)
     result = StageResult("quality", True, cursor, hi, pending,
                          {"total": metrics_row.total_records, "valid": metrics_row.valid_records,
                           "invalid": metrics_row.invalid_records, "score": score})
     if score < min_score:
-        raise quality.QualityGateError(
-            f"quality score {score:.2f} is below the minimum of {min_score:.2f}", result)
+        raise quality.QualityGateError(quality.below_minimum(score, min_score), result)
     return result
 
 
@@ -138,7 +138,7 @@ def bronze_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     merged = layers.merge_latest(target.drop("bucket"), incoming, now)
     wh.write("bronze.latest", merged.withColumn("bucket", bronze_bucket(F.col("coin_id"), wh.bronze_buckets)))
     _checkpoint(stop_hook, "bronze:data")
-    _advance(wh, "bronze", hi, now)
+    advance_cursor(wh, "bronze", hi, now)
     _checkpoint(stop_hook, "bronze:cursor")
     return StageResult("bronze", True, cursor, hi, pending, {"buckets": len(buckets)})
 
@@ -163,7 +163,7 @@ def silver_stage(wh: Warehouse, now, stop_hook=None) -> StageResult:
     _checkpoint(stop_hook, "silver:data")
     carry_prices(wh, incoming)
     _checkpoint(stop_hook, "silver:carried")
-    _advance(wh, "silver", hi, now)
+    advance_cursor(wh, "silver", hi, now)
     _checkpoint(stop_hook, "silver:cursor")
     return StageResult("silver", True, cursor, hi, pending)
 
@@ -243,13 +243,17 @@ def refresh_performers_carried(silver: DataFrame, carried: DataFrame, touched: D
 
 @dataclass
 class GoldIncrement:
-    """The snapshots changed since the gold cursor: their days and, where only new rows count, these rows."""
+    """The snapshots changed since the gold cursor: their days and, where only new rows count, these rows.
+
+    ``first_ranks`` holds the ranks that new performers rows start with, where the snapshots have changed since.
+    """
     silver: DataFrame
     from_id: int
     to_id: int | None = None
     pending: int = 0
     dates: list = field(default_factory=list)
     new_rows: DataFrame | None = None
+    first_ranks: DataFrame | None = None
 
 
 def gold_increment(wh: Warehouse, refresh: str = "touched_dates") -> GoldIncrement:
@@ -284,6 +288,9 @@ def refresh_report(wh: Warehouse, report: str, increment: GoldIncrement, now) ->
         else:
             rows = refresh_performers(silver, touched, now, include_next=new is None)
         keys, update = ["coin_id", "snapshot_date"], PERFORMERS_UPDATE
+        if increment.first_ranks is not None:
+            rows = rows.join(increment.first_ranks, keys, "left").withColumn(
+                "market_cap_rank", F.coalesce("first_rank", "market_cap_rank")).drop("first_rank")
     # The rows are used twice, to find the days that they fall in and to merge them.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -292,16 +299,22 @@ def refresh_report(wh: Warehouse, report: str, increment: GoldIncrement, now) ->
         rows.unpersist()
 
 
-def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=None) -> StageResult:
-    """Refresh the three reports for the snapshot days touched since the gold cursor."""
+def gold_stage(wh: Warehouse, now, refresh: str = "touched_dates", stop_hook=None, generated: Column | None = None,
+               first_ranks: DataFrame | None = None) -> StageResult:
+    """Refresh the three reports for the snapshot days touched since the gold cursor.
+
+    For several runs at once, ``generated`` gives each snapshot_date its own clock; ``first_ranks`` as in GoldIncrement.
+    """
     increment = gold_increment(wh, refresh)
+    increment.first_ranks = first_ranks
+    stamp = now if generated is None else generated
     if not increment.pending:
         return StageResult("gold", False, increment.from_id, increment.from_id)
     # The reports don't depend on each other, so their jobs share the cluster.
     with ThreadPoolExecutor(len(REPORTS)) as pool:
-        for report, _ in zip(REPORTS, pool.map(lambda r: refresh_report(wh, r, increment, now), REPORTS)):
+        for report, _ in zip(REPORTS, pool.map(lambda r: refresh_report(wh, r, increment, stamp), REPORTS)):
             _checkpoint(stop_hook, f"gold:{report}")
-    _advance(wh, "gold", increment.to_id, now)
+    advance_cursor(wh, "gold", increment.to_id, now)
     _checkpoint(stop_hook, "gold:cursor")
     return StageResult("gold", True, increment.from_id, increment.to_id, increment.pending, {"dates": increment.dates})
 

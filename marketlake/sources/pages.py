@@ -134,12 +134,15 @@ def assign_ids(pages: DataFrame, id_offset: int = 0, batch_offset: int = 0) -> D
     return fetched_records(pages, with_ids(chosen_fetches(pages), id_offset, batch_offset))
 
 
+NO_RECORDS = "the feed read returned no usable records"
+
+
 class EmptyExtractError(RuntimeError):
     """No fetched page holds a record."""
 
 
-def require_rows(df: DataFrame, what: str = "the feed read") -> DataFrame:
+def require_rows(df: DataFrame, message: str = NO_RECORDS) -> DataFrame:
     """Fail when a read returned no records instead of landing nothing silently."""
     if df.isEmpty():
-        raise EmptyExtractError(f"{what} returned no usable records")
+        raise EmptyExtractError(message)
     return df

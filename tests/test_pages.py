@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cursors, quality
 from marketlake.plans.landing import land_feed, register_fetches, run_feed, run_feed_windows
+from marketlake.plans.run import RunConfig
+from marketlake.plans.stages import bronze_stage, quality_stage
 from marketlake.sources import feed
 from marketlake.sources import pages as P
 from marketlake.sources.tables import INPUT_SCHEMAS, Warehouse
@@ -209,3 +211,53 @@ def test_feed_windows_run_once_each(spark, wh):
     before = content()
     assert {r.coin_id for r in wh.read("silver.daily").collect()} == {"a", "b", "c"}
     assert run_feed_windows(wh, fetched) == {} and content() == before
+
+
+TABLES_OF_RUNS = ("landing.raw", "landing.fetches", "staging.valid", "rejected.records", "bronze.latest", "silver.daily",
+                  "silver.carried", "gold.summary", "gold.performers", "gold.dominance", "audit.cursors", "audit.quality", "audit.runs")
+
+
+def started_warehouse(spark, path):
+    """One landed quote waits for the quality stage and another one, in the latest state, for the silver stage."""
+    wh = Warehouse(spark, str(path))
+    wh.write("audit.cursors", cursors.seed(wh.read("audit.cursors"), T0))
+    wh.start_carried(wh.read("silver.daily"))
+    land_feed(wh, fetches(spark, (1, T0 - dt.timedelta(days=2), 1, "xy")), T0)
+    quality_stage(wh, T0)
+    bronze_stage(wh, T0)
+    land_feed(wh, fetches(spark, (2, T0 - dt.timedelta(days=1), 1, "xz")), T0)
+    return wh
+
+
+def test_feed_windows_done_together_leave_what_single_runs_leave_with_fewer_jobs(spark, tmp_path):
+    """Made-up windows over three days: ranks and prices change, coins come later, a page fails and two runs fail the gate."""
+    def row(n, *quotes, status=200):
+        return n + 10, "markets", T0 + dt.timedelta(hours=6 * n), 1, 250, status, 10, json.dumps(quotes)
+
+    bad = quote("c") | {"current_price": "many"}
+    rows = [row(0, quote("a", 1), quote("b", 2)), row(1, status=500), row(2, quote("c", 3), bad),
+            row(3, quote("a", 2) | {"current_price": 7}, quote("d", 1)), row(5, quote("a", 6), quote("c", 1)),
+            row(9, quote("e", 3), bad)]
+
+    def jobs():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    def content(wh):
+        return {t: sorted(map(str, wh.read(t).collect())) for t in TABLES_OF_RUNS}
+
+    schema = INPUT_SCHEMAS["feed_pages"]
+    wh, one_by_one = started_warehouse(spark, tmp_path / "together"), started_warehouse(spark, tmp_path / "single")
+    start = jobs()
+    results = run_feed_windows(wh, spark.createDataFrame(rows, schema))
+    together = jobs() - start
+    for r in rows:
+        try:
+            run_feed(one_by_one, spark.createDataFrame([r], schema), r[2], RunConfig(pipeline_name="market_feed"))
+        except P.EmptyExtractError:
+            pass
+    single = jobs() - start - together
+    expected, found = content(one_by_one), content(wh)
+    for table in TABLES_OF_RUNS:
+        assert found[table] == expected[table], table
+    assert [r.status for r in results.values()].count("failed") == 2
+    assert together < single / 2
