@@ -47,9 +47,14 @@ def backfill_days(wh: Warehouse, snapshots: DataFrame, dates: list, now) -> None
         incoming = snapshots.where(F.col("snapshot_date") == F.lit(day))
         S.merge_snapshots(wh, incoming, [day])
         silver = wh.read("silver.daily")
-        touched = silver.where(F.col("snapshot_date") == F.lit(day))
-        perf = S.refresh_performers(silver, touched, now)
-        S.upsert_report_rows(wh, "gold.performers", perf, ["coin_id", "snapshot_date"], S.PERFORMERS_UPDATE)
+        # Both are used twice, to find the days that rows fall in and to compute or merge these rows.
+        around = S.prices_around(silver, day).persist(StorageLevel.MEMORY_AND_DISK)
+        perf = S.refresh_performers_of_day(silver, day, around, now).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            S.upsert_report_rows(wh, "gold.performers", perf, ["coin_id", "snapshot_date"], S.PERFORMERS_UPDATE)
+        finally:
+            perf.unpersist()
+            around.unpersist()
 
 
 def backfill_day_refresh(spark: SparkSession, folder: str) -> DataFrame:

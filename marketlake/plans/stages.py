@@ -230,6 +230,31 @@ def refresh_performers(silver: DataFrame, touched: DataFrame, now, include_next:
     return out.withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
 
 
+def prices_around(silver: DataFrame, day) -> DataFrame:
+    """Per coin with a snapshot on ``day``: its price then and before, and the day of its next snapshot.
+
+    Found by aggregation, one small row per coin and task, so that the history itself isn't shuffled.
+    """
+    date, price = F.col("snapshot_date"), F.col("current_price")
+    on_day = date == F.lit(day)
+    return silver.groupBy("coin_id").agg(
+        F.max_by(price, F.when(date < F.lit(day), date)).alias("before"), F.max_by(price, F.when(on_day, date)).alias("price"),
+        F.min(F.when(date > F.lit(day), date)).alias("next_day"), F.max(on_day).alias("_on_day")).where("_on_day").drop("_on_day")
+
+
+def refresh_performers_of_day(silver: DataFrame, day, around: DataFrame, now) -> DataFrame:
+    """As :func:`refresh_performers` for all snapshots of one day, from the :func:`prices_around` it.
+
+    Of the history, only the days that hold a coin's next snapshot are read.
+    """
+    dates = _touched_values(around.where("next_day is not null").select("next_day"), "next_day")
+    previous = around.select("coin_id", F.inline(F.array(
+        F.struct(F.lit(day).alias("snapshot_date"), F.col("before").alias("previous_price")),
+        F.struct(F.col("next_day").alias("snapshot_date"), F.col("price").alias("previous_price")))))
+    rows = silver.where(F.col("snapshot_date").isin([day, *dates])).join(previous, ["coin_id", "snapshot_date"])
+    return reports.movements(rows).withColumn("generated_at", F.lit(now).cast("timestamp_ntz").cast("timestamp"))
+
+
 def refresh_performers_carried(silver: DataFrame, carried: DataFrame, touched: DataFrame, now) -> DataFrame:
     """As :func:`refresh_performers`, with previous prices from the carried ones; only late days read the history."""
     key = ["coin_id", "snapshot_date"]
