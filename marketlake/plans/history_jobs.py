@@ -20,8 +20,8 @@ from marketlake.operators import layers, quality, reports
 from marketlake.operators.merge import last_per_key
 from marketlake.plans import run as RUN
 from marketlake.plans import stages as S
-from marketlake.plans.log_jobs import history_snapshots, implausible_prices, validated_log
-from marketlake.plans.recovery import recover_quotes, withdraw_quotes
+from marketlake.plans.log_jobs import history_snapshots, implausible_quotes, validated_log
+from marketlake.plans.recovery import recover_quotes, withdraw_quotes, work_tables
 from marketlake.session import work_dir
 from marketlake.sources.tables import Warehouse, bronze_bucket, input_path, read_input
 
@@ -134,17 +134,22 @@ def replay_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
     """A warehouse whose staged, rejected and daily rows come from the whole landing log, days by extraction."""
-    wh = Warehouse.create(spark, work_dir(spark, name))
-    wh.attach("landing.raw", input_path(folder, "quote_log"))
     checked = validated_log(spark, folder, "extraction_timestamp").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.write("staging.valid", layers.staged_quotes(checked, F.lit(HISTORY_NOW).cast("timestamp_ntz")))
-        wh.write("rejected.records", quality.rejected_rows(checked, HISTORY_NOW))
-        days = layers.snapshots_from_log(layers.project_quotes(checked, extra=("extraction_timestamp",)))
-        wh.write("silver.daily", days.withColumns({
-            "processed_at": F.lit(HISTORY_NOW).cast("timestamp"), "last_ingestion_id": F.col("ingestion_id")}))
+        return warehouse_of(spark, folder, name, checked)
     finally:
         checked.unpersist()
+
+
+def warehouse_of(spark: SparkSession, folder: str, name: str, checked: DataFrame) -> Warehouse:
+    """As :func:`history_warehouse`, from the landing log as already checked, with extraction_timestamp."""
+    wh = Warehouse.create(spark, work_dir(spark, name))
+    wh.attach("landing.raw", input_path(folder, "quote_log"))
+    wh.write("staging.valid", layers.staged_quotes(checked, F.lit(HISTORY_NOW).cast("timestamp_ntz")))
+    wh.write("rejected.records", quality.rejected_rows(checked, HISTORY_NOW))
+    days = layers.snapshots_from_log(layers.project_quotes(checked, extra=("extraction_timestamp",)))
+    wh.write("silver.daily", days.withColumns({
+        "processed_at": F.lit(HISTORY_NOW).cast("timestamp"), "last_ingestion_id": F.col("ingestion_id")}))
     return wh
 
 
@@ -156,12 +161,18 @@ def recover_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdraw_implausible_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Take quotes with absurd prices out of the warehouse; the daily snapshots and movements that this corrects."""
-    wh = history_warehouse(spark, folder, "withdraw_implausible_quotes")
+    # The log is parsed once, for the warehouse and for the search.
+    checked = validated_log(spark, folder, "extraction_timestamp", keep_sent=("current_price",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh = warehouse_of(spark, folder, "withdraw_implausible_quotes", checked)
+        wrong = work_tables(wh, "search")(implausible_quotes(checked), "implausible")
+    finally:
+        checked.unpersist()
     wh.append("silver.daily", read_input(spark, folder, "coin_daily"))
     latest = layers.merge_latest(wh.empty("bronze.latest").drop("bucket"), layers.latest_quotes(wh.read("staging.valid")),
                                  HISTORY_NOW)
     wh.write("bronze.latest", latest.withColumn("bucket", bronze_bucket(F.col("coin_id"), wh.bronze_buckets)))
-    return withdraw_quotes(wh, implausible_prices(spark, folder), "implausible price", HISTORY_NOW)
+    return withdraw_quotes(wh, wrong, "implausible price", HISTORY_NOW)
 
 
 # Quotes should be taken up within one run of the schedule.

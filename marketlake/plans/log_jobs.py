@@ -146,8 +146,12 @@ STALE_AFTER_RUNS = 28
 
 def implausible_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Valid quotes with an absurd price, which would distort the summary and the movers."""
-    valid = validated_log(spark, folder, keep_sent=("current_price",)).where("is_valid")
-    quotes = valid.select("ingestion_id", "coin_id", F.col("current_price_sent").alias("price"))
+    return implausible_quotes(validated_log(spark, folder, keep_sent=("current_price",)))
+
+
+def implausible_quotes(checked: DataFrame) -> DataFrame:
+    """As :func:`implausible_prices`, from quotes checked with ``current_price`` kept as it was sent."""
+    quotes = checked.where("is_valid").select("ingestion_id", "coin_id", F.col("current_price_sent").alias("price"))
     return outliers.implausible_prices(quotes, IMPLAUSIBLE_FACTOR)
 
 

@@ -9,7 +9,7 @@ import datetime as dt
 import json
 
 from marketlake.operators import layers, quality
-from marketlake.plans.history_jobs import history_warehouse, reporting_delay
+from marketlake.plans.history_jobs import history_warehouse, reporting_delay, withdraw_implausible_quotes
 from marketlake.plans.recovery import recover_quotes, withdraw_quotes
 from marketlake.plans.stages import refresh_dominance, refresh_performers, refresh_summary
 from marketlake.sources.tables import INPUT_SCHEMAS, bronze_bucket
@@ -118,3 +118,14 @@ def test_quotes_wait_for_a_run_that_passes(spark, tmp_path):
     found = sorted(tuple(r) for r in reporting_delay(spark, str(tmp_path)).collect())
     # Quote a of 06:00 landed in a failed run and is taken up at 14:00, eight hours later.
     assert found == [(dt.date(2025, 1, 1), 4, 2, 0, 8 * 3600), (dt.date(2025, 1, 2), 1, 0, 1, None)]
+
+
+def test_a_withdrawal_checks_the_log_once(spark, tmp_path, monkeypatch):
+    log = [(n, n, "markets", T0 + dt.timedelta(days=n), payload("a", 1000 if n == 2 else 1), T0) for n in range(4)]
+    spark.createDataFrame(log, INPUT_SCHEMAS["quote_log"]).write.parquet(str(tmp_path / "quote_log.parquet"))
+    spark.createDataFrame([], INPUT_SCHEMAS["coin_daily"]).write.parquet(str(tmp_path / "coin_daily.parquet"))
+    validate, calls = quality.validate, []
+    monkeypatch.setattr(quality, "validate", lambda *args, **options: calls.append(args) or validate(*args, **options))
+    found = withdraw_implausible_quotes(spark, str(tmp_path)).collect()
+    assert {(r.snapshot_date.day, r.removed) for r in found} == {(3, True), (4, False)}
+    assert len(calls) == 1
