@@ -18,8 +18,8 @@ import pandas as pd
 from marketlake.llm.shingles import word_hashes
 
 END_OF_WORD = "</w>"
-# Bytes of text whose words are made distinct together; bounds the memory of a batch.
-BATCH_BYTES = 12 << 20
+# Bytes of text whose words are made distinct together. Encoding takes some 25 times as much memory.
+BATCH_BYTES = 3 << 20
 
 _OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]")
 # An apostrophe starts a contraction unless it continues a run of punctuation.

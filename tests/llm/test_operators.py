@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -145,6 +146,17 @@ def test_subwords_equal_the_tokenizers_library():
         assert ids.tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
 
 
+def test_the_memory_of_subword_encoding_does_not_follow_the_number_of_texts():
+    encoder = SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["made up words for one of many texts " * 50] * 10_000
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows):
     packed = packed_documents(docs, capacity=256, keep_ids=True)
     pieces = packed.collect()
