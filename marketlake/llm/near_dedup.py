@@ -35,14 +35,13 @@ def prefix_length(similarity: float, trees: int = TREES, recall: float = RECALL)
     return length
 
 
-def _prefixes(texts: list[str], words: int, trees: int, length: int) -> np.ndarray:
-    """Per text and tree, the hash of the signature's prefix."""
-    hashes, counts = shingle_hashes(texts, words)
+def _prefixes(hashes: np.ndarray, counts: np.ndarray, trees: int, length: int) -> np.ndarray:
+    """Per text and tree, the hash of the signature's prefix; ``hashes`` are the texts' shingles, ``counts`` how many each has."""
     first = np.cumsum(counts) - counts
     multipliers = np.random.default_rng(20).integers(0, 2**63, (trees, length), dtype=np.uint64) * 2 + 1
-    keys = np.empty((len(texts), trees), np.uint64)
+    keys = np.empty((len(counts), trees), np.uint64)
     for tree in range(trees):
-        key = np.full(len(texts), tree + 1, np.uint64)
+        key = np.full(len(counts), tree + 1, np.uint64)
         for multiplier in multipliers[tree]:
             key = (key ^ np.minimum.reduceat(hashes * multiplier, first)) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(31)
@@ -90,7 +89,20 @@ def _signer(words: int, trees: int, length: int):
         for frame in frames:
             for start in range(0, len(frame), BATCH):
                 part = frame.iloc[start:start + BATCH]
-                yield part.drop(columns="text").assign(prefixes=list(_prefixes(part["text"].tolist(), words, trees, length)))
+                found = _prefixes(*shingle_hashes(part["text"].tolist(), words), trees, length)
+                yield part.drop(columns="text").assign(prefixes=list(found))
+    return sign
+
+
+def _set_signer(trees: int, length: int):
+    """Replace the sets of shingles of a partition by their signatures' prefixes."""
+    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), BATCH):
+                part = frame.iloc[start:start + BATCH]
+                found = _prefixes(np.concatenate(part["shingles"].tolist()).view(np.uint64), part["shingles"].map(len).to_numpy(),
+                                  trees, length)
+                yield part.drop(columns="shingles").assign(prefixes=list(found))
     return sign
 
 
@@ -125,20 +137,19 @@ def _links(signed: DataFrame, crowd: int | None = None) -> DataFrame:
         F.col("node").alias("a"), "b", (F.col("n") > crowd if crowd else F.lit(False)).alias("crowded")), "matches")
 
 
-def _forest(texts: DataFrame, contents: DataFrame, similarity: float, words: int) -> DataFrame:
-    """Edges (a, b) that connect all texts which meet in the forest.
+def _forest(met: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges (a, b) that connect all texts which meet in the forest; ``met`` has those by the first prefixes.
 
     Prefixes are shortened until a similar text is met with the target recall. Where more than a block of texts share such a
     prefix, most of them have no more than a passage in common. These texts keep longer prefixes and stand in more trees
     instead, which gives the same recall.
     """
-    met = _links(texts.select(F.col("text_id").alias("node"), "prefixes"), BLOCK)
     edges = met.where("not crowded").select("a", "b")
     crowded = met.where("crowded").select(F.col("a").alias("node")).distinct()
     if crowded.isEmpty():
         return edges
-    signed = _with_text(crowded, texts, contents).mapInPandas(
-        _signer(words, MORE_TREES, prefix_length(similarity, MORE_TREES)), "node long, prefixes array<long>")
+    signed = fixed(sets.join(crowded, "node").mapInPandas(
+        _set_signer(MORE_TREES, prefix_length(similarity, MORE_TREES)), "node long, prefixes array<long>"), "signatures")
     return edges.union(_links(signed).select("a", "b"))
 
 
@@ -153,27 +164,20 @@ def _rare_groups(sets: DataFrame, similarity: float) -> DataFrame:
     ranked = held.join(counts, ["root", "shingle"]).groupBy("node", "root", "size").agg(
         F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ranked"))
     kept = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1).cast("int")
-    rare = ranked.select("node", "root", F.explode(F.slice("ranked", 1, kept)).alias("s")).where("s.n > 1").select(
-        "node", "root", F.col("s.shingle").alias("shingle"))
+    rare = fixed(ranked.select("node", "root", F.explode(F.slice("ranked", 1, kept)).alias("s")).where("s.n > 1").select(
+        "node", "root", F.col("s.shingle").alias("shingle")), "rare")
     heads = rare.groupBy("root", "shingle").agg(F.min("node").alias("head"))
-    return _groups(rare.join(heads, ["root", "shingle"]).select(F.col("node").alias("a"), F.col("head").alias("b")))
-
+    return components(rare.join(heads, ["root", "shingle"]).select(F.col("node").alias("a"), F.col("head").alias("b")), roots=True)
 
-def _groups(edges: DataFrame) -> DataFrame:
-    """The node and root of all connected texts, roots included."""
-    stars = components(edges)
-    return stars.union(stars.select("root", "root").distinct())
 
-
-def _candidates(texts: DataFrame, contents: DataFrame, similarity: float, words: int) -> DataFrame:
+def _candidates(met: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Groups (node, root) outside of which no text has a similar one."""
-    groups = _groups(_forest(texts, contents, similarity, words))
-    large = groups.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("root")
+    groups = components(_forest(met, sets, similarity), roots=True)
+    large = fixed(groups.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("root"), "large")
     if large.isEmpty():
         return groups
-    sets = _with_text(groups.join(large, "root").select("node", "root"), texts, contents).mapInPandas(
-        _shingler(words), "node long, root long, shingles array<long>")
-    return groups.join(large, "root", "left_anti").select("node", "root").union(_rare_groups(fixed(sets, "shingles"), similarity))
+    crowds = sets.join(groups.join(large, "root"), "node").select("node", "root", "shingles")
+    return groups.join(large, "root", "left_anti").select("node", "root").union(_rare_groups(crowds, similarity))
 
 
 def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -188,15 +192,16 @@ def _classes(rows: DataFrame, similarity: float, words: int) -> DataFrame:
                   "texts")
 
     contents = rows.drop("row_id")
-    members = _candidates(texts, contents, similarity, words)
+    met = _links(texts.select(F.col("text_id").alias("node"), "prefixes"), BLOCK)
+    sets = fixed(_with_text(met.select(F.col("a").alias("node")).distinct(), texts, contents).mapInPandas(
+        _shingler(words), "node long, shingles array<long>"), "shingles")
+    members = _candidates(met, sets, similarity)
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tasks = F.ceil(F.lit(members.count()) / TASK_TEXTS)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .select("node", "root", "blocks", "block"))
-    sets = _with_text(dealt, texts, contents).mapInPandas(
-        _shingler(words), "node long, root long, blocks int, block int, shingles array<long>")
-    pairs = sets.withColumn("other", other).select(
+    pairs = sets.join(dealt, "node").withColumn("other", other).select(
         "node", "root", "shingles", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
         F.when(F.col("blocks") == 1, F.struct(F.pmod(F.xxhash64("root"), tasks).alias("task"), F.lit(-1).alias("a"), F.lit(-1).alias("b")))
         .otherwise(F.struct(F.col("root").alias("task"), F.least("block", "other").alias("a"),

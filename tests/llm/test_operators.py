@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -22,6 +23,7 @@ from marketlake.llm import near_dedup
 from marketlake.llm.attention import LanguageModel, Trainer, log_probabilities
 from marketlake.llm.components import components
 from marketlake.llm.exact_dedup import drop_exact_duplicates, equal_texts, exact_duplicates
+from marketlake.llm.frames import fixed
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.jobs import license_labels
 from marketlake.llm.lm_scoring import text_log_probabilities
@@ -248,6 +250,31 @@ def test_components_of_a_long_chain(spark):
     assert found == {n: 0 for n in range(1, 61)} | {101: 100, 102: 100}
 
 
+def test_a_small_graph_takes_few_steps(spark, monkeypatch):
+    """Each step costs a task per shuffle partition, however few edges there are."""
+    tables = []
+    monkeypatch.setattr(sys.modules[components.__module__], "fixed", lambda df, name: tables.append(name) or fixed(df, name))
+    edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(8)
+    assert dict(components(edges).collect()) == {n: 0 for n in range(1, 61)}
+    assert len(tables) <= 4
+
+
+def test_components_spread_over_many_tasks(spark, monkeypatch):
+    """Edges that no single task holds are joined step by step."""
+    monkeypatch.setattr(sys.modules[components.__module__], "CHUNK", 5)
+    draw = random.Random(3)
+    pairs = [(draw.randrange(150), draw.randrange(150)) for _ in range(110)]
+    root = {n: n for pair in pairs for n in pair}
+    for a, b in pairs:
+        low, high = sorted((root[a], root[b]))
+        root = {n: low if r == high else r for n, r in root.items()}
+    edges = spark.createDataFrame(pairs, "a long, b long").repartition(12)
+    linked = {n for a, b in pairs if a != b for n in (a, b)}
+    found = components(edges, roots=True).collect()
+    assert len(found) == len(linked)
+    assert dict(found) == {n: root[n] for n in linked}
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.integers(-50, 50, (400, 8)) * draw.integers(1, 9, (400, 1))
