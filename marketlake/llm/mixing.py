@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import WORD, fixed, numbered, running_totals
+from marketlake.llm.frames import WORD, fixed, running_totals
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -41,9 +41,17 @@ def source_targets(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_re
     return levels.select("source", "source_size", "source_before", target.alias("target"))
 
 
+def _draw(seed: int, id_: Column, size: Column) -> Column:
+    """Where a document stands in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), id_, size)
+
+
 def _queue(rows: DataFrame, weights: tuple[float, ...], max_repeats: int, seed: int) -> DataFrame:
-    """Per row: size, source_size, target and copies, the number of times that the mix takes it."""
-    shuffled = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    """Every copy of every row that the mix could take, and whether it is ``within`` the mix.
+
+    Of one source's copies, those within come before all others in the order of copy, draw, doc_id and row_id.
+    """
+    shuffled = rows.withColumn("draw", _draw(seed, F.col("doc_id"), F.col("size")))
     queued = running_totals(shuffled, [F.col("source").asc_nulls_last(), "draw", "doc_id", "row_id"],
                             {"before": "size"}, "queues")
     targets = source_targets(shuffled, weights, max_repeats).withColumnRenamed("source", "of")
@@ -54,11 +62,10 @@ def _queue(rows: DataFrame, weights: tuple[float, ...], max_repeats: int, seed:
     # Cumulative words of the source at the middle of the document, so that rounding to whole documents is even.
     words = (F.col("copy") - 1) * F.col("source_size") + F.col("before") - F.col("source_before") + F.col("size") / 2
     timed = copies.select(
-        "row_id", "doc_id", "size", "source_size", "target", "draw", "copy", F.col("before_total").alias("budget"),
+        "row_id", "doc_id", "source", "size", "source_size", "target", "draw", "copy", F.col("before_total").alias("budget"),
         F.when(F.col("target") > 0, words / F.col("target")).otherwise(F.lit(0.0)).alias("finish"))
-    served = running_totals(timed, ["finish", "draw", "doc_id", "row_id", "copy"], {"served": "size"}, "served")
-    within = 2 * F.col("served") + F.col("size") <= 2 * F.col("budget")
-    return served.groupBy("row_id", "doc_id", "size", "source_size", "target").agg(F.count_if(within).alias("copies"))
+    served = running_totals(timed, ["finish", "copy", "draw", "doc_id", "row_id"], {"served": "size"}, "served")
+    return served.withColumn("within", 2 * F.col("served") + F.col("size") <= 2 * F.col("budget"))
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 1,
@@ -73,19 +80,49 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
     is a source of its own, repeated rows queue separately, and other columns are ignored. The draw depends on the
     seed and the documents alone, so reruns agree.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
-                       F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    return _queue(fixed(rows, "sizes"), weights, max_repeats, seed).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    queue = _queue(_sizes(docs, id_col, text_col, source_col), weights, max_repeats, seed)
+    copies = queue.groupBy("row_id", "doc_id", "size", "source_size", "target").agg(F.count_if("within").alias("copies"))
+    return copies.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return fixed(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
+                             F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
+
+
+def _cuts(queue: DataFrame) -> DataFrame:
+    """Per source (``of``) the place up to which the mix takes one copy more, and the numbers of copies on both sides.
+
+    Rows with the same draw and id share a place. If the cut runs through them, ``split`` of them get the further copy.
+    """
+    rows, taken = F.count_if(F.col("copy") == 1), F.count_if("within")
+    places = queue.groupBy("source", F.struct("draw", "doc_id").alias("place")).agg(
+        F.floor(taken / rows).alias("copies"), (taken % rows).alias("split"))
+    most = F.max(F.col("copies") + F.signum("split").cast("long"))
+    cut = places.groupBy(F.col("source").alias("of")).agg(F.min(F.struct("copies", "place", "split")).alias("cut"),
+                                                          most.alias("most"))
+    return fixed(cut.select("of", F.col("cut.place").alias("cut"), F.col("cut.copies").alias("least"), "most",
+                            F.col("cut.split").alias("split")), "cuts")
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                   seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source") -> DataFrame:
-    """The mix itself: the documents, all columns as they came, each as often as ``mix_plan`` takes it."""
-    table = numbered(docs, "documents")
-    rows = table.select("row_id", F.col("doc")[id_col].alias("doc_id"), F.col("doc")[source_col].alias("source"),
-                        word_count(F.col("doc")[text_col]).alias("size"))
-    taken = _queue(fixed(rows, "sizes"), weights, max_repeats, seed).where("copies > 0").select("row_id", "copies")
-    return (table.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc.*"))
+    """The mix itself: the documents, all columns as they came, each as often as ``mix_plan`` takes it.
+
+    The mix takes a source's documents up to one place in its queue, so each document is compared with that place where
+    it is read; texts are neither copied nor shuffled. ``docs`` is read twice and must give the same rows each time.
+    """
+    cuts = _cuts(_queue(_sizes(docs, id_col, text_col, source_col), weights, max_repeats, seed))
+    rows = docs.select(F.struct("*").alias("doc"))
+    id_, text, source = (F.col("doc")[c] for c in (id_col, text_col, source_col))
+    placed = rows.join(cuts, source.eqNullSafe(F.col("of"))).withColumn(
+        "place", F.struct(_draw(seed, id_, word_count(text)).alias("draw"), id_.alias("doc_id")))
+    copies = F.when(F.col("place") < F.col("cut"), F.col("most")).otherwise(F.col("least")).cast("int")
+    mixed = placed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("doc.*")
+    if cuts.where("split > 0").isEmpty():
+        return mixed
+    # Only rows that repeat an id and a size get here; ids are compared first, so that few words are counted again.
+    first = F.row_number().over(Window.partitionBy("of").orderBy(text))
+    tied = placed.where((F.col("split") > 0) & id_.eqNullSafe(F.col("cut")["doc_id"]) & (F.col("place") == F.col("cut")))
+    return mixed.union(tied.withColumn("rank", first).where(F.col("rank") <= F.col("split")).select("doc.*"))

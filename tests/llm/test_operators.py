@@ -13,6 +13,7 @@ import sys
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -135,6 +136,34 @@ def test_mix_meets_its_targets(spark):
     assert mix_documents(docs).select(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(taken.values())
 
 
+def test_mix_takes_documents_as_often_as_planned(spark, docs):
+    # Four different texts of one length share each id, and some of these rows repeat.
+    rows = [(n // 4 if n % 40 > 3 else None, prose(n % 350, 20 + n // 4 % 30), "aaab"[n // 4 % 4]) for n in range(800)]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for table in (docs, repeated):
+        planned, found = Counter(), Counter()
+        for r in mix_plan(table).where("size > 0").collect():
+            planned[r.doc_id, r.size] += r.taken // r.size
+        mixed = mix_documents(table)
+        assert mixed.columns == table.columns
+        for r in mixed.collect():
+            if size := len((r.text or "").split()):
+                found[r.doc_id, size] += 1
+        assert found == +planned
+    # The cut runs through the rows of one id.
+    assert any(n % 4 for (id_, _), n in planned.items() if id_ is not None)
+
+
+def test_mix_keeps_no_copy_of_the_texts(spark):
+    texts = [" ".join(hashlib.sha256(f"{n} {k}".encode()).hexdigest() for k in range(50)) for n in range(400)]
+    docs = spark.createDataFrame([(n, t, "ab"[n % 2]) for n, t in enumerate(texts)], "doc_id long, text string, source string")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    assert mix_documents(docs).count() > 0
+    written = sum(f.stat().st_size for f in set(shared.rglob("*.parquet")) - before if f.is_file())
+    assert written < sum(map(len, texts)) / 4
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     rows = [(n, prose(n, 10), "a" if n < 5 else "b") for n in range(100)]
     found = mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
